@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tarmac.functions import fields as R
 from tarmac.operators import landing as L
 from tarmac.operators import quality as Q
+from tarmac.operators import fare_model as FM
+from tarmac.operators import graphs as GR
 from tarmac.operators import sales as S
 from tarmac.operators.layouts import DETAIL, TRAILER
 from tarmac.operators.ranking import global_rank
@@ -268,3 +270,34 @@ def approx_distinct_tickets_per_carrier(spark: SparkSession, tables_dir: str) ->
 
 def stratified_detail_sample(spark: SparkSession, tables_dir: str, k: int = 50, seed: int = 17) -> DataFrame:
     return S.stratified_sample(details(spark, tables_dir), k=k, seed=seed)
+
+
+# --- ticket and route graphs -------------------------------------------------------------------
+
+def _ticket_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = L.detail_records(_lines(spark, tables_dir), DETAIL.select(["TICKET_ID", "ORIGINAL_TICKET_ID"]))
+    return (d.select(R.trimmed_code("TICKET_ID").alias("ticket"), R.trimmed_code("ORIGINAL_TICKET_ID").alias("original"))
+            .where(F.length("original") > 0))
+
+
+def exchange_chain_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    links = _ticket_links(spark, tables_dir).groupBy("ticket").agg(F.min("original").alias("next"))
+    return GR.chain_roots(links, "ticket", "next").withColumnRenamed("ticket", "TICKET_ID")
+
+
+def ticket_exchange_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    edges = _ticket_links(spark, tables_dir).distinct()
+    return GR.connected_components(edges, "ticket", "original").withColumnRenamed("node", "ticket")
+
+
+def route_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = L.detail_records(_lines(spark, tables_dir),
+                         DETAIL.select(["ORIGIN_AIRPORT_CITY_CODE", "DESTINATION_AIRPORT_CITY_CODE"]))
+    edges = (d.select(R.trimmed_code("ORIGIN_AIRPORT_CITY_CODE").alias("origin"),
+                      R.trimmed_code("DESTINATION_AIRPORT_CITY_CODE").alias("destination"))
+             .where((F.length("origin") > 0) & (F.length("destination") > 0)).distinct())
+    return GR.reachability(edges)
+
+
+def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FM.fare_estimate(details(spark, tables_dir))
