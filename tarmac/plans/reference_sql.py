@@ -2,7 +2,8 @@
 
 Each ``sql/<job>.sql`` file computes a job's result directly from the input tables,
 registered as views under their table names, without sharing any code with the Spark
-implementation. ``{deliveries}`` expands to the common delivery and line definitions.
+implementation. ``{deliveries}`` expands to the common delivery and line definitions and
+``{coupons}`` to detail fields decoded in SQL (it needs ``{deliveries}`` before it).
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if "{deliveries}" in text:
-        text = text.replace("{deliveries}", (SQL_DIR / "_deliveries.sql").read_text().strip())
+    for part in ("deliveries", "coupons"):
+        marker = "{" + part + "}"
+        if marker in text:
+            text = text.replace(marker, (SQL_DIR / f"_{part}.sql").read_text().strip())
     return text
 
 
