@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import fields as R
-from tarmac.operators.layouts import DETAIL, HEADER, TRAILER, Layout, decoded_columns
+from tarmac.operators.layouts import DETAIL, HEADER, TRAILER, Layout, decode
 
 DETAIL_TAG = "2"
 TRAILER_TAG = "Z"
@@ -181,7 +181,7 @@ def file_metadata(delivery_list: DataFrame, load_id: str, created, provider: str
 # --- decoded records --------------------------------------------------------------------
 
 def _decode(lines: DataFrame, layout: Layout, keep: tuple[str, ...]) -> DataFrame:
-    return lines.select(*[F.col(k) for k in keep], *decoded_columns(layout, "value"))
+    return decode(lines, layout, keep, "value")
 
 
 def detail_records(lines: DataFrame, layout: Layout = DETAIL, keep: tuple[str, ...] = ("source", "line_number")) -> DataFrame:

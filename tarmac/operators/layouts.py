@@ -1,8 +1,14 @@
 """Record layouts as data, and their decoding into typed columns.
 
 A layout is an ordered list of fields, each a slice of the line with a parsing rule.
-``decode`` turns the whole layout into one ``select`` of Column expressions, so Catalyst
-prunes unused fields and the decode stays in whole-stage code generation.
+``decode`` turns the whole layout into Column expressions, so Catalyst prunes unused
+fields and the decode stays in whole-stage code generation.
+
+Finding a character position in a UTF-8 string means walking it from the start, so slicing
+81 fields straight from a 638-character line walks the line 81 times. ``decode`` first cuts
+the line into overlapping windows of ``2 * WINDOW`` characters starting every ``WINDOW``
+characters, and slices each field from the window it falls in. A slice of a slice is the
+same text as the direct slice, for any input.
 """
 
 from __future__ import annotations
@@ -28,8 +34,9 @@ class Field:
     end: int | None
     rule: str = "text"
 
-    def columns(self, line: Column) -> list[Column]:
-        raw = R.field(line, self.start, self.end)
+    def columns(self, line: Column, offset: int = 0) -> list[Column]:
+        """Output columns of this field; ``line`` holds the record from character ``offset`` on."""
+        raw = R.field(line, self.start - offset, None if self.end is None else self.end - offset)
         name = self.names[0]
         if self.rule == "text":
             return [raw.alias(name)]
@@ -198,11 +205,32 @@ METADATA_TABLE_COLUMNS = ["GUID", "TRANS_ID", "PROVIDER", "SUBJECT", "SOURCE", "
                           "CREATED_BY", "CREATED_BY_SRCE_APPL_ID", "CONTENT_FORMAT_VERSION"]
 
 
+#: Characters between window starts; every field of up to this width lies inside one window.
+WINDOW = 96
+
+
+def _window(f: Field) -> int | None:
+    """Index of the window holding the whole field, or None for open-ended or wide fields."""
+    if f.end is None:
+        return None
+    k = f.start // WINDOW
+    return k if f.end <= (k + 2) * WINDOW else None
+
+
 def decoded_columns(layout: Layout, line: Column | str = "value") -> list[Column]:
+    """Field columns sliced straight from the line (no windows), for use in any projection."""
     line = F.col(line) if isinstance(line, str) else line
     return [c for f in layout.fields for c in f.columns(line)]
 
 
 def decode(df: DataFrame, layout: Layout, keep: list[str] | tuple[str, ...] = (), line: str = "value") -> DataFrame:
     """Decode the line column by a layout; ``keep`` columns of ``df`` come first."""
-    return df.select(*[F.col(k) for k in keep], *decoded_columns(layout, line))
+    windows = sorted({k for k in map(_window, layout.fields) if k is not None})
+    names = {k: f"_window{k}" for k in windows}
+    cut = df.select(*[F.col(k) for k in keep], F.col(line).alias("_line"),
+                    *[R.field(F.col(line), k * WINDOW, (k + 2) * WINDOW).alias(names[k]) for k in windows])
+    cols = []
+    for f in layout.fields:
+        k = _window(f)
+        cols.extend(f.columns(F.col("_line")) if k is None else f.columns(F.col(names[k]), k * WINDOW))
+    return cut.select(*[F.col(k) for k in keep], *cols)

@@ -1,13 +1,15 @@
 """The landing load: deliveries into header, detail, trailer, quarantine and metadata tables.
 
-One run handles every delivery at once as a distributed scan (no per-file loop):
+One run handles every delivery at once as a distributed scan (no per-file loop), and reads
+the line text twice in total:
 
-1. count each delivery's lines by kind (one aggregation, checkpointed; it is the run summary
-   and lets a short-line policy of ``raise`` fail before anything is written);
+1. classify all lines in one aggregation: full detail lines shrink to a count per delivery
+   (combined map-side), every other line (line 1, trailers, short and dropped lines) is kept
+   with its number of copies. The result is small and checkpointed; it yields the run
+   summary and lets a short-line policy of ``raise`` fail before anything is written;
 2. decode and append the details, merging input partitions to at most
    ``max_files_per_delivery`` files per delivery on average (no shuffle);
-3. extract the few non-detail lines once, checkpoint them, and append headers, trailers and
-   quarantined lines from that small set;
+3. append headers, trailers and quarantined lines from the classified remainder;
 4. append one metadata row per delivery last, as the completion marker of its data.
 
 Every row of a delivery carries the same GUID, derived from the run id and its path.
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import landing as L
@@ -44,20 +46,45 @@ def table(raw_dir: str, name: str) -> str:
     return f"{raw_dir.rstrip('/')}/{name}"
 
 
-def kind_counts(lines: DataFrame) -> DataFrame:
-    """Rows each delivery contributes to each raw table (and to quarantine)."""
-    quarantined = L.quarantine_reason().isNotNull()
-    return lines.groupBy("source").agg(
-        F.count_if(L.is_header_line()).alias("HEADER_ROWS"),
-        F.count_if(L.is_full_detail()).alias("DETAIL_ROWS"),
-        F.count_if(L.is_trailer_line()).alias("TRAILER_ROWS"),
-        F.count_if(quarantined).alias("QUARANTINED_ROWS"),
+def _is_remainder() -> Column:
+    """Lines the non-detail tables need: line 1, trailers and everything that is not a full detail."""
+    return L.is_first_line() | L.is_trailer_line() | ~L.is_full_detail()
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """One aggregation over all lines: source, line_number, value, copies, details.
+
+    Rows with a ``line_number`` are the remainder lines (see ``_is_remainder``), one row per
+    distinct line with its number of ``copies``. Full detail lines that are not remainder
+    lines collapse into one row per delivery with NULL ``line_number`` and ``value``.
+    ``details`` counts full detail lines in every row (a full-length line 1 is both).
+    Partial aggregation runs before the shuffle, so only the remainder and one count per
+    delivery and input partition cross the network, however large a delivery is.
+    """
+    keep = _is_remainder()
+    return (lines.groupBy("source",
+                          F.when(keep, F.col("line_number")).alias("line_number"),
+                          F.when(keep, F.col("value")).alias("value"))
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_if(L.is_full_detail()).alias("details")))
+
+
+def kind_counts(classified: DataFrame) -> DataFrame:
+    """Rows each delivery contributes to each raw table (and to quarantine), from ``classify_lines``."""
+    def copies_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("long")
+    return classified.groupBy("source").agg(
+        copies_where(L.is_header_line()).alias("HEADER_ROWS"),
+        F.sum("details").cast("long").alias("DETAIL_ROWS"),
+        copies_where(L.is_trailer_line() & F.col("line_number").isNotNull()).alias("TRAILER_ROWS"),
+        copies_where(L.quarantine_reason().isNotNull()).alias("QUARANTINED_ROWS"),
     )
 
 
-def _non_detail_lines(lines: DataFrame) -> DataFrame:
-    """The small remainder after removing full details: line 1, trailers and short lines."""
-    return lines.where(L.is_first_line() | L.is_trailer_line() | ~L.is_full_detail())
+def remainder_lines(classified: DataFrame) -> DataFrame:
+    """The remainder lines of ``classify_lines`` as lines again, each repeated by its copies."""
+    return (classified.where(F.col("line_number").isNotNull())
+            .select("source", "line_number", "value", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
+            .drop("_copy"))
 
 
 def load_landing(spark: SparkSession, lines: DataFrame, files: DataFrame, raw_dir: str, load_id: str | None = None,
@@ -81,7 +108,8 @@ def load_landing(spark: SparkSession, lines: DataFrame, files: DataFrame, raw_di
     listing = listing.checkpoint()
     dlines = lines.where(L.is_delivery_path("source")).join(listing.select("source"), "source", "left_semi")
 
-    counts = kind_counts(dlines).checkpoint()
+    classified = classify_lines(dlines).checkpoint()
+    counts = kind_counts(classified).checkpoint()
     totals = counts.agg(F.coalesce(F.sum("QUARANTINED_ROWS"), F.lit(0)).alias("q"),
                         F.count_if(F.col("DETAIL_ROWS") > 0).alias("d")).first()
     if short_lines == "raise" and totals["q"] > 0:
@@ -92,7 +120,7 @@ def load_landing(spark: SparkSession, lines: DataFrame, files: DataFrame, raw_di
     write_raw(details.select(*DETAIL_TABLE_COLUMNS), table(raw_dir, DETAIL_TABLE), mode,
               max_files=max_files_per_delivery * max(1, totals["d"]))
 
-    rest = _non_detail_lines(dlines).checkpoint()
+    rest = remainder_lines(classified)
     headers = L.header_records(rest, HEADER).withColumn("GUID", guid)
     write_raw(headers.select(*HEADER_TABLE_COLUMNS), table(raw_dir, HEADER_TABLE), mode)
     trailers = L.trailer_records(rest, TRAILER).withColumn("GUID", guid)

@@ -142,3 +142,18 @@ def test_layout_slices_cover_detail_without_gaps():
         pos = end
     assert pos == DETAIL.min_length == 638
     assert HEADER.min_length == 51 and TRAILER.field("RECORD_COUNT").end == 10
+
+
+def test_windowed_decode_equals_direct_slices(spark):
+    """Slicing through windows gives the same fields as slicing the line directly."""
+    from tarmac.operators.layouts import decode, decoded_columns
+    # Made-up lines: multi-byte and supplementary characters shift byte offsets; short lines end early.
+    lines = [DETAIL_LINE, DETAIL_LINE.replace("A", NBSP), "2" + "é" * 300 + "\U0001F600" * 200 + "x" * 137,
+             "2short", "", HEADER_LINE, TRAILER_LINE]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "id int, value string")
+    for layout in (DETAIL, HEADER, TRAILER):
+        rules = [f for f in layout.fields if f.rule in ("text", "code4", "clock", "pair")]
+        sub = type(layout)(layout.name, tuple(rules), layout.min_length)
+        windowed = decode(df, sub, keep=["id"]).orderBy("id").collect()
+        direct = df.select("id", *decoded_columns(sub, "value")).orderBy("id").collect()
+        assert windowed == direct
