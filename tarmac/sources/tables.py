@@ -23,9 +23,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Distribute a table over all cores when its scan yields fewer splits than cores.
+
+    A Parquet row group is the smallest split, so a table stored as a few large row groups
+    is otherwise decoded by a few tasks. Large inputs have far more splits than cores and
+    are returned unchanged, without a shuffle. Round-robin needs no key columns, so column
+    pruning still reaches the scan; Spark sorts rows before a round-robin repartition, which
+    keeps it deterministic when a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the landing zone: source, line_number, value."""
-    return read_table(spark, tables_dir, LANDING_LINES)
+    return spread(read_table(spark, tables_dir, LANDING_LINES))
 
 
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +55,7 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log in the schema of Spark's Kafka source."""
-    return read_table(spark, tables_dir, MESSAGE_LOG)
+    return spread(read_table(spark, tables_dir, MESSAGE_LOG))
 
 
 def committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def _plan(df) -> str:
 
 
 def test_detail_decode_has_no_python_and_no_shuffle(spark, tables):
-    lines = T.landing_lines(spark, tables)
+    lines = T.read_table(spark, tables, T.LANDING_LINES)
     decoded = L.detail_records(lines)
     plan = _plan(decoded)
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
@@ -49,3 +49,14 @@ def test_unused_detail_fields_leave_the_plan(spark, tables):
     plan = narrow._jdf.queryExecution().optimizedPlan().toString()
     assert "TICKET_ID" not in plan and "FLIGHT_DATE" not in plan
     assert len(DETAIL.column_names) == 80
+
+
+def test_spread_leaves_inputs_with_enough_splits_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, cores * 2)
+    assert T.spread(many) is many
+    few = spark.range(0, 1000, 1, 1)
+    spread = T.spread(few)
+    assert spread.rdd.getNumPartitions() == cores
+    assert "RoundRobinPartitioning" in _plan(spread)
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
