@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import fields as R
 from tarmac.operators.landing import detail_lines, is_detail_line, is_trailer_line
+from tarmac.session import checkpoint_root
 
 
 def trailer_count_reconciliation(lines: DataFrame) -> DataFrame:
@@ -50,20 +51,26 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 
     A fingerprint (line count and two order-sensitive hash folds) proposes groups; each
     member is then compared line by line with the group's first delivery, and only
-    confirmed copies are reported.
+    confirmed copies are reported. Only lines of candidate deliveries enter the comparison
+    join; both sides are cut down by semi-joins against the (per-delivery, small) candidates.
+    The fingerprints (one row per delivery) are checkpointed, so the lines are scanned once
+    for them however often the plan refers to them.
     """
+    checkpoint_root(lines.sparkSession)
     fp = lines.groupBy("source").agg(
         F.count(F.lit(1)).alias("_n"),
         F.bit_xor(F.xxhash64("line_number", "value")).alias("_h1"),
         F.bit_xor(F.hash("value", "line_number")).alias("_h2"),
-    )
+    ).checkpoint()
     groups = fp.groupBy("_n", "_h1", "_h2").agg(F.min("source").alias("group_first"),
                                                  F.count(F.lit(1)).alias("_members"))
     members = (fp.join(groups.where(F.col("_members") >= 2), ["_n", "_h1", "_h2"])
                .select("source", "group_first", "_n"))
     others = members.where(F.col("source") != F.col("group_first"))
     mine = lines.join(others.select("source", "group_first"), "source")
-    first = lines.select(F.col("source").alias("group_first"), "line_number", F.col("value").alias("_first_value"))
+    first_sources = others.select(F.col("group_first").alias("source")).distinct()
+    first = (lines.join(first_sources, "source", "left_semi")
+             .select(F.col("source").alias("group_first"), "line_number", F.col("value").alias("_first_value")))
     same = (mine.join(first, ["group_first", "line_number"])
             .where(F.col("value") == F.col("_first_value"))
             .groupBy("source").agg(F.count(F.lit(1)).alias("_same")))
