@@ -8,7 +8,7 @@ processed by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.ranking import top_k
@@ -152,3 +152,44 @@ def daily_progress(log: DataFrame, target: DataFrame) -> DataFrame:
                .agg(F.max("offset").alias("target")))
     return days.join(reached, ["topic", "partition", "day"], "left").select(
         "topic", "partition", "day", "messages", "first_offset", "last_offset", F.col("target").cast("long"))
+
+
+def lag_timeline(log: DataFrame, committed: DataFrame, target: DataFrame) -> DataFrame:
+    """Per partition and UTC hour with messages: how far the ledgers trail the log at the hour's end.
+
+    ``log_end`` is the largest offset seen up to the end of the hour plus 1. ``committed`` and
+    ``target`` are the offsets of each ledger's newest row (greatest ts, then highest offset)
+    with ts before the hour's end, NULL when there is none yet. ``uncommitted`` is
+    ``log_end`` minus the committed offset (0 when none) and ``unarchived_target`` the target
+    minus the committed offset (NULL without a target).
+
+    Messages are first reduced to one row per partition and hour (combined map-side); the
+    as-of lookup then runs one window per partition over hour rows and ledger rows only, so
+    its size grows with time and commits, not with messages.
+    """
+    micros = F.unix_micros
+    hourly = (log.groupBy("topic", "partition", F.window("timestamp", "1 hour").start.alias("hour"))
+              .agg(F.count(F.lit(1)).alias("messages"), F.max("offset").alias("_last")))
+    marks = hourly.select("topic", "partition", (micros("hour") + F.lit(3_600_000_000)).alias("_t"),
+                          F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_offset"),
+                          "hour", "messages", "_last")
+
+    def ledger_rows(ledger: DataFrame, kind: int) -> DataFrame:
+        return ledger.where(F.col("ts").isNotNull()).select(
+            "topic", F.col("partitions").alias("partition"), micros("ts").alias("_t"), F.lit(kind).alias("_kind"),
+            F.col("offset").cast("long").alias("_offset"), F.lit(None).cast("timestamp").alias("hour"),
+            F.lit(None).cast("long").alias("messages"), F.lit(None).cast("long").alias("_last"))
+
+    events = marks.unionByName(ledger_rows(committed, 1)).unionByName(ledger_rows(target, 2))
+    w = (Window.partitionBy("topic", "partition").orderBy("_t", "_kind", "_offset")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    asof = events.select(
+        "topic", "partition", "_kind", "hour", "messages",
+        (F.max("_last").over(w) + 1).alias("log_end"),
+        F.last(F.when(F.col("_kind") == 1, F.col("_offset")), ignorenulls=True).over(w).alias("committed"),
+        F.last(F.when(F.col("_kind") == 2, F.col("_offset")), ignorenulls=True).over(w).alias("target"))
+    start = F.coalesce(F.col("committed"), F.lit(0))
+    return (asof.where(F.col("_kind") == 0)
+            .select("topic", "partition", "hour", "messages", "log_end", "committed", "target",
+                    (F.col("log_end") - start).alias("uncommitted"),
+                    (F.col("target") - start).alias("unarchived_target")))

@@ -93,6 +93,56 @@ def latest_revision_per_period(headers: DataFrame) -> DataFrame:
             .select(*key, "source", "revision", "deliveries"))
 
 
+def revision_restatements(details: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each delivery of a reporting period in revision order, with its volume change against the one before.
+
+    Details are counted and their fares summed per delivery first (combined map-side); the
+    window then runs over headers only, one row per delivery, grouped by period.
+    """
+    per = details.groupBy("source").agg(F.count(F.lit(1)).alias("_details"),
+                                        money_sum("FARE_AMOUNT").alias("_fare"))
+    key = ["reporting_system", "period_start", "period_end"]
+    w = Window.partitionBy(*key).orderBy("revision", "processing_date", "processing_time", "source")
+    d = (headers.join(per, "source", "left")
+         .select(*key, "source", "revision", "processing_date", "processing_time",
+                 F.coalesce("_details", F.lit(0)).cast("long").alias("details"),
+                 F.coalesce("_fare", F.lit(0).cast(MONEY)).cast(MONEY).alias("fare_total")))
+    return d.select(
+        *key, F.row_number().over(w).cast("int").alias("sequence"), "source", "revision", "details", "fare_total",
+        F.lag("source").over(w).alias("previous_source"),
+        (F.col("details") - F.lag("details").over(w)).alias("detail_change"),
+        (F.col("fare_total") - F.lag("fare_total").over(w)).cast("decimal(21,4)").alias("fare_change"))
+
+
+def agency_refund_outliers(details: DataFrame, min_coupons: int = 20, z_limit: float = 3.0) -> DataFrame:
+    """Refund and exchange shares per selling agency and month, scored against the month's peers.
+
+    Peers are the agencies with at least ``min_coupons`` coupons in the same month (NULL is
+    its own month). ``z`` is the agency's refund share in peer standard deviations from the
+    peer mean; it is NULL for agencies below ``min_coupons`` or when peers do not vary.
+    ``flagged`` marks z above ``z_limit``. Every aggregation combines map-side, and the
+    peer statistics are one row per month.
+    """
+    d = details.select(code("AGENCY_CODE_NUMBER").alias("agency"), F.col("445_MONTH").alias("month"),
+                       (code("SIGN_OF_THE_VALUE_AMOUNTS") == "-").alias("_refund"),
+                       (F.length(code("ORIGINAL_TICKET_ID")) > 0).alias("_exchange"))
+    per = (d.groupBy("agency", "month")
+           .agg(F.count(F.lit(1)).alias("coupons"), F.count_if("_refund").alias("refund_coupons"),
+                F.count_if("_exchange").alias("exchange_coupons"))
+           .withColumn("refund_share", F.col("refund_coupons") / F.col("coupons")))
+    peers = (per.where(F.col("coupons") >= min_coupons)
+             .groupBy(F.col("month").alias("_month"))
+             .agg(F.count(F.lit(1)).alias("peer_agencies"), F.avg("refund_share").alias("peer_mean_share"),
+                  F.stddev_pop("refund_share").alias("_std")))
+    joined = per.join(peers, F.col("month").eqNullSafe(F.col("_month")), "left")
+    z = F.when((F.col("coupons") >= min_coupons) & (F.col("_std") > 0),
+               (F.col("refund_share") - F.col("peer_mean_share")) / F.col("_std"))
+    return joined.select(
+        "agency", "month", "coupons", "refund_coupons", "exchange_coupons", "refund_share",
+        F.coalesce("peer_agencies", F.lit(0)).cast("long").alias("peer_agencies"), "peer_mean_share",
+        z.alias("z"), F.coalesce(z > z_limit, F.lit(False)).alias("flagged"))
+
+
 def header_detail_join(details: DataFrame, headers: DataFrame) -> DataFrame:
     """Each detail with its delivery's header fields (NULL without a header); never drops or repeats details."""
     h = headers.select("source", "reporting_system", "period_start", "period_end", "revision")

@@ -207,6 +207,20 @@ def late_reported_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.late_reported_sales(d, headers(spark, tables_dir))
 
 
+def revision_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries of each reporting period in revision order with detail and fare changes."""
+    d = L.detail_records(_lines(spark, tables_dir), DETAIL.select(["FARE_AMOUNT"]))
+    return S.revision_restatements(d, headers(spark, tables_dir))
+
+
+def agency_refund_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agencies whose monthly refund share stands out from the other agencies of that month."""
+    d = L.detail_records(_lines(spark, tables_dir),
+                         DETAIL.select(["AGENCY_CODE_NUMBER", "445_MONTH", "SIGN_OF_THE_VALUE_AMOUNTS",
+                                        "ORIGINAL_TICKET_ID"]))
+    return S.agency_refund_outliers(d)
+
+
 def header_detail_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = L.detail_records(_lines(spark, tables_dir), DETAIL.select(["TICKET_ID"]))
     return S.header_detail_join(d, headers(spark, tables_dir))

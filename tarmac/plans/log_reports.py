@@ -94,3 +94,9 @@ def ledger_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_offset_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.daily_progress(T.message_log(spark, tables_dir), T.target_offsets(spark, tables_dir))
+
+
+def partition_lag_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition and hour: log end and how far the committed and target ledgers trail it."""
+    c, t = _ledgers(spark, tables_dir)
+    return M.lag_timeline(T.message_log(spark, tables_dir), c, t)
