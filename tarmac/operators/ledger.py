@@ -82,3 +82,22 @@ def integrity_report(ledger: DataFrame, name: str, log_partitions: DataFrame) ->
                     F.coalesce("newest_ties", F.lit(0)).cast("long").alias("newest_ties"),
                     (F.col("rows") - F.col("_distinct")).alias("repeated"),
                     F.coalesce("in_log", F.lit(False)).alias("in_log")))
+
+
+#: The latest-rows lookup in SQL over a registered ledger view: rows whose ts is the view's greatest ts.
+LATEST_ROWS_SQL = ("SELECT topic, partitions, `offset`, ts FROM IDENTIFIER(:view) "
+                   "WHERE ts = (SELECT max(ts) FROM IDENTIFIER(:view))")
+
+
+def register_ledgers(committed: DataFrame, target: DataFrame, names: tuple[str, str] = ("committed_offsets",
+                                                                                         "target_offsets")
+                     ) -> tuple[str, str]:
+    """Register both ledgers as temporary views of their session, so that they can be queried in SQL."""
+    committed.createOrReplaceTempView(names[0])
+    target.createOrReplaceTempView(names[1])
+    return names
+
+
+def latest_rows_sql(spark, view: str) -> DataFrame:
+    """``latest_rows`` written in Spark SQL against a registered ledger view."""
+    return spark.sql(LATEST_ROWS_SQL, args={"view": view})
