@@ -12,9 +12,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every job assumes: UTC time, adaptive execution with skew-join splitting.
+#: Settings every job assumes: UTC time, adaptive execution with skew-join splitting, and
+#: streaming state kept in RocksDB (on local disk, not the executor heap).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
