@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import fields as R
 
+#: Detail fields the features and the label are computed from.
+INPUT_FIELDS = ("KILOMETRES_BETWEEN_AIRPORT_PAIRS", "MILEAGE_BETWEEN_CITY_PAIRS", "FLIGHT_DATE", "DATE_OF_ISSUE",
+                "COUPON_NUMBER", "DOMINANT_CABIN_CLASS", "RESERVATION_BOOKING_DESIGNATOR", "CARRIER_CODE",
+                "STOPOVER_CODE", "ORIGIN_AIRPORT_CITY_CODE", "DESTINATION_AIRPORT_CITY_CODE", "FARE_AMOUNT")
 CATEGORICAL = ["cabin", "booking_class", "carrier", "stopover", "route"]
 NUMERIC = ["log_km", "log_miles", "advance_days", "log_advance", "coupon"]
 

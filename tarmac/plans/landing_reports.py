@@ -34,9 +34,18 @@ def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.deliveries(T.landing_files(spark, tables_dir))
 
 
-def details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All decoded detail records of all deliveries, with source and line_number."""
-    return L.detail_records(_lines(spark, tables_dir))
+def details(spark: SparkSession, tables_dir: str, *names: str) -> DataFrame:
+    """Decoded detail records of all deliveries, with source and line_number.
+
+    With ``names``, only those fields are built. Catalyst would prune the others anyway, but
+    building 81 field expressions costs the driver about a second per query.
+    """
+    layout = DETAIL.select(list(names)) if names else DETAIL
+    return L.detail_records(_lines(spark, tables_dir), layout)
+
+
+VALIDATING = "TICKETING_CARRIER_VALIDATING_SUPP_CODE"
+ROUTE = ("ORIGIN_AIRPORT_CITY_CODE", "DESTINATION_AIRPORT_CITY_CODE")
 
 
 def headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,63 +236,68 @@ def header_detail_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def carrier_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.carrier_month_sales(details(spark, tables_dir))
+    return S.carrier_month_sales(details(spark, tables_dir, VALIDATING, "445_MONTH", "TICKET_ID", "FARE_AMOUNT",
+                                                   "SIGN_OF_THE_VALUE_AMOUNTS"))
 
 
 def route_coupon_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.route_coupon_counts(details(spark, tables_dir))
+    return S.route_coupon_counts(details(spark, tables_dir, *ROUTE, "TICKET_ID", "FARE_AMOUNT"))
 
 
 def top_routes_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.top_routes_per_carrier(details(spark, tables_dir))
+    return S.top_routes_per_carrier(details(spark, tables_dir, *ROUTE, "CARRIER_CODE"))
 
 
 def agency_sales_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.agency_sales_ranking(details(spark, tables_dir))
+    return S.agency_sales_ranking(details(spark, tables_dir, "AGENCY_CODE_NUMBER", "TICKET_ID",
+                                                    "TICKET_DOCUMENT_AMOUNT"))
 
 
 def ticket_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.ticket_itineraries(details(spark, tables_dir))
+    return S.ticket_itineraries(details(spark, tables_dir, *ROUTE, "TICKET_ID", "COUPON_NUMBER"))
 
 
 def incomplete_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.incomplete_tickets(details(spark, tables_dir))
+    return S.incomplete_tickets(details(spark, tables_dir, "TICKET_ID", "TRANSACTION_COUPON_TOTAL", "COUPON_NUMBER"))
 
 
 def exchange_refund_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.exchange_refund_links(details(spark, tables_dir))
+    return S.exchange_refund_links(details(spark, tables_dir, "TICKET_ID", "ORIGINAL_TICKET_ID", "TRANSACTION_CODE",
+                                                     "DATE_OF_ISSUE"))
 
 
 def currency_conversion_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.currency_conversion_check(details(spark, tables_dir))
+    return S.currency_conversion_check(details(spark, tables_dir, "FARE_AMOUNT", "ORIGINAL_CURRENCY_FARE_AMOUNT",
+                                                         "EXCHANGE_RATE_APPLIED"))
 
 
 def signed_daily_net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.signed_daily_net_sales(details(spark, tables_dir))
+    return S.signed_daily_net_sales(details(spark, tables_dir, "DATE_OF_ISSUE", "CURRENCY_TYPE",
+                                                      "SIGN_OF_THE_VALUE_AMOUNTS", "TICKET_DOCUMENT_AMOUNT"))
 
 
 def rolling_weekly_carrier_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.rolling_weekly_carrier_fares(details(spark, tables_dir))
+    return S.rolling_weekly_carrier_fares(details(spark, tables_dir, VALIDATING, "DATE_OF_ISSUE", "FARE_AMOUNT"))
 
 
 def cabin_mix_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.cabin_mix_by_carrier(details(spark, tables_dir))
+    return S.cabin_mix_by_carrier(details(spark, tables_dir, "CARRIER_CODE", "DOMINANT_CABIN_CLASS"))
 
 
 def fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.fare_outliers(details(spark, tables_dir))
+    return S.fare_outliers(details(spark, tables_dir, *ROUTE, "FARE_AMOUNT"))
 
 
 def approx_route_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.approx_route_fare_quantiles(details(spark, tables_dir))
+    return S.approx_route_fare_quantiles(details(spark, tables_dir, *ROUTE, "FARE_AMOUNT"))
 
 
 def approx_distinct_tickets_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.approx_distinct_tickets_per_carrier(details(spark, tables_dir))
+    return S.approx_distinct_tickets_per_carrier(details(spark, tables_dir, VALIDATING, "445_MONTH", "TICKET_ID"))
 
 
 def stratified_detail_sample(spark: SparkSession, tables_dir: str, k: int = 50, seed: int = 17) -> DataFrame:
-    return S.stratified_sample(details(spark, tables_dir), k=k, seed=seed)
+    return S.stratified_sample(details(spark, tables_dir, VALIDATING), k=k, seed=seed)
 
 
 # --- ticket and route graphs -------------------------------------------------------------------
@@ -314,4 +328,4 @@ def route_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FM.fare_estimate(details(spark, tables_dir))
+    return FM.fare_estimate(details(spark, tables_dir, *FM.INPUT_FIELDS))
