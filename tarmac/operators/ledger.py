@@ -7,9 +7,11 @@ aggregations (``max_by``) that combine map-side, so they need one scan and no so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.sequence import range_counts
+
 LEDGER_COLUMNS = ["topic", "partitions", "offset", "ts"]
 
 
@@ -101,3 +103,28 @@ def register_ledgers(committed: DataFrame, target: DataFrame, names: tuple[str,
 def latest_rows_sql(spark, view: str) -> DataFrame:
     """``latest_rows`` written in Spark SQL against a registered ledger view."""
     return spark.sql(LATEST_ROWS_SQL, args={"view": view})
+
+
+def commit_cadence(committed: DataFrame, log: DataFrame) -> DataFrame:
+    """Each committed row with the commit before it in its partition and the messages in between.
+
+    Rows with NULL ts are ignored and repeated rows count once; commits are ordered by ts, then
+    offset. ``messages`` counts log messages with ``previous_offset`` (0 for the first commit)
+    <= offset < ``offset``; a commit that moves backwards covers none. The window runs over
+    ledger rows only, and the count is a blockwise range join against the log.
+    """
+    rows = committed.where(F.col("ts").isNotNull()).select(*LEDGER_COLUMNS).distinct()
+    w = Window.partitionBy("topic", "partitions").orderBy("ts", "offset")
+    paired = rows.select(
+        "topic", F.col("partitions").alias("partition"), "offset", "ts",
+        F.lag("offset").over(w).alias("previous_offset"), F.lag("ts").over(w).alias("previous_ts"))
+    ranges = paired.withColumn("_lo", F.coalesce("previous_offset", F.lit(0)).cast("long"))
+    spans = ranges.select("topic", "partition", "_lo", F.col("offset").alias("_hi")).distinct()
+    counted = range_counts(log.select("topic", "partition", "offset"), spans, ["topic", "partition"], "offset",
+                           "_lo", "_hi", "messages")
+    seconds = (F.unix_micros("ts") - F.unix_micros("previous_ts")) / F.lit(1e6)
+    counted = counted.select("topic", "partition", "_lo", F.col("_hi").alias("offset"), "messages")
+    return (ranges.join(counted, ["topic", "partition", "_lo", "offset"], "left")
+            .select("topic", F.col("partition").alias("partitions"), "offset", "ts", "previous_offset", "previous_ts",
+                    seconds.alias("seconds_since_previous"),
+                    (F.col("offset") - F.col("previous_offset")).alias("offsets_advanced"), "messages"))

@@ -55,6 +55,22 @@ def _routes(details: DataFrame, *extra: Column | str) -> DataFrame:
                           code("DESTINATION_AIRPORT_CITY_CODE").alias("destination"), *extra)
 
 
+def route_month_revenue(details: DataFrame) -> DataFrame:
+    """Coupons, distinct tickets, fare and codeshare coupons per directed route and flight month.
+
+    ``month`` is the first day of the FLIGHT_DATE month (NULL dates form their own group). A
+    codeshare coupon has a non-blank operating carrier that differs from the marketing carrier.
+    """
+    marketing, operating = code("CARRIER_CODE"), code("OPERATING_CARRIER")
+    codeshare = (F.length(operating) > 0) & (operating != marketing)
+    return (_routes(details, F.trunc("FLIGHT_DATE", "month").alias("month"), code("TICKET_ID").alias("ticket"),
+                    "FARE_AMOUNT", codeshare.alias("_codeshare"))
+            .groupBy("origin", "destination", "month")
+            .agg(F.count(F.lit(1)).alias("coupons"), F.countDistinct("ticket").alias("tickets"),
+                 F.coalesce(money_sum("FARE_AMOUNT"), F.lit(0).cast(MONEY)).alias("fare_total"),
+                 F.count_if("_codeshare").alias("codeshare_coupons")))
+
+
 def route_coupon_counts(details: DataFrame) -> DataFrame:
     """Coupons, distinct tickets and mean fare per directed airport pair."""
     return (_routes(details, code("TICKET_ID").alias("ticket"), "FARE_AMOUNT")

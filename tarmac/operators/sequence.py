@@ -58,3 +58,24 @@ def running_max(df: DataFrame, keys: list[str], order: str, value: str, out: str
     before = per_block.select(*keys, "_blk", F.max("_blk_max").over(wb).alias("_before"))
     joined = inner.join(before, [*keys, "_blk"], "left")
     return joined.withColumn(out, F.greatest("_in_max", "_before")).drop("_blk", "_in_max", "_before")
+
+
+def range_counts(rows: DataFrame, ranges: DataFrame, keys: list[str], order: str, lo: str, hi: str, out: str,
+                 width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``out`` to each row of ``ranges``: rows of ``rows`` with the same keys and ``lo <= order < hi``.
+
+    A range join done as an equi-join: both sides are cut into blocks of ``width`` order values,
+    each range is repeated once per block it covers (ranges with ``hi <= lo`` cover none), and
+    rows meet only the ranges of their own block. No row is compared with ranges far from it,
+    and a hot key is spread over its blocks. ``ranges`` must not repeat a (keys, lo, hi) row.
+    """
+    r = ranges.withColumn("_blocks", F.when(
+        F.col(hi) > F.col(lo),
+        F.sequence(_block(lo, width), F.floor((F.col(hi) - F.lit(1)) / F.lit(width)).cast("long"))))
+    exploded = r.select(*keys, lo, hi, F.explode("_blocks").alias("_blk"))
+    points = rows.select(*keys, F.col(order).alias("_o"), _block(order, width).alias("_blk"))
+    matched = (points.join(exploded, [*keys, "_blk"])
+               .where((F.col("_o") >= F.col(lo)) & (F.col("_o") < F.col(hi)))
+               .groupBy(*keys, lo, hi).agg(F.count(F.lit(1)).alias(out)))
+    return (ranges.join(matched, [*keys, lo, hi], "left")
+            .withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("long")))

@@ -244,6 +244,12 @@ def route_coupon_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.route_coupon_counts(details(spark, tables_dir, *ROUTE, "TICKET_ID", "FARE_AMOUNT"))
 
 
+def route_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupons, tickets, fare and codeshare coupons per route and flight month, for network planning."""
+    return S.route_month_revenue(details(spark, tables_dir, *ROUTE, "FLIGHT_DATE", "TICKET_ID", "FARE_AMOUNT",
+                                         "CARRIER_CODE", "OPERATING_CARRIER"))
+
+
 def top_routes_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.top_routes_per_carrier(details(spark, tables_dir, *ROUTE, "CARRIER_CODE"))
 

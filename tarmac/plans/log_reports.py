@@ -100,3 +100,8 @@ def partition_lag_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition and hour: log end and how far the committed and target ledgers trail it."""
     c, t = _ledgers(spark, tables_dir)
     return M.lag_timeline(T.message_log(spark, tables_dir), c, t)
+
+
+def commit_cadence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each commit with the time since the previous one, offsets advanced and log messages in between."""
+    return G.commit_cadence(T.committed_offsets(spark, tables_dir), T.message_log(spark, tables_dir))

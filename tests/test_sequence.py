@@ -62,3 +62,16 @@ def test_duplicate_runs_on_made_up_messages(spark):
     assert got == [(2, 1), (3, 1), (8, 5)]
     gaps = [(r.gap_start, r.gap_end, r.missing) for r in M.offset_gaps(df, width=2).collect()]
     assert gaps == [(6, 7, 2)]
+
+
+def test_range_counts_match_brute_force(spark):
+    from tarmac.operators.sequence import range_counts
+    rows = _rows(seed=11)
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, v int, w int")
+    rnd = random.Random(5)
+    ranges = {("t", p, lo, lo + rnd.choice([-3, 0, 1, 4, 17, 60])) for p in range(4) for lo in rnd.sample(range(0, 400), 12)}
+    r = spark.createDataFrame(sorted(ranges), "topic string, partition int, lo long, hi long")
+    got = {(x.partition, x.lo, x.hi): x.n for x in
+           range_counts(df, r, ["topic", "partition"], "offset", "lo", "hi", "n", width=7).collect()}
+    expected = {(p, lo, hi): sum(1 for _, q, o, _, _ in rows if q == p and lo <= o < hi) for _, p, lo, hi in ranges}
+    assert got == expected
