@@ -60,3 +60,18 @@ def test_agency_refund_scores_against_peers(spark):
     assert (f.coupons, f.refund_coupons, f.exchange_coupons, f.z, f.flagged) == (3, 3, 3, None, False)
     lone = got[("A", None)]
     assert (lone.peer_agencies, lone.z, lone.flagged) == (1, None, False)
+
+
+def test_fare_outliers_match_brute_force(spark):
+    # Made-up fares: route AAA-BBB has 40 ordinary fares and two extreme ones; CCC-DDD has too few fares.
+    fares = [100.0 + (i % 7) for i in range(40)] + [900.0, 5.0]
+    rows = [("f", i, "AAA", "BBB", f) for i, f in enumerate(fares)]
+    rows += [("f", 100 + i, "CCC", "DDD", 10.0 if i else 5000.0) for i in range(10)]
+    rows += [("f", 200, "AAA", "BBB", None)]
+    df = spark.createDataFrame(rows, "source string, line_number long, ORIGIN_AIRPORT_CITY_CODE string, "
+                                     "DESTINATION_AIRPORT_CITY_CODE string, FARE_AMOUNT double")
+    got = {r.line_number: r.z for r in S.fare_outliers(df).collect()}
+    mean, sd = statistics.fmean(fares), statistics.pstdev(fares)
+    expected = {i: (f - mean) / sd for i, f in enumerate(fares) if abs((f - mean) / sd) > 3}
+    assert set(got) == set(expected) and set(expected) == {40}
+    assert all(abs(got[k] - expected[k]) < 1e-9 for k in expected)
