@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import fields as R
 from tarmac.operators.landing import int_as_date
 from tarmac.operators.ranking import global_rank, top_k
+from tarmac.session import checkpoint_root
 
 MONEY = "decimal(20,4)"
 
@@ -217,6 +218,56 @@ def exchange_refund_links(details: DataFrame) -> DataFrame:
                     F.coalesce("original_found", F.lit(False)).alias("original_found"), "original_issue"))
 
 
+def exchange_value_reconciliation(details: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Exchanged tickets with their document value against the value of the ticket they replace.
+
+    A ticket's value is the sum of its coupons' document amounts. A coupon that appears in
+    several deliveries (re-sent or restated) counts once, with the amount of the delivery that
+    arrived last (``arrivals``: source, modified_at; source breaks ties, then the last line).
+    Links are the distinct (ticket, original) pairs of exchange coupons (transaction code
+    ``E``). ``outcome`` is ``lost``, ``created`` or ``even`` by the sign of the change, and NULL
+    when the original is not among the details or either value is unknown.
+
+    Deliveries are numbered by arrival first (one row per file), so "last seen" is a single
+    long (arrival number and line number) and both aggregations stay hash-based and combine
+    map-side. The per-ticket table is checkpointed (it is read twice, as exchange and as
+    original) and joined with itself once, on the original ticket.
+    """
+    checkpoint_root(details.sparkSession)
+    numbered = global_rank(arrivals.select("source", "modified_at"),
+                           [F.col("modified_at").asc(), F.col("source").asc()], "_arrival")
+    line_limit = 1 << 32
+    seen = F.when(F.col("line_number") < line_limit,
+                  F.col("_arrival").cast("long") * F.lit(line_limit) + F.col("line_number")).otherwise(
+        F.raise_error(F.lit("line number beyond 2^32 in a delivery")))
+    d = details.join(numbered.select("source", "_arrival"), "source").select(
+        code("TICKET_ID").alias("ticket"), F.col("COUPON_NUMBER").alias("coupon"),
+        money("TICKET_DOCUMENT_AMOUNT").alias("amount"), seen.alias("_seen"),
+        F.when((code("TRANSACTION_CODE") == "E") & (F.length(code("ORIGINAL_TICKET_ID")) > 0),
+               code("ORIGINAL_TICKET_ID")).alias("_original"))
+    per_coupon = (d.groupBy("ticket", "coupon")
+                  .agg(F.max_by("amount", "_seen").alias("amount"),
+                       F.collect_set("_original").alias("_originals")))
+    per_ticket = (per_coupon.groupBy("ticket")
+                  .agg(F.count(F.lit(1)).alias("coupons"), F.sum("amount").cast(MONEY).alias("document_total"),
+                       F.array_distinct(F.flatten(F.collect_list("_originals"))).alias("_originals"))
+                  .checkpoint())
+    links = per_ticket.select(
+        "ticket", "coupons", "document_total", F.explode("_originals").alias("original"))
+    originals = per_ticket.select(F.col("ticket").alias("original"), F.col("coupons").alias("original_coupons"),
+                                  F.col("document_total").alias("original_document_total"),
+                                  F.lit(True).alias("original_found"))
+    change = (F.col("document_total") - F.col("original_document_total")).cast("decimal(21,4)")
+    return (links.join(originals, "original", "left")
+            .select(F.col("ticket").alias("TICKET_ID"), F.col("original").alias("ORIGINAL_TICKET_ID"),
+                    "coupons", "document_total",
+                    F.coalesce("original_found", F.lit(False)).alias("original_found"),
+                    "original_coupons", "original_document_total", change.alias("value_change"))
+            .withColumn("outcome", F.when(F.col("value_change") < 0, "lost")
+                        .when(F.col("value_change") > 0, "created")
+                        .when(F.col("value_change") == 0, "even")))
+
+
 def currency_conversion_check(details: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Coupons whose fare differs from original-currency fare times rate by more than ``tolerance``."""
     converted = F.col("ORIGINAL_CURRENCY_FARE_AMOUNT") * F.col("EXCHANGE_RATE_APPLIED")

@@ -272,6 +272,13 @@ def exchange_refund_links(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                      "DATE_OF_ISSUE"))
 
 
+def exchange_value_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exchanged tickets whose value differs from the ticket they replace, with the change."""
+    d = details(spark, tables_dir, "TICKET_ID", "COUPON_NUMBER", "TICKET_DOCUMENT_AMOUNT", "TRANSACTION_CODE",
+                "ORIGINAL_TICKET_ID")
+    return S.exchange_value_reconciliation(d, _deliveries(spark, tables_dir))
+
+
 def currency_conversion_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.currency_conversion_check(details(spark, tables_dir, "FARE_AMOUNT", "ORIGINAL_CURRENCY_FARE_AMOUNT",
                                                          "EXCHANGE_RATE_APPLIED"))

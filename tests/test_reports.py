@@ -75,3 +75,34 @@ def test_fare_outliers_match_brute_force(spark):
     expected = {i: (f - mean) / sd for i, f in enumerate(fares) if abs((f - mean) / sd) > 3}
     assert set(got) == set(expected) and set(expected) == {40}
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in expected)
+
+
+def test_exchange_value_uses_last_arrived_coupon(spark):
+    # Made-up coupons: a restated original, padded codes, a missing original, a refund and an arrival tie.
+    t0, t1 = _ts(1), _ts(2)
+    arrivals = spark.createDataFrame([("a", t0), ("b", t1), ("c", t0), ("d", t0)], "source string, modified_at timestamp")
+    rows = [
+        ("a", 1, "O1", 1, 100.0, "I", ""), ("a", 2, "O1", 2, 50.0, "I", ""), ("a", 3, "O1", 1, 100.0, "I", ""),
+        ("b", 1, "O1", 2, 60.0, "I", None),
+        ("a", 4, "N1", 1, 200.0, "E", "O1"),
+        ("a", 5, "N2", 1, 70.0, "E", "O2"),
+        ("a", 6, "R1", 1, 10.0, "R", "O1"),
+        ("a", 7, "N3", 1, 160.0, " E", "O1  "),
+        ("a", 8, "N4", 1, None, "E", "O1"),
+        ("c", 1, "T", 1, 10.0, "I", ""), ("d", 1, "T", 1, 20.0, "I", ""),
+        ("c", 2, "N5", 1, 15.0, "E", "T"),
+    ]
+    details = spark.createDataFrame(rows, "source string, line_number long, TICKET_ID string, COUPON_NUMBER int, "
+                                          "TICKET_DOCUMENT_AMOUNT double, TRANSACTION_CODE string, "
+                                          "ORIGINAL_TICKET_ID string")
+    got = {r.TICKET_ID: r for r in S.exchange_value_reconciliation(details, arrivals).collect()}
+    assert set(got) == {"N1", "N2", "N3", "N4", "N5"}
+    summary = {k: (r.ORIGINAL_TICKET_ID, r.original_found, r.original_coupons,
+                   None if r.value_change is None else float(r.value_change), r.outcome) for k, r in got.items()}
+    assert summary == {
+        "N1": ("O1", True, 2, 40.0, "created"),
+        "N2": ("O2", False, None, None, None),
+        "N3": ("O1", True, 2, 0.0, "even"),
+        "N4": ("O1", True, 2, None, None),
+        "N5": ("T", True, 1, -5.0, "lost"),
+    }
