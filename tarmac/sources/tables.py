@@ -15,12 +15,28 @@ COMMITTED_OFFSETS = "committed_offsets"
 TARGET_OFFSETS = "target_offsets"
 
 
+#: Column types of each input table. Declaring them spares the driver a footer read per
+#: table scan and fails fast on a table of another shape.
+SCHEMAS = {
+    LANDING_LINES: "source string, line_number bigint, value string",
+    LANDING_FILES: "path string, bytes bigint, modified_at timestamp",
+    LOAD_AUDIT: ("GUID string, TRANS_ID string, PROVIDER string, SUBJECT string, SOURCE string, "
+                 "DATE_CREATED timestamp, CREATED_BY string, CREATED_BY_SRCE_APPL_ID string, "
+                 "CONTENT_FORMAT_VERSION string"),
+    MESSAGE_LOG: ("key binary, value binary, topic string, partition int, offset bigint, "
+                  "timestamp timestamp, timestampType int"),
+    COMMITTED_OFFSETS: "topic string, partitions int, offset bigint, ts timestamp",
+    TARGET_OFFSETS: "topic string, partitions int, offset bigint, ts timestamp",
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
