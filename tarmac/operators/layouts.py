@@ -14,6 +14,7 @@ same text as the direct slice, for any input.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -229,8 +230,19 @@ def decode(df: DataFrame, layout: Layout, keep: list[str] | tuple[str, ...] = ()
     names = {k: f"_window{k}" for k in windows}
     cut = df.select(*[F.col(k) for k in keep], F.col(line).alias("_line"),
                     *[R.field(F.col(line), k * WINDOW, (k + 2) * WINDOW).alias(names[k]) for k in windows])
-    cols = []
-    for f in layout.fields:
-        k = _window(f)
-        cols.extend(f.columns(F.col("_line")) if k is None else f.columns(F.col(names[k]), k * WINDOW))
+    cols = [c for f in layout.fields for c in _windowed_columns(f)]
     return cut.select(*[F.col(k) for k in keep], *cols)
+
+
+@lru_cache(maxsize=None)
+def _windowed_columns(f: Field) -> tuple[Column, ...]:
+    """A field's columns over the window columns of ``decode``.
+
+    They name columns only and hold no plan, so one build serves every decode in the
+    process; building the detail layout's expressions is otherwise about a second of
+    driver time per query.
+    """
+    k = _window(f)
+    if k is None:
+        return tuple(f.columns(F.col("_line")))
+    return tuple(f.columns(F.col(f"_window{k}"), k * WINDOW))
