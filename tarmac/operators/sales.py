@@ -302,6 +302,31 @@ def rolling_weekly_carrier_fares(details: DataFrame, days: int = 7) -> DataFrame
                         F.sum("day_fare").over(w).cast("decimal(22,4)").alias("week_fare"))
 
 
+#: Booking windows of the lead-time report: column name and inclusive day range.
+LEAD_WINDOWS = (("within_7_days", 0, 7), ("within_30_days", 8, 30), ("within_90_days", 31, 90))
+
+
+def booking_lead_time(details: DataFrame) -> DataFrame:
+    """Days from issue to flight per validating carrier and issue month, as booking windows.
+
+    ``lead`` is FLIGHT_DATE minus DATE_OF_ISSUE in days; coupons missing either date count
+    in ``coupons`` only. Negative leads (flown before issued) are counted apart as a data
+    error and left out of the windows but kept in the minimum and mean. One aggregation,
+    combined map-side, so a carrier holding much of the data costs one partial row per task.
+    """
+    d = details.select(code("TICKETING_CARRIER_VALIDATING_SUPP_CODE").alias("carrier"),
+                       F.date_format("DATE_OF_ISSUE", "yyyy-MM").alias("issue_month"),
+                       F.datediff("FLIGHT_DATE", "DATE_OF_ISSUE").alias("lead"))
+    lead = F.col("lead")
+    windows = [F.count_if(lead.between(lo, hi)).alias(name) for name, lo, hi in LEAD_WINDOWS]
+    return (d.groupBy("carrier", "issue_month")
+            .agg(F.count(F.lit(1)).alias("coupons"), F.count("lead").alias("dated_coupons"),
+                 F.count_if(lead < 0).alias("flown_before_issue"), *windows,
+                 F.count_if(lead > LEAD_WINDOWS[-1][2]).alias("beyond_90_days"),
+                 F.min("lead").alias("min_lead_days"), F.max("lead").alias("max_lead_days"),
+                 F.avg("lead").alias("mean_lead_days")))
+
+
 #: Cabin classes with their own column in the cabin mix; anything else counts as other.
 CABIN_CLASSES = ("Y", "C", "F", "W")
 

@@ -293,6 +293,11 @@ def rolling_weekly_carrier_fares(spark: SparkSession, tables_dir: str) -> DataFr
     return S.rolling_weekly_carrier_fares(details(spark, tables_dir, VALIDATING, "DATE_OF_ISSUE", "FARE_AMOUNT"))
 
 
+def booking_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far ahead of the flight coupons are issued, per validating carrier and issue month."""
+    return S.booking_lead_time(details(spark, tables_dir, VALIDATING, "DATE_OF_ISSUE", "FLIGHT_DATE"))
+
+
 def cabin_mix_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.cabin_mix_by_carrier(details(spark, tables_dir, "CARRIER_CODE", "DOMINANT_CABIN_CLASS"))
 

@@ -106,3 +106,23 @@ def test_exchange_value_uses_last_arrived_coupon(spark):
         "N4": ("O1", True, 2, None, None),
         "N5": ("T", True, 1, -5.0, "lost"),
     }
+
+
+def test_booking_lead_time_windows_and_boundaries(spark):
+    # Made-up coupons with leads on each window boundary, a flight before issue and missing dates.
+    issue = dt.date(2026, 1, 10)
+    leads = [0, 7, 8, 30, 31, 90, 91, -2]
+    rows = [("AA", issue, issue + dt.timedelta(days=n)) for n in leads]
+    rows += [("AA", issue, None), ("AA", None, issue), (" AA ", dt.date(2026, 2, 1), dt.date(2026, 2, 3))]
+    details = spark.createDataFrame(rows, "TICKETING_CARRIER_VALIDATING_SUPP_CODE string, DATE_OF_ISSUE date, "
+                                          "FLIGHT_DATE date")
+    got = {(r.carrier, r.issue_month): r for r in S.booking_lead_time(details).collect()}
+    assert set(got) == {("AA", "2026-01"), ("AA", None), ("AA", "2026-02")}
+    jan = got[("AA", "2026-01")]
+    assert (jan.coupons, jan.dated_coupons, jan.flown_before_issue) == (9, 8, 1)
+    assert (jan.within_7_days, jan.within_30_days, jan.within_90_days, jan.beyond_90_days) == (2, 2, 2, 1)
+    assert (jan.min_lead_days, jan.max_lead_days) == (-2, 91)
+    assert abs(jan.mean_lead_days - statistics.fmean(leads)) < 1e-9
+    undated = got[("AA", None)]
+    assert (undated.coupons, undated.dated_coupons, undated.mean_lead_days) == (1, 0, None)
+    assert got[("AA", "2026-02")].within_7_days == 1
