@@ -89,6 +89,28 @@ def top_routes_per_carrier(details: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("carrier", F.col("rank").cast("int").alias("rank"), "origin", "destination", "coupons")
 
 
+def route_carrier_share(details: DataFrame) -> DataFrame:
+    """Each marketing carrier's share of the coupons and fares on every directed route.
+
+    ``rank`` orders a route's carriers by coupons, ties to the smaller carrier code. Coupons
+    are counted per (route, carrier) first, combined map-side; the route totals and ranks
+    then run over those counts, whose rows per route are bounded by the number of carriers.
+    """
+    per = (_routes(details, code("CARRIER_CODE").alias("carrier"), "FARE_AMOUNT")
+           .groupBy("origin", "destination", "carrier")
+           .agg(F.count(F.lit(1)).alias("coupons"),
+                F.coalesce(money_sum("FARE_AMOUNT"), F.lit(0).cast(MONEY)).alias("fare_total")))
+    route = Window.partitionBy("origin", "destination")
+    ranked = route.orderBy(F.col("coupons").desc(), F.col("carrier").asc_nulls_first())
+    route_coupons = F.sum("coupons").over(route)
+    route_fare = F.sum("fare_total").over(route)
+    return per.select(
+        "origin", "destination", "carrier", "coupons", route_coupons.alias("route_coupons"),
+        (F.col("coupons") / route_coupons).alias("coupon_share"), "fare_total",
+        F.when(route_fare != 0, F.col("fare_total").cast("double") / route_fare.cast("double")).alias("fare_share"),
+        F.row_number().over(ranked).cast("int").alias("rank"))
+
+
 def late_reported_sales(details: DataFrame, headers: DataFrame) -> DataFrame:
     """Coupons issued before the start of the reporting period of the delivery that reports them."""
     periods = headers.select("source", int_as_date("period_start").alias("period_start"))

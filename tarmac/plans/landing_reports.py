@@ -250,6 +250,11 @@ def route_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          "CARRIER_CODE", "OPERATING_CARRIER"))
 
 
+def route_carrier_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marketing carriers' coupon and fare shares on each directed route, ranked."""
+    return S.route_carrier_share(details(spark, tables_dir, *ROUTE, "CARRIER_CODE", "FARE_AMOUNT"))
+
+
 def top_routes_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.top_routes_per_carrier(details(spark, tables_dir, *ROUTE, "CARRIER_CODE"))
 

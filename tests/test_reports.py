@@ -126,3 +126,19 @@ def test_booking_lead_time_windows_and_boundaries(spark):
     undated = got[("AA", None)]
     assert (undated.coupons, undated.dated_coupons, undated.mean_lead_days) == (1, 0, None)
     assert got[("AA", "2026-02")].within_7_days == 1
+
+
+def test_route_carrier_share_ranks_and_ties(spark):
+    # Made-up coupons: a tie on coupons between two carriers, a blank carrier and a route without fares.
+    rows = [("AAA", "BBB", "XX", 10.0), ("AAA", "BBB", "XX", 30.0), ("AAA", "BBB", "YY", 40.0),
+            ("AAA", "BBB", "YY", None), ("AAA", "BBB", "ZZ", 20.0), ("AAA", "BBB", "   ", 0.0),
+            ("CCC", "DDD", "XX", None)]
+    details = spark.createDataFrame(rows, "ORIGIN_AIRPORT_CITY_CODE string, DESTINATION_AIRPORT_CITY_CODE string, "
+                                          "CARRIER_CODE string, FARE_AMOUNT double")
+    got = {(r.origin, r.carrier): r for r in S.route_carrier_share(details).collect()}
+    ab = {c: (r.rank, r.coupons, r.route_coupons, r.coupon_share, r.fare_share)
+          for (o, c), r in got.items() if o == "AAA"}
+    assert ab == {"XX": (1, 2, 6, 2 / 6, 40 / 100), "YY": (2, 2, 6, 2 / 6, 40 / 100),
+                  "": (3, 1, 6, 1 / 6, 0.0), "ZZ": (4, 1, 6, 1 / 6, 20 / 100)}
+    cd = got[("CCC", "XX")]
+    assert (cd.rank, cd.coupon_share, cd.fare_share) == (1, 1.0, None)
