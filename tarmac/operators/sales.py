@@ -182,6 +182,25 @@ def agency_refund_outliers(details: DataFrame, min_coupons: int = 20, z_limit: f
         z.alias("z"), F.coalesce(z > z_limit, F.lit(False)).alias("flagged"))
 
 
+def agency_commission_rates(details: DataFrame) -> DataFrame:
+    """Commission paid against fares per selling agency and currency.
+
+    Totals are exact four-place sums; ``commission_rate`` is commission over fare and NULL
+    when the agency sold no fare in that currency. Grouping by currency keeps amounts of
+    different currencies apart. One aggregation, combined map-side.
+    """
+    d = details.select(code("AGENCY_CODE_NUMBER").alias("agency"), code("CURRENCY_TYPE").alias("currency"),
+                       "FARE_AMOUNT", "COMMISSION_AMOUNT")
+    per = (d.groupBy("agency", "currency")
+           .agg(F.count(F.lit(1)).alias("coupons"),
+                F.count_if(F.col("COMMISSION_AMOUNT") > 0).alias("commissioned_coupons"),
+                F.coalesce(money_sum("FARE_AMOUNT"), F.lit(0).cast(MONEY)).alias("fare_total"),
+                F.coalesce(money_sum("COMMISSION_AMOUNT"), F.lit(0).cast(MONEY)).alias("commission_total")))
+    rate = F.when(F.col("fare_total") != 0,
+                  F.col("commission_total").cast("double") / F.col("fare_total").cast("double"))
+    return per.withColumn("commission_rate", rate)
+
+
 def header_detail_join(details: DataFrame, headers: DataFrame) -> DataFrame:
     """Each detail with its delivery's header fields (NULL without a header); never drops or repeats details."""
     h = headers.select("source", "reporting_system", "period_start", "period_end", "revision")

@@ -230,6 +230,12 @@ def agency_refund_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.agency_refund_outliers(d)
 
 
+def agency_commission_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commission against fares per selling agency and currency, with the effective rate."""
+    return S.agency_commission_rates(details(spark, tables_dir, "AGENCY_CODE_NUMBER", "CURRENCY_TYPE",
+                                             "FARE_AMOUNT", "COMMISSION_AMOUNT"))
+
+
 def header_detail_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = L.detail_records(_lines(spark, tables_dir), DETAIL.select(["TICKET_ID"]))
     return S.header_detail_join(d, headers(spark, tables_dir))

@@ -142,3 +142,16 @@ def test_route_carrier_share_ranks_and_ties(spark):
                   "": (3, 1, 6, 1 / 6, 0.0), "ZZ": (4, 1, 6, 1 / 6, 20 / 100)}
     cd = got[("CCC", "XX")]
     assert (cd.rank, cd.coupon_share, cd.fare_share) == (1, 1.0, None)
+
+
+def test_agency_commission_rates_by_currency(spark):
+    # Made-up coupons: two currencies for one agency, a missing commission and an agency without fares.
+    rows = [("A1", "EUR", 100.0, 10.0), ("A1", "EUR", 300.0, None), ("A1", "USD", 50.0, 5.0),
+            (" A1", "EUR ", 0.0, 0.0), ("A2", "EUR", None, 3.0)]
+    details = spark.createDataFrame(rows, "AGENCY_CODE_NUMBER string, CURRENCY_TYPE string, FARE_AMOUNT double, "
+                                          "COMMISSION_AMOUNT double")
+    got = {(r.agency, r.currency): (r.coupons, r.commissioned_coupons, float(r.fare_total),
+                                    float(r.commission_total), r.commission_rate)
+           for r in S.agency_commission_rates(details).collect()}
+    assert got == {("A1", "EUR"): (3, 1, 400.0, 10.0, 10 / 400), ("A1", "USD"): (1, 1, 50.0, 5.0, 0.1),
+                   ("A2", "EUR"): (1, 1, 0.0, 3.0, None)}
