@@ -6,6 +6,7 @@ Tables are read lazily, so Catalyst prunes columns and pushes filters into the s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LANDING_LINES = "landing_lines"
 LANDING_FILES = "landing_files"
@@ -15,8 +16,7 @@ COMMITTED_OFFSETS = "committed_offsets"
 TARGET_OFFSETS = "target_offsets"
 
 
-#: Column types of each input table. Declaring them spares the driver a footer read per
-#: table scan and fails fast on a table of another shape.
+#: Columns and types each input table must have; other columns are allowed.
 SCHEMAS = {
     LANDING_LINES: "source string, line_number bigint, value string",
     LANDING_FILES: "path string, bytes bigint, modified_at timestamp",
@@ -35,8 +35,21 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(tables_dir, name))
+    """Read an input table, failing at once when it lacks a required column or type.
+
+    The schema is taken from the files, not imposed on them: an imposed schema would read a
+    missing column as NULLs instead of failing.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if name in SCHEMAS:
+        have = {f.name: f.dataType for f in df.schema.fields}
+        for f in StructType.fromDDL(SCHEMAS[name]).fields:
+            if f.name not in have:
+                raise ValueError(f"table {name} has no column {f.name}")
+            if have[f.name] != f.dataType:
+                raise ValueError(f"column {f.name} of table {name} is {have[f.name].simpleString()}, "
+                                 f"expected {f.dataType.simpleString()}")
+    return df
 
 
 def spread(df: DataFrame) -> DataFrame:
