@@ -34,13 +34,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Schema of each table path already read and checked in this process. Later reads impose
+#: it, which spares the driver a footer read per scan of the same table.
+_checked: dict[str, StructType] = {}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read an input table, failing at once when it lacks a required column or type.
 
-    The schema is taken from the files, not imposed on them: an imposed schema would read a
-    missing column as NULLs instead of failing.
+    The first read of a path takes the schema from the files, not imposed on them: an imposed
+    schema would read a missing column as NULLs instead of failing. Once checked, the files'
+    own schema is reused for that path.
     """
-    df = spark.read.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if path in _checked:
+        return spark.read.schema(_checked[path]).parquet(path)
+    df = spark.read.parquet(path)
     if name in SCHEMAS:
         have = {f.name: f.dataType for f in df.schema.fields}
         for f in StructType.fromDDL(SCHEMAS[name]).fields:
@@ -49,6 +58,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
             if have[f.name] != f.dataType:
                 raise ValueError(f"column {f.name} of table {name} is {have[f.name].simpleString()}, "
                                  f"expected {f.dataType.simpleString()}")
+    _checked[path] = df.schema
     return df
 
 
