@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +27,7 @@ from tarmac.llm.word_ids import WordIds
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Token pairs whose border check a worker keeps; beyond it the store is emptied.
-KEPT_PAIRS = 2_000_000
+KEPT_PAIRS = 300_000
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
@@ -168,35 +168,48 @@ def read_spec(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (array<int>) of every whole text, without special tokens around it."""
+def encode_batches(batches: Iterable[pa.RecordBatch], spec: str) -> Iterator[pa.RecordBatch]:
+    """Batches of ``doc_id`` and ``text`` to batches of ``doc_id`` and ``ids``."""
+    encoder = _encoder(spec)
+    for batch in documents.slices(batches):
+        ids = documents.list_column(encoder.texts(documents.text_bytes(batch)), "<i4")
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+
+
+def decode_batches(batches: Iterable[pa.RecordBatch], spec: str) -> Iterator[pa.RecordBatch]:
+    """Adds ``decoded``: the tokens of each row's ``ids``, special ones too, joined by a space."""
+    tokens = _tokens(spec)
+    for batch in batches:
+        lists = batch.column("ids")
+        ends, values = lists.offsets.to_pylist(), lists.values
+        texts = [" ".join(map(tokens.__getitem__, values[a:b].to_numpy().tolist())) for a, b in zip(ends, ends[1:])]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                         [*batch.schema.names, "decoded"])
+
+
+def encode(docs: DataFrame, path: str, decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` (array<int>) of every whole text, without special tokens around it.
+
+    With ``decoded``, also the text that the ids stand for, made by the same worker.
+    """
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(spec.value)
-        for batch in batches:
-            ids = documents.list_column(encoder.texts(documents.text_bytes(batch)), "<i4")
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+        encoded = encode_batches(batches, spec.value)
+        return decode_batches(encoded, spec.value) if decoded else encoded
 
-    return documents.id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>")
+    return documents.id_and_text(docs).mapInArrow(
+        run, "doc_id long, ids array<int>" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
-    """Adds ``decoded``, the text of each row's ``ids``: the tokens, special ones too, joined by a space."""
+    """``doc_id``, ``ids`` and ``decoded``, the text that each row's ids stand for."""
     spec = encoded.sparkSession.sparkContext.broadcast(read_spec(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens(spec.value)
-        for batch in batches:
-            lists = batch.column("ids")
-            ends = lists.offsets.to_numpy()
-            values = lists.values.to_numpy()
-            texts = [" ".join(map(tokens.__getitem__, values[a:b].tolist())) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             [*batch.schema.names, "decoded"])
+        return decode_batches(documents.slices(batches), spec.value)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
-    return encoded.mapInArrow(run, f"{schema}, decoded string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
 
 @lru_cache(maxsize=1)
@@ -212,7 +225,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def digest(docs: DataFrame, path: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` (decimal ids joined by a space) and ``decoded_sha256``."""
-    return decode(encode(docs, path), path).select(
+    return encode(docs, path, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

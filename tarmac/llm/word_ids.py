@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 #: Words whose ids a worker keeps; beyond it the store is emptied, which changes no result.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 500_000
 
 
 class WordIds:
