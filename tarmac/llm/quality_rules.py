@@ -1,12 +1,11 @@
 """Quality rules: plain counts of a text's faults, then its likeness to trusted documents.
 
 Texts are cut into tokens, runs of letters and digits or runs of other signs. Tokens and pairs of
-neighbouring tokens are hashed into buckets. Two multinomials over the buckets are counted, one
-from the trusted documents and one from the whole corpus. A document's verdict is the mean over
-its n-grams of the log ratio between the two, held against a fixed threshold.
+neighbouring tokens are hashed into buckets. Two multinomials over the buckets are counted in one
+pass, one from the trusted documents and one from the whole corpus. A document's verdict is the mean
+over its n-grams of the log ratio between the two, held against a fixed threshold.
 
-All work is done by column expressions, joins and aggregations; no row expands into a shuffle, only
-the bucket counts do. A null text has no words and fails the rules. Ids may repeat or be null,
+All work is done by column expressions and aggregations, and only bucket counts are shuffled. A null text has no words and fails the rules. Ids may repeat or be null,
 each row is judged by itself, and other columns are kept as they are by ``keep`` and not read otherwise.
 """
 
@@ -20,6 +19,8 @@ from tarmac.llm import documents
 WORD = r"[^\x20\x09-\x0D]+"
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
+#: What plain prose has nowhere: markup signs, or a run of capitals.
+NOT_PROSE = r"[#*$%&|<>]|\p{Lu}{4}"
 WINDOW = 8
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -90,20 +91,24 @@ def with_ngrams(docs: DataFrame) -> DataFrame:
     return tokens.withColumn("_ngrams", F.concat("_tokens", pairs)).drop("_tokens")
 
 
-def log_ratios(corpus: DataFrame, trusted: DataFrame) -> DataFrame:
+def plain_prose(text: Column) -> Column:
+    """Whether a text can be trusted to be prose: no markup signs and no word in capitals."""
+    return ~F.rlike(text, F.lit(NOT_PROSE))
+
+
+def log_ratios(corpus: DataFrame, trusted: Column) -> DataFrame:
     """One row with ``ratios``: for each bucket, the log of its share in trusted texts over that in all texts.
 
     The trusted share is mixed with a little of the share in all texts, so that an n-gram unseen in
-    trusted texts counts against a document by a fixed amount at most, at any size of either corpus.
+    trusted texts counts against a document by a fixed amount at most, at any size of the corpus.
     """
-    def counts(docs: DataFrame, name: str) -> DataFrame:
-        # The plain explode() would have Spark compute the n-grams once more, to filter out empty texts.
-        return (with_ngrams(docs.select("text")).select(F.explode_outer("_ngrams").alias("ngram"))
-                .groupBy(F.pmod("ngram", F.lit(BUCKETS)).cast("int").alias("bucket")).agg(F.count("*").alias(name)))
-
+    # The plain explode() would have Spark compute the n-grams once more, to filter out empty texts.
+    counts = (with_ngrams(corpus.select("text", trusted.alias("good")))
+              .select("good", F.explode_outer("_ngrams").alias("ngram"))
+              .groupBy(F.pmod("ngram", F.lit(BUCKETS)).cast("int").alias("bucket"))
+              .agg(F.count("*").alias("all"), F.count_if("good").alias("good")))
     buckets = corpus.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    table = (buckets.join(counts(corpus, "all"), "bucket", "left").join(counts(trusted, "good"), "bucket", "left")
-             .select("bucket", F.coalesce("all", F.lit(0)).alias("all"), F.coalesce("good", F.lit(0)).alias("good")))
+    table = buckets.join(counts, "bucket", "left").na.fill(0)
     rows = F.array_sort(F.collect_list(F.struct("bucket", "good", "all")))
     totals = table.agg(rows.alias("rows"), F.sum("good").alias("goods"), F.sum("all").alias("alls"))
 
@@ -115,12 +120,14 @@ def log_ratios(corpus: DataFrame, trusted: DataFrame) -> DataFrame:
     return totals.select(F.transform("rows", log_ratio).alias("ratios"))
 
 
-def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def judge(docs: DataFrame, trusted: Column | None = None) -> DataFrame:
     """Adds the counts of ``word_counts``, ``base_failed``, ``likeness`` and ``kept`` to every document.
 
-    ``trusted`` holds texts known to be good; with none, or for a text without words, likeness is 0.
+    ``trusted`` says which documents are known to be good, by default those in plain prose. If there are
+    none, and for a text without words, likeness is 0.
     A document that fails the plain rules is never kept.
     """
+    trusted = plain_prose(F.col("text")) if trusted is None else trusted
     judged = with_ngrams(word_counts(docs)).withColumn("_ratios", log_ratios(docs, trusted).scalar())
     total = F.aggregate("_ngrams", F.lit(0.0), lambda sofar, ngram: sofar + F.get(
         "_ratios", F.pmod(ngram, F.lit(BUCKETS)).cast("int")))
@@ -130,15 +137,8 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= THRESHOLD)).drop("_ngrams", "_ratios"))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that ``labels`` marks as of good quality and not toxic."""
-    good = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id")
-    return docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
-
-
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and verdict of every document, against those labelled as good."""
-    docs = documents.read(spark, tables_dir).select("doc_id", "text")
-    trusted = trusted_documents(docs, documents.read(spark, tables_dir, "labels"))
-    return judge(docs, trusted).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                       "n_repeat_words", "base_failed", "kept", "likeness")
+    """Counts and verdict of every document."""
+    return judge(documents.read(spark, tables_dir).select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "likeness")

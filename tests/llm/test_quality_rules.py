@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tarmac.llm import quality_rules
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,11 +36,11 @@ def test_verdicts(corpus, spark):
     good = [" ".join(f"the {rng.choice(nouns)}" for _ in range(rng.randint(20, 60))) for _ in range(60)]
     junk = [" ".join(f"{rng.choice(nouns)} {rng.choice(marks)}" for _ in range(rng.randint(20, 60))) for _ in range(20)]
     docs = corpus([*good, *junk, None, "too short", "again and again we say so " * 30])
-    judged = {r.doc_id: r for r in quality_rules.judge(docs, docs.where("doc_id < 30")).collect()}
+    judged = {r.doc_id: r for r in quality_rules.judge(docs, F.col("doc_id") < 30).collect()}
     assert all(judged[i].kept for i in range(60) if not judged[i].base_failed)
     assert not any(judged[i].kept for i in range(60, 83))
     assert all(judged[i].base_failed for i in range(80, 83))
     assert docs.columns == ["doc_id", "text"]
     nothing = spark.createDataFrame([], "doc_id long, text string")
-    assert quality_rules.judge(nothing, nothing).count() == 0
-    assert quality_rules.judge(docs, nothing).count() == 83
+    assert quality_rules.judge(nothing).count() == 0
+    assert {r.likeness for r in quality_rules.judge(docs, F.lit(False)).collect()} == {0.0}
