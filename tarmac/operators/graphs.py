@@ -1,6 +1,6 @@
 """Graph operators as iterative joins: connected components, chain roots and reachability.
 
-Each iteration is a join plus an aggregation; the state is checkpointed to the shared
+Each iteration is a join plus an aggregation; the state is written to the shared
 checkpoint folder every round, which keeps lineage short and lets a lost executor's work
 be recomputed from the last round instead of from the input.
 """
@@ -12,33 +12,45 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import stored
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
-    """Label every node with the smallest node id of its component: node, component, size.
 
-    Rounds alternate min-label propagation over edges with pointer jumping (a node adopts
-    its label's label), which shortens long paths to logarithmic rounds.
+def component_roots(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Each node that has a smaller one in its component, with the smallest: node, root.
+
+    Every round makes two kinds of stars. First each node links its larger neighbours to the
+    smallest node it knows, then its smaller neighbours and itself to the smallest of them. A path
+    of n nodes takes about log(n) rounds in any order of ids; the loop ends when nothing changes.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a != b").distinct().checkpoint()
+    a, b = F.col(src), F.col(dst)
+    links = stored(edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(),
+                   "links")
+    before = None
+    while before != (now := _fingerprint(links)):
+        before = now
+        both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        least = both.groupBy("node").agg(F.min("root").alias("least")).withColumn("least", F.least("node", "least"))
+        large = (both.join(least, "node").where("root > node")
+                 .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
+        least = large.groupBy("node").agg(F.min("root").alias("least"))
+        small = (large.join(least, "node").where("root != least")
+                 .select(F.col("root").alias("node"), F.col("least").alias("root")))
+        links = stored(small.unionByName(least.withColumnRenamed("least", "root")).distinct(), "links")
+    return links
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every node with the smallest node id of its component: node, component, size."""
+    roots = component_roots(edges, src, dst)
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (spread.alias("x").join(spread.alias("y"), F.col("x.label") == F.col("y.node"), "left")
-                  .select(F.col("x.node").alias("node"),
-                          F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    labels = stored(nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component")),
+                    "components")
+    return labels.join(labels.groupBy("component").agg(F.count("*").alias("size")), "component").select(
+        "node", "component", "size")
 
 
 def chain_roots(links: DataFrame, node: str = "node", target: str = "next") -> DataFrame:
@@ -66,23 +78,18 @@ def chain_roots(links: DataFrame, node: str = "node", target: str = "next") -> D
             .select(F.col("t").alias(node), F.col("p").alias("root"), F.col("d").cast("int").alias("depth")))
 
 
-def reachability(edges: DataFrame, src: str = "origin", dst: str = "destination", max_rounds: int = 10_000) -> DataFrame:
+def reachability(edges: DataFrame, src: str = "origin", dst: str = "destination") -> DataFrame:
     """Every ordered pair (origin, destination) with a directed path, and the fewest legs needed.
 
-    Breadth-first from all origins at once: each round extends only the newly reached pairs
-    by one edge and drops pairs already known.
+    Breadth-first from all origins at once: each round extends only the newly reached pairs by one
+    edge, writes the pairs not known before and ends when there are none.
     """
-    e = edges.select(F.col(src).alias("_via"), F.col(dst).alias("_to")).where("_via != _to").distinct().checkpoint()
-    reached = e.select(F.col("_via").alias("origin"), F.col("_to").alias("destination"),
-                       F.lit(1).alias("legs")).checkpoint()
-    frontier = reached
-    for legs in range(2, max_rounds + 2):
+    e = stored(edges.select(F.col(src).alias("_via"), F.col(dst).alias("_to")).where("_via != _to").distinct(), "edges")
+    reached = frontier = e.select(F.col("_via").alias("origin"), F.col("_to").alias("destination"), F.lit(1).alias("legs"))
+    while not frontier.isEmpty():
         step = (frontier.join(e, frontier.destination == e._via)
-                .select("origin", F.col("_to").alias("destination"))
-                .where(F.col("origin") != F.col("destination")).distinct())
-        new = step.join(reached, ["origin", "destination"], "left_anti").withColumn("legs", F.lit(legs)).checkpoint()
-        if new.limit(1).count() == 0:
-            break
-        reached = reached.unionByName(new).checkpoint()
-        frontier = new
-    return reached.select("origin", "destination", F.col("legs").cast("int").alias("legs"))
+                .select("origin", F.col("_to").alias("destination"), F.col("legs") + 1)
+                .toDF("origin", "destination", "legs").where("origin != destination").distinct())
+        frontier = stored(step.join(reached, ["origin", "destination"], "left_anti"), "reached")
+        reached = reached.unionByName(frontier)
+    return reached

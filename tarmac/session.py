@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job assumes: UTC time, adaptive execution with skew-join splitting, and
 #: streaming state kept in RocksDB (on local disk, not the executor heap).
@@ -64,6 +64,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    This ends their lineage, lets lost executors' work be read again, and tells Spark their size.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that a path can be used with the local file system."""
     if path.startswith("file://"):

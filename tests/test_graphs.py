@@ -2,6 +2,7 @@
 
 import random
 
+from tarmac.operators import graphs
 from tarmac.operators.graphs import chain_roots, connected_components, reachability
 
 
@@ -30,6 +31,16 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_long_path_in_adverse_order_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    count = graphs._fingerprint
+    monkeypatch.setattr(graphs, "_fingerprint", lambda links: rounds.append(1) or count(links))
+    path = [0, *range(300, 0, -1)]
+    df = spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")
+    assert {(r.component, r.size) for r in connected_components(df).collect()} == {(0, 301)}
+    assert len(rounds) < 20
+
+
 def test_chain_roots_with_cycles(spark):
     links = [("a", "b"), ("b", "c"), ("c", "d"), ("x", "y"), ("y", "x"), ("z", "x"), ("q", "r")]
     long_chain = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(40)]
