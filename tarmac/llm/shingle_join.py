@@ -8,9 +8,10 @@ from the similarity and from the set sizes, hence sets are handled in bands of l
 The result is exact:
 
 * Equal sets form a class, found by their digest, and only classes are compared.
-* Under every signature the classes are compared with a few of them, the centres. Classes already
-  known to be connected are not compared again. Centres that had their turn are set aside and the
-  next, larger draw takes theirs, until each signature's classes are all compared or connected.
+* Under every signature the classes are compared with one of them, the centre. Those not connected
+  by that get narrower keys, from the shingles in which they differ from the centre.
+* Under these keys classes are compared with a growing number of centres, until all are compared or
+  connected. Classes already connected are not compared.
 * Shingle sets are compared whole, and components are followed to their smallest document id.
 
 A document without words has an empty set and links with nothing. Rows that share an id count as one
@@ -124,41 +125,64 @@ def links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataF
 
     ``classes`` has ``node``, the id of a document with the class's set, and ``signatures``.
     """
-    spark = docs.sparkSession
-    spread = classes.select("node", F.explode_outer("signatures").alias("signature")).repartition("signature")
-    shared = (spread.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-              .where("a < b").select("signature"))
-    members = stored(spread.join(shared, "signature"), "members")
+    spread = classes.select("node", F.explode_outer("signatures").alias("key")).repartition("key")
+    shared = spread.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("key")
+    members = stored(spread.join(shared, "key"), "members")
     sets = stored(shingle_sets(docs, members.select("node").distinct(), size), "shingles")
-    roots = spark.createDataFrame([], "node long, root long")
-    centres, tested = 1, None
-    while not members.isEmpty():
+    tested, roots, members = _around_centres(members, sets, percent)
+
+    centres = 1
+    while True:
         named = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        open_ones = named.groupBy("signature").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
-        named = stored(named.join(open_ones.select("signature"), "signature", "left_semi"), "members")
-        centre = (named.groupBy("signature", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("draw"))
-                  .agg(F.min(F.struct("node", "root")).alias("centre")).select("signature", "centre.*")
-                  .toDF("signature", "centre", "centre_root"))
-        pairs = (named.join(centre, "signature").where("root != centre_root")
-                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        apart = named.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
+        named = stored(named.join(apart.select("key"), "key", "left_semi"), "members")
+        if named.isEmpty():
+            return roots
+        centre = (named.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("draw"))
+                  .agg(F.min(F.struct("node", "root")).alias("centre"))
+                  .select("key", F.col("centre.node").alias("centre"), F.col("centre.root").alias("centre_root")))
+        pairs = (named.join(centre, "key").where("root != centre_root")
+                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+                 .join(tested, ["a", "b"], "left_anti"))
         pairs = stored(pairs, "pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        similar = similar_pairs(pairs, sets, percent)
+        tested = tested.unionByName(pairs)
+        similar = compared(pairs, sets, percent).where("similar").select("a", "b")
         roots = component_roots(roots.toDF("a", "b").unionByName(similar), "a", "b")
-        members = named.select("signature", "node").join(
-            centre.select("signature", F.col("centre").alias("node")), ["signature", "node"], "left_anti")
+        members = named.select("key", "node").join(
+            centre.select("key", F.col("centre").alias("node")), ["key", "node"], "left_anti")
         centres *= 4
-    return roots
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets share at least ``percent`` of their union."""
+def _around_centres(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compares each signature's classes with the one among them that shares most signatures.
+
+    Returns the tested pairs, the roots that follow from similar ones, and the classes under new keys.
+    Let D(x) be the shingles in which x differs from the centre. If x and y are similar and D(x) and D(y)
+    have nothing in common, then both are similar to the centre, and connected. Otherwise they share a
+    shingle among the first few of D(x) and of D(y), in any order fit for both: no more shingles of
+    D(x) can come before the first shared one than x and y may differ in. With the shingles that the
+    centre lacks first, which are mostly an edited copy's own, few classes share a key.
+    """
+    busy = members.groupBy("node").agg(F.count("*").alias("keys"))
+    centre = (members.join(busy, "node").groupBy("key").agg(F.min(F.struct(-F.col("keys"), "node")).alias("centre"))
+              .select("key", F.col("centre.node").alias("a")))
+    pairs = (members.join(centre, "key").where("node != a").select("a", F.col("node").alias("b")).distinct())
+    differing = F.concat(F.array_except("b_set", "a_set"), F.array_except("a_set", "b_set"))
+    most = F.floor(F.size("b_set") * (100 - percent) / percent).cast("int")
+    found = stored(compared(pairs, sets, percent).select(
+        "a", "b", "similar", F.slice(differing, 1, most + 1).alias("differing")), "compared")
+    keys = found.select(F.col("b").alias("node"), "a", F.explode("differing").alias("shingle"))
+    tested = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return (tested, component_roots(found.where("similar"), "a", "b"),
+            keys.select(F.xxhash64("a", "shingle").alias("key"), "node"))
+
+
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Adds both sets of the pairs ``a``, ``b``, and whether they share at least ``percent`` of their union."""
     both = (pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
             .withColumn("shared", F.size(F.array_intersect("a_set", "b_set"))))
-    return both.where(100 * F.col("shared") >= percent * (F.size("a_set") + F.size("b_set") - F.col("shared"))).select(
-        "a", "b")
+    return both.withColumn("similar", 100 * F.col("shared") >= percent * (
+        F.size("a_set") + F.size("b_set") - F.col("shared")))
 
 
 def components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
