@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import documents, hashing
+from tarmac.session import stored
 
 SHINGLE = 5
 #: Share of an item's shingles that a document must hold, in percent.
@@ -121,4 +122,6 @@ def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows and columns of ``docs`` that hold no item."""
-    return docs.join(held_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    # Once written, the few ids have a known size, and Spark need not move the texts to join them.
+    leaks = stored(held_items(docs, items).select("doc_id").distinct(), "leaks")
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)

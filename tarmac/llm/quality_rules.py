@@ -5,8 +5,9 @@ neighbouring tokens are hashed into buckets. Two multinomials over the buckets a
 pass, one from the trusted documents and one from the whole corpus. A document's verdict is the mean
 over its n-grams of the log ratio between the two, held against a fixed threshold.
 
-All work is done by column expressions and aggregations, and only bucket counts are shuffled. A null text has no words and fails the rules. Ids may repeat or be null,
-each row is judged by itself, and other columns are kept as they are by ``keep`` and not read otherwise.
+All work is done by column expressions and aggregations, and only bucket counts are shuffled. A null
+text has no words and fails the rules. Ids may repeat or be null, as each row is judged by itself.
+``keep`` passes other columns on, whatever their names.
 """
 
 from __future__ import annotations
@@ -124,8 +125,7 @@ def judge(docs: DataFrame, trusted: Column | None = None) -> DataFrame:
     """Adds the counts of ``word_counts``, ``base_failed``, ``likeness`` and ``kept`` to every document.
 
     ``trusted`` says which documents are known to be good, by default those in plain prose. If there are
-    none, and for a text without words, likeness is 0.
-    A document that fails the plain rules is never kept.
+    none, and for a text without words, likeness is 0. A document that fails the plain rules is never kept.
     """
     trusted = plain_prose(F.col("text")) if trusted is None else trusted
     judged = with_ngrams(word_counts(docs)).withColumn("_ratios", log_ratios(docs, trusted).scalar())
@@ -137,6 +137,12 @@ def judge(docs: DataFrame, trusted: Column | None = None) -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= THRESHOLD)).drop("_ngrams", "_ratios"))
 
 
+def keep(docs: DataFrame) -> DataFrame:
+    """The rows and columns of ``docs`` that pass."""
+    whole = docs.select("text", F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("_row"))
+    return judge(whole).where("kept").select("_row.*")
+
+
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
     return judge(documents.read(spark, tables_dir).select("doc_id", "text")).select(

@@ -202,10 +202,10 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components(documents.read(spark, tables_dir))
 
 
-def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def one_of_each(docs: DataFrame, size: int = 5, percent: int = 90) -> DataFrame:
     """The rows and columns of ``docs`` without near duplicates: of each component, the smallest id stays.
 
     Rows with that id or without any id stay.
     """
-    copies = components(docs, size, percent).where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    copies = stored(components(docs, size, percent).where("component_id < doc_id").select("doc_id"), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
