@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 NBSP = "\u00a0"
 
+# Patterns end in \z, since $ would also match before a final carriage return.
 #: Optional sign then digits: the only text accepted as an integer.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 #: Optional sign, digits, optional decimal point with digits: the only text accepted as an amount.
-AMOUNT_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 #: Four clock digits, optionally followed by A or P.
-CLOCK_PATTERN = r"^[0-9]{4}[AP]?$"
+CLOCK_PATTERN = r"^[0-9]{4}[AP]?\z"
 #: Eight digits; validity of the calendar date is checked by the date parser.
-DATE_PATTERN = r"^[0-9]{8}$"
+DATE_PATTERN = r"^[0-9]{8}\z"
 #: A character that Java does not count as white space (U+00A0 counts as a character).
 NON_BLANK_PATTERN = r"\P{javaWhitespace}"
 
@@ -124,7 +125,7 @@ def split_pair(c: Column | str, sep: str = "/") -> tuple[Column, Column]:
     slice is the left part and the right part is NULL. A blank slice gives two NULLs.
     """
     c = _col(c)
-    parts = F.split(F.regexp_replace(c, F.lit(f"[{sep}]+$"), F.lit("")), F.lit(f"[{sep}]"))
+    parts = F.split(F.regexp_replace(c, F.lit(f"[{sep}]+\\z"), F.lit("")), F.lit(f"[{sep}]"))
     two = F.size(parts) == 2
     left_part = F.get(parts, 0)
     right_part = F.get(parts, 1)

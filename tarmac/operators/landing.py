@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import fields as R
 from tarmac.operators.layouts import DETAIL, HEADER, TRAILER, Layout, decode
+from tarmac.session import stored
 
 DETAIL_TAG = "2"
 TRAILER_TAG = "Z"
@@ -87,8 +88,13 @@ def trailer_lines(lines: DataFrame) -> DataFrame:
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """The physical first line of each delivery with lines: source, first_line (tag not checked)."""
-    return lines.groupBy("source").agg(F.min_by("value", "line_number").alias("first_line"))
+    """The physical first line of each delivery with lines: source, first_line (tag not checked).
+
+    The lowest line numbers are found first, so that only those lines' text is moved.
+    """
+    lowest = stored(lines.groupBy("source").agg(F.min("line_number").alias("line_number")), "first-lines")
+    return lines.join(lowest, ["source", "line_number"]).select(
+        "source", F.col("value").alias("first_line")).dropDuplicates(["source"])
 
 
 def quarantine_reason() -> Column:

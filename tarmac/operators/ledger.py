@@ -53,6 +53,14 @@ def pending_ranges(committed: DataFrame, target: DataFrame, initial_offset: int
                     F.col("until_offset").cast("long").alias("until_offset")))
 
 
+def grown_partitions(log: DataFrame, target: DataFrame) -> DataFrame:
+    """Partitions whose log ends above their newest target: topic, partitions, offset (one past the last message)."""
+    ends = log.groupBy("topic", F.col("partition").alias("partitions")).agg((F.max("offset") + 1).alias("offset"))
+    newest = newest_per_partition(target).select("topic", "partitions", F.col("offset").alias("_target"))
+    return (ends.join(newest, ["topic", "partitions"], "left")
+            .where(F.col("_target").isNull() | (F.col("offset") > F.col("_target"))).drop("_target"))
+
+
 def replayed_commits(committed: DataFrame) -> DataFrame:
     """Committed rows whose offset is below the largest offset committed strictly earlier."""
     from pyspark.sql import Window

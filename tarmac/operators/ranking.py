@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import stored
+
 
 def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str = "rank",
           spread: int = 16, salt_cols: list[str] | None = None) -> DataFrame:
@@ -36,12 +38,13 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", dens
     Without ``dense_on`` this is ``row_number`` (``order`` must be a total order). With
     ``dense_on`` (the columns the order is made of), equal values share a rank and ranks have
     no gaps, as ``dense_rank``. Work is range-partitioned; only one count per partition
-    reaches the final join.
+    reaches the final join. The partitioned rows are written once and read back, because Spark
+    draws new range bounds whenever it computes them again.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.select(*dense_on).distinct() if dense_on else df
-    ranged = base.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = stored(base.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "ranked")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

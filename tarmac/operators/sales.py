@@ -7,13 +7,15 @@ case kept. Amounts are cast to ``decimal(20,4)`` before summing, so totals are e
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import fields as R
 from tarmac.operators.landing import int_as_date
 from tarmac.operators.ranking import global_rank, top_k
-from tarmac.session import checkpoint_root
+from tarmac.session import checkpoint_root, stored
 
 MONEY = "decimal(20,4)"
 
@@ -113,7 +115,7 @@ def route_carrier_share(details: DataFrame) -> DataFrame:
 
 def late_reported_sales(details: DataFrame, headers: DataFrame) -> DataFrame:
     """Coupons issued before the start of the reporting period of the delivery that reports them."""
-    periods = headers.select("source", int_as_date("period_start").alias("period_start"))
+    periods = stored(headers.select("source", int_as_date("period_start").alias("period_start")), "periods")
     joined = details.select("source", "line_number", "TICKET_ID", "DATE_OF_ISSUE").join(periods, "source")
     return (joined.where(F.col("DATE_OF_ISSUE") < F.col("period_start"))
             .select("source", "line_number", "TICKET_ID", "DATE_OF_ISSUE", "period_start",
@@ -203,7 +205,7 @@ def agency_commission_rates(details: DataFrame) -> DataFrame:
 
 def header_detail_join(details: DataFrame, headers: DataFrame) -> DataFrame:
     """Each detail with its delivery's header fields (NULL without a header); never drops or repeats details."""
-    h = headers.select("source", "reporting_system", "period_start", "period_end", "revision")
+    h = stored(headers.select("source", "reporting_system", "period_start", "period_end", "revision"), "headers")
     return details.select("source", "line_number", "TICKET_ID").join(h, "source", "left")
 
 
@@ -222,8 +224,8 @@ def ticket_itineraries(details: DataFrame) -> DataFrame:
     """Each ticket's coupons as an ordered list of ``ORIGIN-DESTINATION`` legs."""
     legs = (details.where(F.col("COUPON_NUMBER").isNotNull())
             .select(code("TICKET_ID").alias("TICKET_ID"), "COUPON_NUMBER",
-                    F.concat_ws("-", code("ORIGIN_AIRPORT_CITY_CODE"), code("DESTINATION_AIRPORT_CITY_CODE")).alias("leg"))
-            .distinct())
+                    code("ORIGIN_AIRPORT_CITY_CODE").alias("origin"), code("DESTINATION_AIRPORT_CITY_CODE").alias("destination"))
+            .distinct().withColumn("leg", F.concat_ws("-", "origin", "destination")))
     return (legs.groupBy("TICKET_ID")
             .agg(F.countDistinct("COUPON_NUMBER").alias("coupons"),
                  F.sort_array(F.collect_list(F.struct("COUPON_NUMBER", "leg"))).alias("_legs"))
@@ -270,17 +272,14 @@ def exchange_value_reconciliation(details: DataFrame, arrivals: DataFrame) -> Da
     when the original is not among the details or either value is unknown.
 
     Deliveries are numbered by arrival first (one row per file), so "last seen" is a single
-    long (arrival number and line number) and both aggregations stay hash-based and combine
+    number (arrival, then line number) and both aggregations stay hash-based and combine
     map-side. The per-ticket table is checkpointed (it is read twice, as exchange and as
     original) and joined with itself once, on the original ticket.
     """
     checkpoint_root(details.sparkSession)
     numbered = global_rank(arrivals.select("source", "modified_at"),
                            [F.col("modified_at").asc(), F.col("source").asc()], "_arrival")
-    line_limit = 1 << 32
-    seen = F.when(F.col("line_number") < line_limit,
-                  F.col("_arrival").cast("long") * F.lit(line_limit) + F.col("line_number")).otherwise(
-        F.raise_error(F.lit("line number beyond 2^32 in a delivery")))
+    seen = F.col("_arrival").cast("decimal(10,0)") * F.lit(Decimal(2**63)) + F.col("line_number")
     d = details.join(numbered.select("source", "_arrival"), "source").select(
         code("TICKET_ID").alias("ticket"), F.col("COUPON_NUMBER").alias("coupon"),
         money("TICKET_DOCUMENT_AMOUNT").alias("amount"), seen.alias("_seen"),
@@ -390,6 +389,7 @@ def fare_outliers(details: DataFrame, min_fares: int = 30, z_limit: float = 3.0)
              .agg(F.count(F.lit(1)).alias("_n"), F.avg("FARE_AMOUNT").alias("_mean"),
                   F.stddev_pop("FARE_AMOUNT").alias("_std"))
              .where((F.col("_n") >= min_fares) & (F.col("_std") > 0)))
+    stats = stored(stats, "routes")
     z = (F.col("FARE_AMOUNT") - F.col("_mean")) / F.col("_std")
     joined = fares.join(stats, F.col("origin").eqNullSafe(F.col("_o")) & F.col("destination").eqNullSafe(F.col("_d")))
     return (joined.select("source", "line_number", "origin", "destination", "FARE_AMOUNT", z.alias("z"))

@@ -7,16 +7,19 @@ the line text twice in total:
    (combined map-side), every other line (line 1, trailers, short and dropped lines) is kept
    with its number of copies. The result is small and checkpointed; it yields the run
    summary and lets a short-line policy of ``raise`` fail before anything is written;
-2. decode and append the details, merging input partitions to at most
-   ``max_files_per_delivery`` files per delivery on average (no shuffle);
-3. append headers, trailers and quarantined lines from the classified remainder;
-4. append one metadata row per delivery last, as the completion marker of its data.
+2. decode headers, trailers and quarantined lines from the classified remainder, then the details,
+   which ``max_files_per_delivery`` may merge into fewer files (no shuffle);
+3. write one metadata row per delivery, as the completion marker of its data.
+
+An appending run writes to a new folder of its own, beside the tables, and moves the files into the raw tables at the end,
+metadata last, so a run that fails leaves the tables as they were.
 
 Every row of a delivery carries the same GUID, derived from the run id and its path.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +28,9 @@ from pyspark.sql import functions as F
 from tarmac.operators import landing as L
 from tarmac.operators.layouts import DETAIL, DETAIL_TABLE_COLUMNS, HEADER, HEADER_TABLE_COLUMNS, TRAILER, \
     TRAILER_TABLE_COLUMNS
-from tarmac.session import checkpoint_root, path_exists
+from tarmac.session import checkpoint_root, delete_folder, move_files, path_exists, stored
 from tarmac.sinks.files import write_raw
+from tarmac.sources.text import list_files, read_lines
 
 #: File names of the raw tables under the raw folder.
 HEADER_TABLE = "dds_header.parquet"
@@ -34,6 +38,8 @@ DETAIL_TABLE = "dds.parquet"
 TRAILER_TABLE = "dds_trailer.parquet"
 METADATA_TABLE = "dds_metadata.parquet"
 QUARANTINE_TABLE = "dds_quarantine.parquet"
+#: In the order in which a run's files are added; metadata comes last.
+TABLES = [HEADER_TABLE, TRAILER_TABLE, QUARANTINE_TABLE, DETAIL_TABLE, METADATA_TABLE]
 
 SUMMARY_COLUMNS = ["SOURCE", "GUID", "HEADER_ROWS", "DETAIL_ROWS", "TRAILER_ROWS", "QUARANTINED_ROWS"]
 
@@ -42,8 +48,8 @@ class ShortLineError(ValueError):
     """Raised when lines are too short for their layout and the policy is ``raise``."""
 
 
-def table(raw_dir: str, name: str) -> str:
-    return f"{raw_dir.rstrip('/')}/{name}"
+def table(raw_dir: str, name: str, part: str = "") -> str:
+    return "/".join(filter(None, (raw_dir.rstrip("/"), name, part)))
 
 
 def _is_remainder() -> Column:
@@ -89,12 +95,13 @@ def remainder_lines(classified: DataFrame) -> DataFrame:
 
 def load_landing(spark: SparkSession, lines: DataFrame, files: DataFrame, raw_dir: str, load_id: str | None = None,
                  mode: str = "append", created: datetime | None = None, short_lines: str = "quarantine",
-                 max_files_per_delivery: int = 4, only: DataFrame | None = None, **audit) -> DataFrame:
+                 max_files_per_delivery: int | None = None, only: DataFrame | None = None,
+                 part: str = "", **audit) -> DataFrame:
     """Load deliveries into the raw tables under ``raw_dir`` and return one summary row per delivery.
 
     ``lines`` are landing lines (source, line_number, value) and ``files`` the landing listing
     (path, bytes, modified_at). ``only``, when given, is a DataFrame of ``source`` values to
-    restrict the run to. ``audit`` takes the metadata attributes PROVIDER, SUBJECT and so on
+    restrict the run to. ``part`` names a sub-folder of every table to write to. ``audit`` takes the metadata attributes PROVIDER, SUBJECT and so on
     as lower-case keyword arguments.
     """
     if short_lines not in ("quarantine", "raise"):
@@ -116,21 +123,26 @@ def load_landing(spark: SparkSession, lines: DataFrame, files: DataFrame, raw_di
         raise ShortLineError(f"{totals['q']} lines are shorter than their record layout")
 
     guid = L.guid(load_id, "source")
-    details = L.detail_records(dlines, DETAIL, keep=("source",)).withColumn("GUID", guid)
-    write_raw(details.select(*DETAIL_TABLE_COLUMNS), table(raw_dir, DETAIL_TABLE), mode,
-              max_files=max_files_per_delivery * max(1, totals["d"]))
+    staging = f"{raw_dir.rstrip('/')}/_load-{uuid.uuid4().hex}" if mode == "append" else raw_dir
+
+    def write(df: DataFrame, name: str, **options) -> None:
+        write_raw(df, table(staging, name, part), mode, **options)
 
     rest = remainder_lines(classified)
     headers = L.header_records(rest, HEADER).withColumn("GUID", guid)
-    write_raw(headers.select(*HEADER_TABLE_COLUMNS), table(raw_dir, HEADER_TABLE), mode)
+    write(headers.select(*HEADER_TABLE_COLUMNS), HEADER_TABLE)
     trailers = L.trailer_records(rest, TRAILER).withColumn("GUID", guid)
-    write_raw(trailers.select(*TRAILER_TABLE_COLUMNS), table(raw_dir, TRAILER_TABLE), mode)
+    write(trailers.select(*TRAILER_TABLE_COLUMNS), TRAILER_TABLE)
     quarantine = L.quarantined_lines(rest).select(
         guid.alias("GUID"), "source", "line_number", F.col("kind").alias("reason"), "length", "value")
-    write_raw(quarantine, table(raw_dir, QUARANTINE_TABLE), mode)
-
-    metadata = L.file_metadata(listing, load_id, created, **audit)
-    write_raw(metadata, table(raw_dir, METADATA_TABLE), mode)
+    write(quarantine, QUARANTINE_TABLE)
+    details = L.detail_records(dlines, DETAIL, keep=("source",)).withColumn("GUID", guid)
+    write(details.select(*DETAIL_TABLE_COLUMNS), DETAIL_TABLE,
+          max_files=max_files_per_delivery and max_files_per_delivery * max(1, totals["d"]))
+    write(L.file_metadata(listing, load_id, created, **audit), METADATA_TABLE)
+    if staging != raw_dir:
+        move_files(spark, [(table(staging, name, part), table(raw_dir, name, part)) for name in TABLES])
+        delete_folder(spark, staging)
 
     return (listing.select("source").join(counts, "source", "left")
             .select(F.col("source").alias("SOURCE"), guid.alias("GUID"),
@@ -158,12 +170,32 @@ def load_landing_incremental(spark: SparkSession, lines: DataFrame, files: DataF
     """Load only deliveries without a metadata row yet (in ``raw_dir`` or in ``history``).
 
     A delivery counts as loaded only once its metadata row exists, so a run that stopped
-    before writing metadata loads that delivery again; a rerun after success loads nothing.
+    before writing metadata loads that delivery again; a rerun after success writes nothing.
     """
-    pending = L.deliveries(files).join(loaded_sources(spark, raw_dir, history), "source", "left_anti").select("source")
+    pending = stored(L.deliveries(files).join(loaded_sources(spark, raw_dir, history), "source", "left_anti")
+                     .select("source"), "pending")
+    if pending.isEmpty():
+        return spark.createDataFrame([], "SOURCE string, GUID string, " + ", ".join(f"{c} long" for c in SUMMARY_COLUMNS[2:]))
     return load_landing(spark, lines, files, raw_dir, only=pending, **kwargs)
 
 
+def load_folder(spark: SparkSession, root: str, raw_dir: str, **options) -> DataFrame:
+    """Load every delivery ``X/X`` of a landing folder of text files; see ``load_landing`` for the result.
+
+    Other files are listed, but not read.
+    """
+    return load_landing(spark, read_lines(spark, root), list_files(spark, root), raw_dir, **options)
+
+
+def rows_per_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows of each delivery in every raw table, read back: SOURCE, HEADER_ROWS, DETAIL_ROWS and so on."""
+    found = read_raw(spark, raw_dir, METADATA_TABLE).select("GUID", "SOURCE")
+    for name, column in ((HEADER_TABLE, "HEADER_ROWS"), (DETAIL_TABLE, "DETAIL_ROWS"), (TRAILER_TABLE, "TRAILER_ROWS"),
+                         (QUARANTINE_TABLE, "QUARANTINED_ROWS")):
+        found = found.join(read_raw(spark, raw_dir, name).groupBy("GUID").agg(F.count("*").alias(column)), "GUID", "left")
+    return found.groupBy("SOURCE").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in SUMMARY_COLUMNS[2:]])
+
+
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table(raw_dir, name))
 

@@ -37,12 +37,23 @@ def relative_path(uri: Column, root_uri: str) -> Column:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Listing of the landing root: path (relative), bytes, modified_at. File contents are not read."""
-    root_uri = qualified(spark, root)
-    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-          .select("path", "length", "modificationTime"))
-    return df.select(relative_path(F.col("path"), root_uri).alias("path"), F.col("length").alias("bytes"),
-                     F.col("modificationTime").alias("modified_at"))
+    """Listing of the landing root: path (relative), bytes, modified_at. File contents are not read.
+
+    The file system is asked directly, since Spark's file sources leave out empty files.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    rows = []
+    while found.hasNext():
+        status = found.next()
+        name = status.getPath().toUri().getPath()
+        if not name.endswith(".crc"):
+            rows.append((name, status.getLen(), status.getModificationTime()))
+    start = len(jvm.org.apache.hadoop.fs.Path(qualified(spark, root)).toUri().getPath().rstrip("/")) + 1
+    return spark.createDataFrame([(name[start:], size, time) for name, size, time in rows],
+                                 "path string, bytes long, modified_at long").withColumn(
+        "modified_at", F.timestamp_millis("modified_at"))
 
 
 def number_lines(raw: DataFrame, root_uri: str) -> DataFrame:
@@ -76,7 +87,7 @@ def read_lines(spark: SparkSession, root: str, deliveries_only: bool = True) ->
     ``deliveries_only`` only files ``X/X`` are read.
     """
     root_uri = qualified(spark, root)
-    raw = scan_text(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root))
-    if deliveries_only:
-        raw = raw.where(is_delivery_path(relative_path(F.col("_path"), root_uri)))
-    return number_lines(raw, root_uri)
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    if deliveries_only:  # before rows get their ids, so that Spark can leave out whole files
+        text = text.where(is_delivery_path(relative_path(F.col("_metadata.file_path"), root_uri)))
+    return number_lines(scan_text(text), root_uri)

@@ -2,8 +2,8 @@
 
 Files are picked up oldest first; a file is always read whole within one micro-batch, so
 each delivery is processed whole and once. Each micro-batch runs the batch landing load
-into its own folder ``batch=<id>`` under the raw root, overwriting it when the batch is
-replayed after a failure; with Spark's checkpointed file log this makes a restart add no
+into a folder ``batch=<id>`` of every raw table, overwriting it when the batch is replayed after
+a failure, so each table reads as one; with Spark's checkpointed file log this makes a restart add no
 duplicate rows and lose no delivery.
 """
 
@@ -16,11 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.operators.landing import is_delivery_path
 from tarmac.plans import landing_load as LL
 from tarmac.sources.text import number_lines, qualified
-from tarmac.streaming.batches import batch_path, run_available
+from tarmac.streaming.batches import BATCH_COLUMN, run_available
 
 
 def landing_stream(spark: SparkSession, root: str, raw_root: str, checkpoint: str, load_id: str | None = None,
-                   max_files_per_trigger: int = 1, **load_options) -> StreamingQuery:
+                   max_files_per_trigger: int = 1000, **load_options) -> StreamingQuery:
     """Stream the text files under ``root`` into raw tables under ``raw_root`` until all are loaded."""
     root_uri = qualified(spark, root)
     stream = (spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
@@ -29,30 +29,22 @@ def landing_stream(spark: SparkSession, root: str, raw_root: str, checkpoint: st
                         F.col("_metadata.file_block_start").alias("_block"))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        scanned = batch.withColumn("_id", F.monotonically_increasing_id())
+        scanned = batch.withColumn("_id", F.monotonically_increasing_id()).persist()
         lines = number_lines(scanned, root_uri).where(is_delivery_path("source"))
         files = lines.select(F.col("source").alias("path")).distinct().select(
             "path", F.lit(None).cast("long").alias("bytes"), F.lit(None).cast("timestamp").alias("modified_at"))
-        LL.load_landing(spark, lines, files, batch_path(raw_root, batch_id), load_id=load_id, mode="overwrite",
-                        **load_options)
+        LL.load_landing(spark, lines, files, raw_root, load_id=load_id, mode="overwrite",
+                        part=f"{BATCH_COLUMN}={batch_id}", **load_options)
+        scanned.unpersist()
 
     return run_available(raw.writeStream.foreachBatch(load_batch), checkpoint)
 
 
 def read_stream_table(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
     """One raw table across all micro-batch folders."""
-    return spark.read.parquet(f"{raw_root.rstrip('/')}/batch=*/{name}")
+    return LL.read_raw(spark, raw_root, name).drop(BATCH_COLUMN)
 
 
 def stream_load_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     """Rows written per delivery across the stream: SOURCE, DETAIL_ROWS, TRAILER_ROWS, QUARANTINED_ROWS."""
-    meta = read_stream_table(spark, raw_root, LL.METADATA_TABLE).select("GUID", "SOURCE")
-
-    def per_guid(name: str, out: str) -> DataFrame:
-        return read_stream_table(spark, raw_root, name).groupBy("GUID").agg(F.count(F.lit(1)).alias(out))
-
-    counts = (meta.join(per_guid(LL.DETAIL_TABLE, "DETAIL_ROWS"), "GUID", "left")
-              .join(per_guid(LL.TRAILER_TABLE, "TRAILER_ROWS"), "GUID", "left")
-              .join(per_guid(LL.QUARANTINE_TABLE, "QUARANTINED_ROWS"), "GUID", "left"))
-    return counts.groupBy("SOURCE").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ["DETAIL_ROWS", "TRAILER_ROWS", "QUARANTINED_ROWS"]])
+    return LL.rows_per_source(spark, raw_root).drop("HEADER_ROWS")

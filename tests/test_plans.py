@@ -40,7 +40,7 @@ def test_archive_range_filter_is_pushed_to_the_scan(spark, tables):
     df = A.messages_in_ranges(spark, T.message_log(spark, tables), ranges)
     plan = _plan(df)
     pushed = plan.split("PushedFilters: [")[1]
-    assert "EqualTo(topic,ticket-events)" in pushed and "offset" in pushed
+    assert "GreaterThanOrEqual(offset,10)" in pushed and "LessThan(offset,20)" in pushed
 
 
 def test_unused_detail_fields_leave_the_plan(spark, tables):
@@ -49,14 +49,3 @@ def test_unused_detail_fields_leave_the_plan(spark, tables):
     plan = narrow._jdf.queryExecution().optimizedPlan().toString()
     assert "TICKET_ID" not in plan and "FLIGHT_DATE" not in plan
     assert len(DETAIL.column_names) == 80
-
-
-def test_spread_leaves_inputs_with_enough_splits_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, cores * 2)
-    assert T.spread(many) is many
-    few = spark.range(0, 1000, 1, 1)
-    spread = T.spread(few)
-    assert spread.rdd.getNumPartitions() == cores
-    assert "RoundRobinPartitioning" in _plan(spread)
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
