@@ -55,14 +55,14 @@ def fare_features(details: DataFrame) -> DataFrame:
 
 def fit_fare_model(train: DataFrame, reg: float = 0.01) -> PipelineModel:
     """Fit the log-fare model on featured rows with a positive fare."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL], outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                                   maxIter=50)
     labelled = train.where(F.col("FARE_AMOUNT") > 0).withColumn("label", F.log("FARE_AMOUNT"))
-    return Pipeline(stages=[*indexers, encoder, assembler, regression]).fit(labelled)
+    return Pipeline(stages=[indexer, encoder, assembler, regression]).fit(labelled)
 
 
 def predict_fares(model: PipelineModel, rows: DataFrame) -> DataFrame:

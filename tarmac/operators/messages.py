@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.ranking import top_k
 from tarmac.operators.sequence import DEFAULT_WIDTH, running_max, with_previous
+from tarmac.session import stored
 
 PARTITION_KEY = ["topic", "partition"]
 
@@ -77,13 +78,15 @@ def late_messages(log: DataFrame, threshold_seconds: float = 300.0, width: int =
 def duplicate_messages(log: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Producer retries: messages equal (key and non-NULL value) to the previous message of their partition.
 
-    ``first_offset`` is the start of the unbroken run of equal messages.
+    ``first_offset`` is the start of the unbroken run of equal messages. Keys and values are compared by
+    their SHA-256, so the messages themselves are not moved, and the flags are written once for both uses.
     """
-    m = log.select("topic", "partition", "offset", "key", "value")
+    m = log.select("topic", "partition", "offset", F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value"))
     prev = with_previous(m, PARTITION_KEY, "offset", ["key", "value"], width)
     repeats = (F.col("prev_offset").isNotNull() & F.col("value").isNotNull()
                & F.col("key").eqNullSafe(F.col("prev_key")) & (F.col("value") == F.col("prev_value")))
-    flagged = prev.select("topic", "partition", "offset", F.coalesce(repeats, F.lit(False)).alias("_repeat"))
+    flagged = stored(prev.select("topic", "partition", "offset", F.coalesce(repeats, F.lit(False)).alias("_repeat")),
+                     "repeats")
     starts = flagged.withColumn("_start", F.when(~F.col("_repeat"), F.col("offset")))
     runs = running_max(starts, PARTITION_KEY, "offset", "_start", "first_offset", include_current=True, width=width)
     return runs.where("_repeat").select("topic", "partition", "offset", "first_offset")

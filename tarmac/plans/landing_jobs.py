@@ -69,6 +69,8 @@ def detail_partitioned_write(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or work_dir(spark, "details_by_period")
     dl = L.delivery_lines(lines, files)
     details = L.detail_records(dl, keep=("source", "line_number"))
+    # A period's rows go to a few tasks, so it gets a few files and not one from every task.
+    details = details.repartition("PROCESSING_PERIOD_ENDING_DATE", F.pmod(F.xxhash64("source", "line_number"), F.lit(8)))
     write_raw(details, out_dir, mode="errorifexists", partition_by=["PROCESSING_PERIOD_ENDING_DATE"])
     back = spark.read.parquet(out_dir)
     return back.groupBy(F.col("PROCESSING_PERIOD_ENDING_DATE").cast("date").alias("period")).agg(
