@@ -39,39 +39,46 @@ def _id_shares() -> np.ndarray:
 
 
 ID_BOUNDS = _id_shares()
-ID_OF_PLACE = np.repeat(np.arange(ID_LIMIT, dtype=np.int64), np.diff(ID_BOUNDS))
+ID_OF_PLACE = np.repeat(np.arange(ID_LIMIT, dtype=np.int32), np.diff(ID_BOUNDS))
 
 
 class Predictor:
-    """The models of many blocks; ``shares`` and ``learn`` are called in turn for each id."""
+    """The models of many blocks; ``predict`` and ``learn`` are called in turn for each id."""
 
     def __init__(self, lanes: int):
         self._tables = [np.zeros(lanes * SLOTS, np.uint16) for _ in range(2)]
-        self._starts = np.arange(lanes, dtype=np.int64) * SLOTS
-        self._last = np.zeros(lanes, np.int64)
-        self._context = np.zeros(lanes, np.int64)
-        self._leader, self._lead = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self._right = np.full((3, lanes), 2**12, np.int64)  # of 2**16, how often each prediction is right
-
-    def shares(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ids predicted by orders 2, 1 and 0, and the ends of their shares of 2**SHARE_BITS."""
-        self._slots = self._starts + (self._context & (SLOTS - 1)), self._starts + (self._last * 40503 >> 5 & (SLOTS - 1))
-        self._ids = np.stack([self._tables[0][self._slots[0]], self._tables[1][self._slots[1]], self._leader])
-        parts = self._right * 20 >> 16  # up to 19 each, so something is left for the other ids
-        same = self._ids[0] == self._ids[1]
-        parts[0] += parts[1] * same
-        parts[1] *= ~same
-        return self._ids, np.cumsum(parts, axis=0)
+        self._starts = np.arange(lanes, dtype=np.int32) * SLOTS
+        self._last = np.zeros(lanes, np.int32)
+        self._context = np.zeros(lanes, np.int32)
+        self._lead = np.zeros(lanes, np.int32)
+        self._right = np.full((3, lanes), 2**12, np.int32)  # of 2**16, how often each prediction is right
+        #: The ids predicted by orders 2, 1 and 0; a decoder puts the id of the fixed distribution in the last row.
+        self.ids = np.zeros((4, lanes), np.int32)
+        #: Where the share of each prediction starts, then that of all ids, and the end.
+        self.edges = np.zeros((5, lanes), np.int32)
+        self.edges[4] = 2**SHARE_BITS
+
+    def predict(self) -> None:
+        """Sets ``ids`` and ``edges`` for the next id."""
+        self._slots = self._starts + (self._context & SLOTS - 1), self._starts + (self._last * 40503 >> 5 & SLOTS - 1)
+        for order, (table, slots) in enumerate(zip(self._tables, self._slots)):
+            self.ids[order] = table[slots]
+        parts = (self._right * 19 >> 16) + 1  # up to 19 each, so something is left for the other ids
+        both = parts[0] + parts[1]
+        self.edges[1] = np.where(self.ids[0] == self.ids[1], both, parts[0])
+        self.edges[2] = both
+        self.edges[3] = both + parts[2]
 
     def learn(self, ids: np.ndarray) -> None:
         """Takes in the next id of every block."""
-        self._right += ((self._ids == ids) * 2**16 - self._right) >> 5
+        right = self.ids[:3] == ids
+        self._right += (right * np.int32(2**16) - self._right) >> 5
         for table, slots in zip(self._tables, self._slots):
             table[slots] = ids
-        self._lead += np.where(ids == self._leader, 1, -1)
-        self._leader = np.where(self._lead < 0, ids, self._leader)
+        self._lead += right[2] * np.int32(2) - np.int32(1)
+        self.ids[2] = np.where(self._lead < 0, ids, self.ids[2])
         self._lead = np.abs(self._lead)
-        self._context = (self._last * 31421 + ids * 6927) >> 3
+        self._context = self._last * 31421 + ids * 6927 >> 3
         self._last = ids
 
 
@@ -107,24 +114,27 @@ def decode(data: bytes) -> np.ndarray:
     return ids
 
 
-def _interval(ids: np.ndarray, predicted: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and size of each id's part of the whole probability, 2**(SHARE_BITS + ID_BITS)."""
-    left = 2**SHARE_BITS - shares[2]
-    lowest = ID_BOUNDS[ids]
-    start, size = (shares[2] << ID_BITS) + left * lowest, left * (ID_BOUNDS[ids + 1] - lowest)
-    for order in (2, 1, 0):
-        before = shares[order - 1] if order else np.zeros_like(left)
-        hit = (predicted[order] == ids) & (shares[order] > before)
-        start[hit] = before[hit] << ID_BITS
-        size[hit] = (shares[order] - before)[hit] << ID_BITS
-    return start, size
+def _interval(ids: np.ndarray, row: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each id's part of the whole probability, 2**(SHARE_BITS + ID_BITS).
+
+    ``row`` says which prediction the id has its part from, 3 being the fixed distribution.
+    """
+    lanes = np.arange(len(ids))
+    at = row * len(ids) + lanes
+    flat = edges.ravel()
+    before = flat[at].astype(np.int64)
+    share = flat[at + len(ids)] - before
+    fixed = row == 3
+    lowest = ID_BOUNDS[ids] * fixed
+    above = np.where(fixed, ID_BOUNDS[ids + 1], 2**ID_BITS)
+    return (before << ID_BITS) + share * lowest, share * (above - lowest)
 
 
 def _encode_lanes(ids: np.ndarray) -> list[bytes]:
     steps = min(len(ids), BLOCK_IDS)
     lanes = -(-len(ids) // steps)
     last = len(ids) - (lanes - 1) * steps  # the last block may be shorter; its lane goes on, unused
-    table = np.ascontiguousarray(np.pad(ids.astype(np.int64), (0, lanes * steps - len(ids))).reshape(lanes, steps).T)
+    table = np.ascontiguousarray(np.pad(ids.astype(np.int32), (0, lanes * steps - len(ids))).reshape(lanes, steps).T)
     model = Predictor(lanes)
     low, width = np.zeros(lanes, np.int64), np.full(lanes, LEAST_RANGE << DIGIT_BITS - 1)
     digits = np.zeros((steps + 3, lanes), np.uint32)
@@ -132,7 +142,10 @@ def _encode_lanes(ids: np.ndarray) -> list[bytes]:
     for step, own in enumerate(table):
         if step == last:
             end = used[-1], low[-1]
-        start, size = _interval(own, *model.shares())
+        model.predict()
+        hits = model.ids[:3] == own
+        row = np.where(hits[0], 0, np.where(hits[1], 1, np.where(hits[2], 2, 3)))
+        start, size = _interval(own, row, model.edges)
         part = width >> (SHARE_BITS + ID_BITS)
         low += part * start
         width = part * size
@@ -168,14 +181,14 @@ def _decode_lanes(contents: list[bytes], length: int) -> np.ndarray:
     width, used = np.full(lanes, LEAST_RANGE << DIGIT_BITS - 1), np.zeros(lanes, np.int64)
     table = np.zeros((steps, lanes), np.uint16)
     for step in range(steps):
-        predicted, shares = model.shares()
+        model.predict()
         part = width >> (SHARE_BITS + ID_BITS)
         place = np.minimum(above // part, 2**(SHARE_BITS + ID_BITS) - 1)
-        beyond = np.maximum(0, place - (shares[2] << ID_BITS)) // (2**SHARE_BITS - shares[2])
-        own = ID_OF_PLACE[beyond]
-        for order in (2, 1, 0):
-            own = np.where(place >> ID_BITS < shares[order], predicted[order], own)
-        start, size = _interval(own, predicted, shares)
+        row = (place >> ID_BITS >= model.edges[1:4]).sum(axis=0)
+        beyond = np.maximum(0, place - (model.edges[3].astype(np.int64) << ID_BITS))
+        model.ids[3] = ID_OF_PLACE[beyond // (2**SHARE_BITS - model.edges[3])]
+        own = model.ids.ravel()[row * lanes + np.arange(lanes)]
+        start, size = _interval(own, row, model.edges)
         above -= part * start
         width = part * size
         small = np.flatnonzero(width < LEAST_RANGE)
