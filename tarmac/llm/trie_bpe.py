@@ -51,6 +51,8 @@ class TrieEncoder:
         library = Tokenizer.from_str(spec)
         self._normalise = library.normalizer.normalize_str
         self._split = library.pre_tokenizer.pre_tokenize_str
+        #: Whether a run of letters is one piece, in small letters; that spares most words the library's calls.
+        self._letters_stay = [piece for piece, _ in self._split(self._normalise("AbcXyz"))] == ["abcxyz"]
 
         self._merge: dict[tuple[int, int], int] = {}
         parts: dict[int, tuple[int, int]] = {}
@@ -146,6 +148,8 @@ class TrieEncoder:
 
     def _pieces_of(self, word: str) -> list[str | int]:
         """The word's pieces; a special token's own text stands as its id."""
+        if self._letters_stay and word.isascii() and word.isalpha():
+            return [word.lower()]
         if self._added_pattern is None or not self._added_pattern.search(word):
             return [piece for piece, _ in self._split(self._normalise(word))]
         row: list[str | int] = []

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-#: Words whose ids a worker keeps; beyond it the store is emptied, which changes no result.
-KEPT_WORDS = 500_000
+#: Words that a worker gathers before it drops those not met since it last did so; results don't depend on it.
+KEPT_WORDS = 400_000
 
 
 class WordIds:
@@ -23,6 +23,7 @@ class WordIds:
         self._encode = encode
         self._kept = kept
         self._ids: dict[bytes, bytes] = {}
+        self._earlier: dict[bytes, bytes] = {}
 
     def texts(self, texts: list[bytes]) -> list[bytes]:
         """The id bytes of each text."""
@@ -31,9 +32,12 @@ class WordIds:
         return [b"".join(map(self._ids.__getitem__, row)) for row in words]
 
     def _learn(self, words: set[bytes]) -> None:
+        """Makes sure that the store holds all words of the set."""
         fresh = words.difference(self._ids)
-        if len(self._ids) + len(fresh) > self._kept and len(fresh) < len(words):
-            self._ids.clear()
+        if len(self._ids) + len(fresh) > self._kept:
+            self._earlier, self._ids = self._ids, {}
             fresh = words
-        fresh = list(fresh)
+        again = self._earlier.keys() & fresh
+        self._ids.update((word, self._earlier[word]) for word in again)
+        fresh = list(fresh - again)
         self._ids.update(zip(fresh, self._encode(fresh), strict=True))
