@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import documents
+from tarmac.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\x20\x09-\x0D]+"
@@ -140,7 +141,9 @@ def judge(docs: DataFrame, trusted: Column | None = None) -> DataFrame:
 def keep(docs: DataFrame) -> DataFrame:
     """The rows and columns of ``docs`` that pass."""
     whole = docs.select("text", F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("_row"))
-    return judge(whole).where("kept").select("_row.*")
+    # Written before the filter: Spark moves a filter down to the scan and computes all that it needs there again,
+    # which for nested columns like these is very many times.
+    return stored(judge(whole).select("_row", "kept"), "judged").where("kept").select("_row.*")
 
 
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
