@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import fields as R
-from tarmac.operators.landing import detail_lines, is_detail_line, is_trailer_line
-from tarmac.session import checkpoint_root
+from tarmac.operators.landing import detail_lines, int_as_date, is_detail_line, is_trailer_line
+from tarmac.session import checkpoint_root, stored
 
 
 def trailer_count_reconciliation(lines: DataFrame) -> DataFrame:
@@ -79,3 +79,26 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     rows = confirmed.unionByName(firsts)
     sizes = rows.groupBy("group_first").agg(F.count(F.lit(1)).alias("copies"))
     return rows.join(sizes, "group_first").select("source", "group_first", "copies")
+
+
+def completeness_by_system(headers: DataFrame, listing: DataFrame, days_allowed: int = 2) -> DataFrame:
+    """For each reporting system and week, whether its one expected delivery arrived, and in time.
+
+    A delivery counts for the week (from Monday) in which its period ends; revisions and copies count
+    as the same one. It is late from midnight ``days_allowed`` days after the Monday that follows the week.
+    Every system has a row for each week between the earliest and the latest of any system.
+    """
+    ends = headers.select("source", "reporting_system", int_as_date("period_end").alias("end")).where("end is not null")
+    arrived = stored(
+        ends.join(listing.select("source", "modified_at"), "source")
+        .groupBy("reporting_system", F.trunc("end", "week").alias("week")).agg(F.min("modified_at").alias("first_arrival")),
+        "arrivals")
+    first, last = arrived.agg(F.min("week"), F.max("week")).first()
+    weeks = arrived.select("reporting_system").distinct().withColumn("week", F.explode(
+        F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 7 days"))))
+    deadline = F.date_add("week", 7 + days_allowed).cast("timestamp")
+    return weeks.join(arrived, ["reporting_system", "week"], "left").select(
+        "reporting_system", "week", F.lit(1).cast("long").alias("expected"),
+        F.col("first_arrival").isNotNull().cast("long").alias("received"),
+        F.coalesce(F.col("first_arrival") >= deadline, F.lit(False)).cast("long").alias("late"),
+        F.col("first_arrival").isNull().cast("long").alias("missing"), "first_arrival")

@@ -174,6 +174,11 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.redelivered_files(_lines(spark, tables_dir))
 
 
+def delivery_completeness_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received, late and missing deliveries per reporting system and week."""
+    return Q.completeness_by_system(headers(spark, tables_dir), _deliveries(spark, tables_dir))
+
+
 def latest_revision_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.latest_revision_per_period(headers(spark, tables_dir))
 

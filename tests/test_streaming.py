@@ -1,13 +1,16 @@
 """Streaming jobs: final results equal the batch results, and a restart repeats and loses nothing."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tarmac.operators import messages as M
+from tarmac.plans import landing_load as LL
 from tarmac.streaming import messages as SM
 from tarmac.streaming.batches import latest_per_key, read_batches
+from tarmac.streaming.landing import landing_stream
 
 
 def _split_log(spark, tables, folder, pieces=4):
@@ -77,3 +80,55 @@ def test_archive_stream_restart(spark, tables, scratch):
     assert set(rows) == expected
     text = spark.read.text(args[0])
     assert text.count() >= len(expected)
+
+
+def _log_file(spark, folder, name, rows):
+    """One made-up file of the log: (offset, minutes after midnight, value)."""
+    values = [(None, value, "t", 0, offset, dt.datetime(2026, 3, 1) + dt.timedelta(minutes=minutes), 0)
+              for offset, minutes, value in rows]
+    spark.createDataFrame(values, SM.LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
+    return os.path.join(folder, name)
+
+
+def test_watermark_drops_rows_that_come_too_late(spark, scratch):
+    paths = [_log_file(spark, scratch, "a", [(0, 10, b"x"), (1, 400, b"x")]),
+             _log_file(spark, scratch, "b", [(2, 420, b"x")]),
+             _log_file(spark, scratch, "c", [(3, 20, b"late"), (4, 330, b"in time"), (5, 900, b"x")]),
+             _log_file(spark, scratch, "d", [(6, 901, b"x")])]
+    incoming, out, ck = (os.path.join(scratch, name) for name in ("incoming", "out", "ck"))
+    for n in range(1, 5):
+        _feed(paths, incoming, n)
+        SM.watermarked_hourly_counts(SM.log_stream(spark, incoming, max_files_per_trigger=1), out, ck)
+    found = {r.hour.hour: (r.messages, r.bytes) for r in read_batches(spark, out).collect()}
+    assert found == {0: (1, 1), 5: (1, 7), 6: (1, 1), 7: (1, 1)}
+
+
+def test_archived_values_and_message_texts(spark, scratch):
+    rows = [(0, 0, "é\nline".encode()), (1, 1, b"bad \xff byte"), (2, 2, None), (3, 3, b"")]
+    path = _log_file(spark, scratch, "a", rows)
+    expected = [(0, "é\nline"), (1, "bad � byte"), (3, "")]
+    texts = M.message_values(spark.read.parquet(path)).where("value_text is not null")
+    assert sorted(r.value_text for r in texts.collect()) == sorted(value for _, value in expected)
+    _feed([path], os.path.join(scratch, "incoming"), 1)
+    starts = spark.createDataFrame([], "topic string, partition int, start_offset long")
+    SM.archive_stream(SM.log_stream(spark, os.path.join(scratch, "incoming")), starts,
+                      *(os.path.join(scratch, name) for name in ("archive", "manifest", "ck")))
+    assert sorted((r.offset, r.value) for r in read_batches(spark, os.path.join(scratch, "manifest")).collect()) == expected
+    lines = [r.value for r in spark.read.option("lineSep", "\n").text(os.path.join(scratch, "archive")).collect()]
+    assert sorted(lines) == sorted(["é", "line", "bad � byte", ""])
+
+
+def test_landing_stream_restart_equals_a_batch_load(spark, scratch):
+    head, detail = "12026010120260131SYS1001PROD202602011200V1    US001", "2".ljust(638)
+    root, raw = os.path.join(scratch, "in"), os.path.join(scratch, "raw")
+    for n, name in enumerate(("A", "B b", "C")):
+        os.makedirs(os.path.join(root, name))
+        with open(os.path.join(root, name, name), "w") as file:
+            file.write("\n".join([head, *[detail] * n, "2short", "Z0000000001"]) + "\n")
+        if n:  # the first run finds two deliveries, the second one more, the third none
+            landing_stream(spark, root, raw, os.path.join(scratch, "ck"), max_files_per_trigger=1)
+    landing_stream(spark, root, raw, os.path.join(scratch, "ck"))
+    LL.load_folder(spark, root, os.path.join(scratch, "batch"))
+    expected = LL.rows_per_source(spark, os.path.join(scratch, "batch"))
+    assert sorted(LL.rows_per_source(spark, raw).collect()) == sorted(expected.collect())
+    assert sorted(r.DETAIL_ROWS for r in expected.collect()) == [0, 1, 2]
