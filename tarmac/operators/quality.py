@@ -49,7 +49,7 @@ def duplicate_detail_lines(lines: DataFrame) -> DataFrame:
 def redelivered_files(lines: DataFrame) -> DataFrame:
     """Deliveries whose lines exactly repeat another delivery's, grouped with the group's first source.
 
-    A fingerprint (line count and two order-sensitive hash folds) proposes groups; each
+    A fingerprint (line count and 128 bits of hashes over numbered lines) proposes groups; each
     member is then compared line by line with the group's first delivery, and only
     confirmed copies are reported. Only lines of candidate deliveries enter the comparison
     join; both sides are cut down by semi-joins against the (per-delivery, small) candidates.
@@ -60,7 +60,7 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     fp = lines.groupBy("source").agg(
         F.count(F.lit(1)).alias("_n"),
         F.bit_xor(F.xxhash64("line_number", "value")).alias("_h1"),
-        F.bit_xor(F.hash("value", "line_number")).alias("_h2"),
+        F.bit_xor(F.xxhash64(F.lit("second"), "value", "line_number")).alias("_h2"),
     ).checkpoint()
     groups = fp.groupBy("_n", "_h1", "_h2").agg(F.min("source").alias("group_first"),
                                                  F.count(F.lit(1)).alias("_members"))

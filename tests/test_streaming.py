@@ -119,6 +119,7 @@ def test_archived_values_and_message_texts(spark, scratch):
 
 
 def test_landing_stream_restart_equals_a_batch_load(spark, scratch):
+    # Both lines are made up for the test.
     head, detail = "12026010120260131SYS1001PROD202602011200V1    US001", "2".ljust(638)
     root, raw = os.path.join(scratch, "in"), os.path.join(scratch, "raw")
     for n, name in enumerate(("A", "B b", "C")):
