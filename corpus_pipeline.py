@@ -20,7 +20,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares nine tenths of its five-word shingles."""
+    """One document of each group whose five-word shingles have a similarity of 0.8 or more."""
     return shingle_join.one_of_each(docs)
 
 

@@ -17,8 +17,11 @@ def test_every_stage_takes_effect(spark, scratch):
 
     item, clean = prose(20), [prose(60) for _ in range(12)]
     copied = prose(300)
+    edited = copied.split()
+    edited[60:241:60] = ["edited"] * 4  # 276 of 316 shingles shared, a similarity of 0.87
     texts = [*clean, copied, copied, copied + " end", f"{prose(40)} {item} {prose(40)}", "too short", None, "",
-             " ".join(f"{word}### |" for word in prose(60).split()), f"{prose(40)} ann@site.example {prose(30)}"]
+             " ".join(f"{word}### |" for word in prose(60).split()), f"{prose(40)} ann@site.example {prose(30)}",
+             " ".join(edited)]
     rows = [(i, text, None, "s", None if text is None else len(text), i) for i, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, kept int")
     docs.write.parquet(f"{scratch}/documents.parquet")
@@ -33,7 +36,7 @@ def test_every_stage_takes_effect(spark, scratch):
         kept.write.parquet(f"{scratch}/{n}")
         kept = spark.read.parquet(f"{scratch}/{n}")
         left.append({r.doc_id for r in kept.collect()})
-    assert left == [{*range(16), 20}, {*range(13), 15, 20}, {*range(13), 20}, {*range(13), 20}]
+    assert left == [{*range(16), 20, 21}, {*range(13), 15, 20}, {*range(13), 20}, {*range(13), 20}]
     final = {r.doc_id: r for r in kept.collect()}
     assert "<EMAIL>" in final[20].text and "ann" not in final[20].text and final[20].n_chars == len(final[20].text)
     assert all(final[i].text == clean[i] for i in range(12))
