@@ -9,7 +9,8 @@ finds. Kinds, in the order of results:
 * ``card``: 13 to 19 digits, single spaces or hyphens between them, with a right Luhn check digit.
 * ``phone``: ``+`` and 9 to 15 digits, with spaces, hyphens, dots and brackets between them.
 * ``profile``: a web address that carries a user's name.
-* ``account``: an identifier with a digit after a word like ``token``, ``iban`` or ``password``.
+* ``account``: an identifier with a digit after a word like ``token``, ``iban`` or ``password``, in any
+  mix of capitals and small letters. An IBAN with right check digits may be written in groups.
 
 Within a kind, spans are leftmost and don't overlap; a match that fails its check is passed over
 whole. Offsets count code points, the end is exclusive. A null text has no spans. Ids may be null or
@@ -43,15 +44,19 @@ DIGIT_CHAIN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 PROFILE = re.compile(r"[a-z]+://(?:[^\s/@<>\"']+@[A-Za-z0-9.-]+|[A-Za-z0-9.-]+/(?:~|@|(?:u|user|users|profile|in)/)"
                      r"[A-Za-z0-9._-]+)", re.IGNORECASE)
-IDENTIFIER = re.compile(r"(?:[ \t]+(?:is|no\.?|number|code))?[ \t]*[:=#][ \t]*[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,})",
-                        re.IGNORECASE)
+BETWEEN = r"(?i:[ \t]+(?:is|no\.?|number|code))?[ \t]*"
+IDENTIFIER = re.compile(BETWEEN + r"[:=#][ \t]*[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,})")
+GROUPED = "[{0}]{{2}}[0-9]{{2}}(?:[ -]?[{0}0-9]{{4}}){{2,7}}(?:[ -]?[{0}0-9]{{1,3}})?"
+IBAN = re.compile(f"{BETWEEN}[:=#]?[ \\t]*[\"']?({GROUPED.format('A-Z')}|{GROUPED.format('a-z')})(?![A-Za-z0-9])")
+#: Characters of the shortest IBAN.
+LEAST_IBAN = 15
 
 Span = tuple[str, int, int]
 
 
 @lru_cache(maxsize=1)
 def _anchors():
-    """The automaton; each anchor's value is its kind and length."""
+    """The automaton for texts in small letters; each anchor's value is its kind and length."""
     import ahocorasick
 
     found = ahocorasick.Automaton()
@@ -59,17 +64,21 @@ def _anchors():
         found.add_word(sign, (kind, 1))
     for words, kind in ((SCHEMES, "profile"), (CUES, "account")):
         for word in words:
-            for form in {word, word.upper(), word.capitalize()}:
-                found.add_word(form, (kind, len(form)))
+            found.add_word(word, (kind, len(word)))
     found.make_automaton()
     return found
 
 
+def _small(text: str) -> str:
+    """The text in small letters, each at its old place: only the dotted capital I would become two characters."""
+    return text.replace("\u0130", "i").lower()
+
+
 def spans(text: str) -> list[Span]:
     """All spans of a text, by kind and then by start."""
     found: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     passed = dict.fromkeys(KINDS, 0)  # for each kind, where its next span may start
-    for last, (anchor, length) in _anchors().iter(text):
+    for last, (anchor, length) in _anchors().iter(_small(text)):
         start = last + 1 - length
         for kind, parse in _PARSERS[anchor]:
             if start >= passed[kind]:
@@ -127,12 +136,26 @@ def _profile(text: str, start: int, after: int, free: int):
 def _account(text: str, start: int, after: int, free: int):
     if start and (text[start - 1].isalnum()):
         return None, free
+    match = IBAN.match(text, after)
+    end = match and _iban_end(text, *match.span(1))
+    if end:
+        return (match.start(1), end), end
     match = IDENTIFIER.match(text, after)
     if not match or not any("0" <= c <= "9" for c in match[1]):
         return None, free
     return match.span(1), match.end()
 
 
+def _iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the longest run of groups with right check digits ends; a word after an IBAN can look like a group."""
+    while end - start >= LEAST_IBAN:
+        signs = text[start:end].replace(" ", "").replace("-", "")
+        if len(signs) >= LEAST_IBAN and int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1:
+            return end
+        end = max(text.rfind(" ", start, end), text.rfind("-", start, end))
+    return None
+
+
 _PARSERS = {"email": [("email", _email)], "phone": [("phone", _phone)], "number": [("ip", _ip), ("card", _card)],
             "profile": [("profile", _profile)], "account": [("account", _account)]}
 

@@ -55,6 +55,24 @@ def test_added_kinds():
         assert personal_data.spans(clean) == []
 
 
+@pytest.mark.parametrize(("text", "masked"), [
+    ("API key: a1b2c3d4", "API key: <ACCOUNT>"),
+    ("\u0130 User ID: ann12345, Customer ID = 00123456", "\u0130 User ID: <ACCOUNT>, Customer ID = <ACCOUNT>"),
+    ("IBAN: DE89 3704 0044 0532 0130 00 and more", "IBAN: <ACCOUNT> and more"),
+    ("Iban number GB82 WEST 1234 5698 7654 32.", "Iban number <ACCOUNT>."),
+    ("account: ES91 2100 0418 4502 0005 1332 BIC ABCD", "account: <ACCOUNT> BIC ABCD"),
+    ("iban de89370400440532013000", "iban <ACCOUNT>"),
+    ("IBAN: DE88 3704 0044 0532 0130 00", "IBAN: DE88 3704 0044 0532 0130 00"),
+])
+def test_identifiers_in_any_spelling(text, masked):
+    assert personal_data.mask(text) == masked
+
+
+def test_small_letters_keep_their_places():
+    signs = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    assert len(personal_data._small(signs)) == len(signs)
+
+
 def test_digest_and_redaction(spark):
     rows = [(1, "é mail a.b@c.example now", "x", 4), (2, None, "y", 0), (2, "clean", None, 5), (None, "+1 (555) 555-0100", "z", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, kind int")
