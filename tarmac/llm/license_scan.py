@@ -6,9 +6,9 @@ them are aligned in the same way, where further words have become unique. The co
 the part of its words that the alignment finds in the text.
 
 A text is aligned in windows half as long again as the notice, so repeated notices don't hide each
-other, and only where enough of the notice's words are near. Of overlapping finds the best covered
-stays, then the longest. Null and empty texts have none. Ids may be null or repeat; other columns are
-not read.
+other, and only where enough of the notice's words are near. Of overlapping finds the one with most
+words found stays, then the best covered, so a notice that adds words to another is told from it. Null
+and empty texts have none. Ids may be null or repeat; other columns are not read.
 """
 
 from __future__ import annotations
@@ -115,7 +115,7 @@ def scan(text: str, notices: tuple[tuple[str, str], ...] = tuple(NOTICES)) -> li
                 find = Find(notice.license, len(pairs) / size, first.start(), last.end())
                 finds.append((find.coverage, len(pairs), find))
     kept: list[Find] = []
-    for *_, find in sorted(finds, key=lambda found: (-found[0], -found[1], found[2])):
+    for *_, find in sorted(finds, key=lambda found: (-found[1], -found[0], found[2])):
         if all(find.end <= other.start or find.start >= other.end for other in kept):
             kept.append(find)
     return sorted(kept, key=lambda find: find.start)

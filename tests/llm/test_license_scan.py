@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tarmac.llm import license_scan
-from tarmac.llm.license_notices import APACHE, BSD, GPL, MIT, NOTICES
+from tarmac.llm.license_notices import APACHE, BSD, BSD_ENDORSEMENT, GPL, MIT, NOTICES
 
 
 def longest_common(a: list, b: list) -> int:
@@ -51,6 +51,28 @@ def test_changed_repeated_and_absent_notices():
         assert license_scan.scan(text) == []
 
 
+DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES HOWEVER CAUSED, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+@pytest.mark.parametrize(("name", "text"), [
+    ("BSD-2-Clause", f"{BSD}\n{DISCLAIMER}"),
+    ("BSD-3-Clause", f"{BSD}\n3. {BSD_ENDORSEMENT}\n{DISCLAIMER}"),
+    ("BSD-3-Clause", f"{BSD}\n* {BSD_ENDORSEMENT.replace('copyright holder', 'Example Project')}\n{DISCLAIMER}"),
+    ("LGPL-2.1", GPL.format("2.1").replace("program", "library").replace("GNU", "GNU Lesser")),
+    ("AGPL-3.0", GPL.format(3).replace("GNU", "GNU Affero")),
+    ("GPL-3.0", GPL.format(3).replace("program", "file")),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("EPL-2.0", """Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE
+PUBLIC LICENSE ("AGREEMENT"). ANY USE, REPRODUCTION OR DISTRIBUTION OF THE PROGRAM CONSTITUTES RECIPIENT'S ACCEPTANCE OF
+THIS AGREEMENT."""),
+])
+def test_licences_that_share_wording(name, text):
+    assert [find.license for find in license_scan.scan(text)] == [name]
+
+
 def test_table(corpus):
     found = license_scan.notices_in(corpus([None, "", "é Licensed under CC BY-NC 4.0.", "x"])).collect()
     assert [tuple(r) for r in found] == [(2, "CC-BY-NC-4.0", 1.0, 2, 29)]
