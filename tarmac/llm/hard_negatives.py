@@ -160,11 +160,7 @@ def search(anchors: Anchors, low: np.ndarray, high: np.ndarray, same_label: bool
             least, most = intervals(anchors, part, rows)
             reached = np.zeros(wanted.shape, bool)
             for found, lowest, highest in zip(best, low, high):
-                counts = np.maximum(lowest, found.least)[part, None]
-                if len(rows.ids) > k:  # k rows that are surely inside the range settle all that stay below them
-                    sure = wanted & (least >= lowest[part, None]) & (most <= highest[part, None])
-                    counts = np.maximum(counts, np.partition(np.where(sure, least, -np.inf), -k, axis=1)[:, -k, None])
-                reached |= (most >= counts) & (least <= highest[part, None])
+                reached |= (most >= np.maximum(lowest, found.least)[part, None]) & (least <= highest[part, None])
             reached &= wanted
             scored += int(reached.sum())
             near = np.flatnonzero(reached.any(0))

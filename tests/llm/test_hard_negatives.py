@@ -41,16 +41,17 @@ def test_equals_comparing_all_pairs(spark, dimensions, monkeypatch):
 
 def test_intervals_hold_and_settle_most_pairs():
     rng = np.random.default_rng(1)
-    centres = rng.standard_normal((20, 256))
-    vectors = np.floor((centres[rng.integers(0, 20, 600)] + 0.2 * rng.standard_normal((600, 256))) * 256)
-    turn, ids, labels = H.rotation(256), np.arange(600), np.arange(600) % 2
-    rows, anchors = H.coded(ids, labels, vectors, turn), H.prepared(ids[:40], labels[:40], vectors[:40], turn)
-    least, most = H.intervals(anchors, slice(None), rows)
+    centres = rng.standard_normal((5, 256))
+    vectors = np.floor((centres[rng.integers(0, 5, 1200)] + 0.2 * rng.standard_normal((1200, 256))) * 256)
+    turn, ids, labels = H.rotation(256), np.arange(1200), np.arange(1200) % 2
+    anchors = H.prepared(ids[:40], labels[:40], vectors[:40], turn)
+    least, most = H.intervals(anchors, slice(None), H.coded(ids, labels, vectors, turn))
     scores = vectors[:40] @ vectors.T
     assert (least <= scores).all() and (scores <= most).all()
     ends = np.full((1, 40), np.inf)
-    _, scored = H.search(anchors, -ends, ends, True, 5, iter([rows]))
-    assert scored < 0.2 * 40 * 600
+    blocks = (H.coded(ids[i:i + 50], labels[i:i + 50], vectors[i:i + 50], turn) for i in range(0, 1200, 50))
+    _, scored = H.search(anchors, -ends, ends, True, 5, blocks)
+    assert scored < 0.2 * 40 * 1200
 
 
 def test_odd_rows(spark):
