@@ -11,8 +11,9 @@ the line text twice in total:
    which ``max_files_per_delivery`` may merge into fewer files (no shuffle);
 3. write one metadata row per delivery, as the completion marker of its data.
 
-An appending run writes to a new folder of its own, beside the tables, and moves the files into the raw tables at the end,
-metadata last, so a run that fails leaves the tables as they were.
+An appending run writes to a new folder of its own, beside the tables, whose files join the raw tables at the
+end, metadata last. A run that fails or is killed leaves the tables as they were, or is finished by the next
+one; see ``raw_zone``.
 
 Every row of a delivery carries the same GUID, derived from the run id and its path.
 """
@@ -28,19 +29,12 @@ from pyspark.sql import functions as F
 from tarmac.operators import landing as L
 from tarmac.operators.layouts import DETAIL, DETAIL_TABLE_COLUMNS, HEADER, HEADER_TABLE_COLUMNS, TRAILER, \
     TRAILER_TABLE_COLUMNS
-from tarmac.session import checkpoint_root, delete_folder, move_files, path_exists, stored
+from tarmac.plans.raw_zone import DETAIL_TABLE, HEADER_TABLE, METADATA_TABLE, QUARANTINE_TABLE, STAGED, \
+    TRAILER_TABLE, current, finish_loads, mark_complete, read_raw, table
+from tarmac.session import checkpoint_root, delete_folder, path_exists, stored
 from tarmac.sinks.files import write_raw
 from tarmac.sources.text import list_files, read_lines
 
-#: File names of the raw tables under the raw folder.
-HEADER_TABLE = "dds_header.parquet"
-DETAIL_TABLE = "dds.parquet"
-TRAILER_TABLE = "dds_trailer.parquet"
-METADATA_TABLE = "dds_metadata.parquet"
-QUARANTINE_TABLE = "dds_quarantine.parquet"
-#: In the order in which a run's files are added; metadata comes last.
-TABLES = [HEADER_TABLE, TRAILER_TABLE, QUARANTINE_TABLE, DETAIL_TABLE, METADATA_TABLE]
-
 SUMMARY_COLUMNS = ["SOURCE", "GUID", "HEADER_ROWS", "DETAIL_ROWS", "TRAILER_ROWS", "QUARANTINED_ROWS"]
 
 
@@ -48,10 +42,6 @@ class ShortLineError(ValueError):
     """Raised when lines are too short for their layout and the policy is ``raise``."""
 
 
-def table(raw_dir: str, name: str, part: str = "") -> str:
-    return "/".join(filter(None, (raw_dir.rstrip("/"), name, part)))
-
-
 def _is_remainder() -> Column:
     """Lines the non-detail tables need: line 1, trailers and everything that is not a full detail."""
     return L.is_first_line() | L.is_trailer_line() | ~L.is_full_detail()
@@ -107,6 +97,8 @@ def load_landing(spark: SparkSession, lines: DataFrame, files: DataFrame, raw_di
     if short_lines not in ("quarantine", "raise"):
         raise ValueError("short_lines must be 'quarantine' or 'raise'")
     checkpoint_root(spark)
+    finish_loads(spark, raw_dir)
+    raw_dir = current(spark, raw_dir)
     load_id = load_id or L.new_load_id()
     created = created or datetime.now(timezone.utc)
     listing = L.deliveries(files)
@@ -123,7 +115,7 @@ def load_landing(spark: SparkSession, lines: DataFrame, files: DataFrame, raw_di
         raise ShortLineError(f"{totals['q']} lines are shorter than their record layout")
 
     guid = L.guid(load_id, "source")
-    staging = f"{raw_dir.rstrip('/')}/_load-{uuid.uuid4().hex}" if mode == "append" else raw_dir
+    staging = f"{raw_dir}/{STAGED}{uuid.uuid4().hex}" if mode == "append" else raw_dir
 
     def write(df: DataFrame, name: str, **options) -> None:
         write_raw(df, table(staging, name, part), mode, **options)
@@ -141,7 +133,8 @@ def load_landing(spark: SparkSession, lines: DataFrame, files: DataFrame, raw_di
           max_files=max_files_per_delivery and max_files_per_delivery * max(1, totals["d"]))
     write(L.file_metadata(listing, load_id, created, **audit), METADATA_TABLE)
     if staging != raw_dir:
-        move_files(spark, [(table(staging, name, part), table(raw_dir, name, part)) for name in TABLES])
+        mark_complete(spark, staging)
+        finish_loads(spark, raw_dir)
         delete_folder(spark, staging)
 
     return (listing.select("source").join(counts, "source", "left")
@@ -152,7 +145,8 @@ def load_landing(spark: SparkSession, lines: DataFrame, files: DataFrame, raw_di
 def loaded_sources(spark: SparkSession, raw_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Sources recorded in the raw metadata table (if it exists) and in an optional history table."""
     parts = []
-    meta = table(raw_dir, METADATA_TABLE)
+    finish_loads(spark, raw_dir)
+    meta = table(current(spark, raw_dir), METADATA_TABLE)
     if path_exists(spark, meta):
         parts.append(spark.read.parquet(meta).select(F.col("SOURCE").alias("source")))
     if history is not None:
@@ -196,15 +190,12 @@ def rows_per_source(spark: SparkSession, raw_dir: str) -> DataFrame:
     return found.groupBy("SOURCE").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in SUMMARY_COLUMNS[2:]])
 
 
-def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table(raw_dir, name))
-
-
 def detail_rows_per_source(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Detail rows per delivery read back from the raw tables: SOURCE, DETAIL_ROWS.
+    """Detail rows of every loaded delivery read back from the raw tables: SOURCE, DETAIL_ROWS, 0 if none.
 
     Only the GUID column of the detail table is read; the metadata table maps it to a path.
     """
     per_guid = read_raw(spark, raw_dir, DETAIL_TABLE).groupBy("GUID").agg(F.count(F.lit(1)).alias("DETAIL_ROWS"))
     meta = read_raw(spark, raw_dir, METADATA_TABLE).select("GUID", "SOURCE")
-    return per_guid.join(meta, "GUID").groupBy("SOURCE").agg(F.sum("DETAIL_ROWS").alias("DETAIL_ROWS"))
+    return meta.join(per_guid, "GUID", "left").groupBy("SOURCE").agg(
+        F.coalesce(F.sum("DETAIL_ROWS"), F.lit(0)).alias("DETAIL_ROWS"))

@@ -103,33 +103,6 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def move_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
-    """Move the data files of each first folder into the second, which need not exist yet.
-
-    Files keep their names, which Spark makes unique. If a move fails, those already moved by this
-    call are taken out again before the error is raised.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    done = []
-    try:
-        for source, target in moves:
-            folder, place = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
-            fs = folder.getFileSystem(conf)
-            fs.mkdirs(place)
-            for status in fs.listStatus(folder):
-                name = status.getPath().getName()
-                if not name.startswith(("_", ".")):
-                    moved = jvm.org.apache.hadoop.fs.Path(place, name)
-                    if not fs.rename(status.getPath(), moved):
-                        raise OSError(f"can't move {status.getPath()} to {target}")
-                    done.append((fs, moved))
-    except BaseException:
-        for fs, moved in done:
-            fs.delete(moved, False)
-        raise
-
-
 def count_files(spark: SparkSession, path: str, suffix: str = "") -> int:
     """Count data files (not starting with ``_`` or ``.``) below a folder, recursively."""
     jvm = spark.sparkContext._jvm

@@ -63,7 +63,7 @@ def test_capped_detail_write(spark, tables, scratch):
     with_details = sum(1 for r in summary if r.DETAIL_ROWS > 0)
     assert count_files(spark, os.path.join(scratch, LL.DETAIL_TABLE), ".parquet") <= with_details
     back = {r.SOURCE: r.DETAIL_ROWS for r in LL.detail_rows_per_source(spark, scratch).collect()}
-    assert back == {r.SOURCE: r.DETAIL_ROWS for r in summary if r.DETAIL_ROWS > 0}
+    assert back == {r.SOURCE: r.DETAIL_ROWS for r in summary} and 0 in back.values()
 
 
 def test_incremental_load_skips_loaded_and_reruns_as_no_op(spark, tables, scratch):
