@@ -111,6 +111,18 @@ def clock_marker(c: Column | str) -> Column:
         t.rlike(CLOCK_PATTERN) & (mark == "P"), F.lit("PM"))
 
 
+def clock_minutes(time: Column | str, marker: Column | str) -> Column:
+    """Minutes since midnight of an ``HH:MM`` text: 12-hour with an AM or PM marker, otherwise 24-hour.
+
+    Times that their clock does not have give NULL.
+    """
+    time, marker = _col(time), _col(marker)
+    hour, minute = F.substring(time, 1, 2).try_cast("int"), F.substring(time, 4, 2).try_cast("int")
+    half = F.when(hour.between(1, 12), hour % 12 + F.when(marker == "PM", 12).otherwise(0))
+    hours = F.when(marker.isNotNull(), half).otherwise(F.when(hour.between(0, 23), hour))
+    return F.when(minute.between(0, 59), hours * 60 + minute)
+
+
 def fixed_code(c: Column | str, width: int = 4) -> Column:
     """Left-pad a code with zeros to at least ``width`` characters, never truncating; blank gives NULL."""
     t = trimmed(c)

@@ -232,6 +232,34 @@ def ticket_itineraries(details: DataFrame) -> DataFrame:
             .select("TICKET_ID", "coupons", F.col("_legs.leg").alias("itinerary")))
 
 
+#: Detail fields that ``ticket_connections`` reads.
+CONNECTION_FIELDS = ("ORIGIN_AIRPORT_CITY_CODE", "DESTINATION_AIRPORT_CITY_CODE", "FLIGHT_DATE", "FLIGHT_DEPARTURE_TIME",
+                     "DEPARTURE_AM_PM", "FLIGHT_ARRIVAL_DATE", "FLIGHT_ARRIVAL_TIME", "ARRIVAL_AM_PM")
+
+
+def ticket_connections(coupons: DataFrame) -> DataFrame:
+    """Minutes on the ground between a ticket's coupons n and n + 1 where the second starts at the first's end.
+
+    ``coupons`` has one row per ticket and coupon. Both times are local to the shared airport. Negative
+    minutes mean a connection that can't be made, NULL that a date or time is missing. A ticket has at most
+    ten coupons, as their number is one digit, so its window is small even for a blank ticket id.
+    """
+    def moment(day: str, time: str, marker: str) -> Column:
+        return F.unix_date(day).cast("long") * 1440 + R.clock_minutes(time, marker)
+
+    legs = coupons.select(
+        "TICKET_ID", "COUPON_NUMBER", code("ORIGIN_AIRPORT_CITY_CODE").alias("origin"),
+        code("DESTINATION_AIRPORT_CITY_CODE").alias("airport"),
+        moment("FLIGHT_DATE", "FLIGHT_DEPARTURE_TIME", "DEPARTURE_AM_PM").alias("leaves"),
+        moment("FLIGHT_ARRIVAL_DATE", "FLIGHT_ARRIVAL_TIME", "ARRIVAL_AM_PM").alias("lands"))
+    following = F.lead(F.struct("COUPON_NUMBER", "origin", "leaves")).over(
+        Window.partitionBy("TICKET_ID").orderBy("COUPON_NUMBER"))
+    return (legs.withColumn("next", following)
+            .where((F.col("next.COUPON_NUMBER") == F.col("COUPON_NUMBER") + 1) & (F.col("airport") != "")
+                   & (F.col("next.origin") == F.col("airport")))
+            .select("TICKET_ID", "COUPON_NUMBER", "airport", (F.col("next.leaves") - F.col("lands")).alias("ground_minutes")))
+
+
 def incomplete_tickets(details: DataFrame) -> DataFrame:
     """Tickets whose distinct coupon numbers differ from 1..declared coupon total."""
     per = (details.select(code("TICKET_ID").alias("TICKET_ID"),

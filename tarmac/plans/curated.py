@@ -22,9 +22,17 @@ KEY = ["TICKET_ID", "COUPON_NUMBER"]
 VERSION_PREFIX = "version="
 
 
-def application_order(details: DataFrame, headers: DataFrame) -> DataFrame:
+def latest_details(details: DataFrame, headers: DataFrame, *fields: str) -> DataFrame:
+    """One row per ticket and coupon with the given fields of its latest detail, and ``_order``."""
+    rows = application_order(details, headers, *fields)
+    return rows.groupBy(*KEY).agg(F.max_by(F.struct(*fields, "_order"), "_order").alias("_r")).select(*KEY, "_r.*")
+
+
+def application_order(details: DataFrame, headers: DataFrame, *fields: str) -> DataFrame:
     """Curated rows of the details, each with ``_order``: the position at which it is applied.
 
+    Without ``fields`` they have the columns of the curated table.
+
     Deliveries apply by header period_end, revision, processing date and time, then source;
     deliveries without a header come first, by source. Within a delivery, later lines win.
     """
@@ -32,11 +40,11 @@ def application_order(details: DataFrame, headers: DataFrame) -> DataFrame:
                        "processing_time")
     d = details.where(F.col("COUPON_NUMBER").isNotNull()).select(
         R.trimmed_code("TICKET_ID").alias("TICKET_ID"), "COUPON_NUMBER", "source", "line_number",
-        R.trimmed_code("TRANSACTION_CODE").alias("TRANSACTION_CODE"), "FARE_AMOUNT")
+        *(fields or (R.trimmed_code("TRANSACTION_CODE").alias("TRANSACTION_CODE"), "FARE_AMOUNT")))
     joined = d.join(h, "source", "left")
     order = F.struct(F.coalesce("_has_header", F.lit(0)).alias("h"), "period_end", "revision", "processing_date",
                      "processing_time", "source", "line_number")
-    return joined.select(*CURATED_COLUMNS, order.alias("_order"))
+    return joined.select(*([*KEY, *fields] if fields else CURATED_COLUMNS), order.alias("_order"))
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:

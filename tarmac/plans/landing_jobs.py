@@ -5,13 +5,17 @@ Output folders are fresh sub-folders of the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.pseudonyms import token
 from tarmac.operators import landing as L
-from tarmac.operators.layouts import DETAIL_TABLE_COLUMNS
 from tarmac.plans import curated as C
 from tarmac.plans import landing_load as LL
+from tarmac.plans import sales_mart
+from tarmac.plans.landing_reports import latest_coupons
 from tarmac.session import count_files, work_dir
 from tarmac.sinks.files import write_raw
 from tarmac.sources import tables as T
@@ -77,6 +81,35 @@ def detail_partitioned_write(spark: SparkSession, tables_dir: str, out_dir: str
         F.count(F.lit(1)).alias("rows"))
 
 
+#: Detail columns that repeat a ticket or booking number, which an export for analysts leaves out.
+IDENTIFYING = ("TICKET_ID", "ORIGINAL_TICKET_ID", "PNR_REFERENCE", "PRIMARY_TKT_DOCUMENT_NUMBER", "TICKET_DOCUMENT_NUMBER",
+               "ORIG_ISSUE_INFO_TKT1", "ORIG_ISSUE_INFO_TKT2")
+
+
+def pseudonymous_detail_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                               secret: bytes | None = None) -> DataFrame:
+    """Write all details with tokens in place of ticket and booking numbers; return their keys, tokens and fares.
+
+    Tickets join to the originals that they replace by their tokens. Exports with the same ``secret`` join
+    too; without one, a new secret is drawn and forgotten, and nobody can make the tokens again.
+    """
+    secret, out_dir = secret or secrets.token_bytes(32), out_dir or work_dir(spark, "details_for_analysts")
+    details = L.detail_records(L.delivery_lines(*_inputs(spark, tables_dir)))
+    tokens = {"ticket": token("TICKET_ID", secret, "ticket"), "original_ticket": token("ORIGINAL_TICKET_ID", secret, "ticket"),
+              "booking": token("PNR_REFERENCE", secret, "booking")}
+    rest = [c for c in details.columns if c not in ("source", "line_number", *IDENTIFYING)]
+    write_raw(details.select("source", "line_number", *[c.alias(name) for name, c in tokens.items()], *rest), out_dir,
+              "errorifexists")
+    return spark.read.parquet(out_dir).select("source", "line_number", *tokens, "FARE_AMOUNT")
+
+
+def coupon_sales_mart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sales mart of all deliveries and return its facts joined to all dimensions."""
+    out_dir = out_dir or work_dir(spark, "sales_mart")
+    sales_mart.build(latest_coupons(spark, tables_dir, *sales_mart.FIELDS), out_dir)
+    return sales_mart.read(spark, out_dir)
+
+
 def curated_coupon_upsert(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Merge all deliveries into a curated coupon table, then merge them again (a no-op); return the table."""
     lines, files = _inputs(spark, tables_dir)
@@ -85,7 +118,3 @@ def curated_coupon_upsert(spark: SparkSession, tables_dir: str, path: str | None
     updates = C.application_order(L.detail_records(dl), L.header_ints(dl))
     C.merge_coupons(spark, path, updates)
     return C.merge_coupons(spark, path, updates)
-
-
-__all__ = ["landing_load", "landing_load_incremental", "raw_append_twice", "capped_detail_write",
-           "detail_partitioned_write", "curated_coupon_upsert", "DETAIL_TABLE_COLUMNS"]

@@ -19,6 +19,7 @@ from tarmac.operators import graphs as GR
 from tarmac.operators import sales as S
 from tarmac.operators.layouts import DETAIL, TRAILER
 from tarmac.operators.ranking import global_rank
+from tarmac.plans import curated as C
 from tarmac.sources import tables as T
 
 #: Run id and creation time used by the metadata report unless the caller gives others.
@@ -279,6 +280,15 @@ def ticket_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.ticket_itineraries(details(spark, tables_dir, *ROUTE, "TICKET_ID", "COUPON_NUMBER"))
 
 
+def latest_coupons(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """One row per ticket and coupon with the given fields of its latest detail."""
+    return C.latest_details(details(spark, tables_dir, "TICKET_ID", "COUPON_NUMBER", *fields), headers(spark, tables_dir), *fields)
+
+
+def ticket_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.ticket_connections(latest_coupons(spark, tables_dir, *S.CONNECTION_FIELDS))
+
+
 def incomplete_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.incomplete_tickets(details(spark, tables_dir, "TICKET_ID", "TRANSACTION_COUPON_TOTAL", "COUPON_NUMBER"))
 

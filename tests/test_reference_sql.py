@@ -3,11 +3,12 @@
 import pytest
 
 from compare import duckdb_rows, same_rows
-from tarmac.plans import landing_reports, log_reports
+from tarmac.plans import landing_jobs, landing_reports, log_reports
 from tarmac.plans.reference_sql import reference_queries
 
 TABLES = ["landing_lines", "landing_files", "load_audit", "message_log", "committed_offsets", "target_offsets"]
-JOBS = {**{n: getattr(landing_reports, n) for n in dir(landing_reports)},
+JOBS = {**{n: getattr(landing_jobs, n) for n in dir(landing_jobs)},
+        **{n: getattr(landing_reports, n) for n in dir(landing_reports)},
         **{n: getattr(log_reports, n) for n in dir(log_reports)}}
 
 
