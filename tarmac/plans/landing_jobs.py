@@ -14,8 +14,8 @@ from tarmac.functions.pseudonyms import token
 from tarmac.operators import landing as L
 from tarmac.plans import curated as C
 from tarmac.plans import landing_load as LL
-from tarmac.plans import sales_mart
-from tarmac.plans.landing_reports import latest_coupons
+from tarmac.plans import period_estimates, sales_mart
+from tarmac.plans.landing_reports import details, latest_coupons
 from tarmac.session import count_files, work_dir
 from tarmac.sinks.files import write_raw
 from tarmac.sources import tables as T
@@ -94,11 +94,11 @@ def pseudonymous_detail_export(spark: SparkSession, tables_dir: str, out_dir: st
     too; without one, a new secret is drawn and forgotten, and nobody can make the tokens again.
     """
     secret, out_dir = secret or secrets.token_bytes(32), out_dir or work_dir(spark, "details_for_analysts")
-    details = L.detail_records(L.delivery_lines(*_inputs(spark, tables_dir)))
+    rows = L.detail_records(L.delivery_lines(*_inputs(spark, tables_dir)))
     tokens = {"ticket": token("TICKET_ID", secret, "ticket"), "original_ticket": token("ORIGINAL_TICKET_ID", secret, "ticket"),
               "booking": token("PNR_REFERENCE", secret, "booking")}
-    rest = [c for c in details.columns if c not in ("source", "line_number", *IDENTIFYING)]
-    write_raw(details.select("source", "line_number", *[c.alias(name) for name, c in tokens.items()], *rest), out_dir,
+    rest = [c for c in rows.columns if c not in ("source", "line_number", *IDENTIFYING)]
+    write_raw(rows.select("source", "line_number", *[c.alias(name) for name, c in tokens.items()], *rest), out_dir,
               "errorifexists")
     return spark.read.parquet(out_dir).select("source", "line_number", *tokens, "FARE_AMOUNT")
 
@@ -110,6 +110,13 @@ def coupon_sales_mart(spark: SparkSession, tables_dir: str, out_dir: str | None
     return sales_mart.read(spark, out_dir)
 
 
+def period_ticket_estimates(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Summarise all new deliveries, then answer every carrier's spans of months from the summaries."""
+    path = path or work_dir(spark, "period_summaries")
+    period_estimates.add(details(spark, tables_dir, *period_estimates.FIELDS), path)
+    return period_estimates.spans(spark, path)
+
+
 def curated_coupon_upsert(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Merge all deliveries into a curated coupon table, then merge them again (a no-op); return the table."""
     lines, files = _inputs(spark, tables_dir)

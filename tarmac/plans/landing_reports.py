@@ -16,6 +16,7 @@ from tarmac.operators import landing as L
 from tarmac.operators import quality as Q
 from tarmac.operators import fare_model as FM
 from tarmac.operators import graphs as GR
+from tarmac.operators import revisions as RV
 from tarmac.operators import sales as S
 from tarmac.operators.layouts import DETAIL, TRAILER
 from tarmac.operators.ranking import global_rank
@@ -228,6 +229,10 @@ def revision_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.revision_restatements(d, headers(spark, tables_dir))
 
 
+def revision_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RV.field_changes(details(spark, tables_dir), _deliveries(spark, tables_dir))
+
+
 def agency_refund_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agencies whose monthly refund share stands out from the other agencies of that month."""
     d = L.detail_records(_lines(spark, tables_dir),

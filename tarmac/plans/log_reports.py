@@ -105,3 +105,29 @@ def partition_lag_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commit_cadence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each commit with the time since the previous one, offsets advanced and log messages in between."""
     return G.commit_cadence(T.committed_offsets(spark, tables_dir), T.message_log(spark, tables_dir))
+
+
+#: Spark SQL over both ledger views: partitions behind their target, with the hours since they were last committed.
+STALE_COMMITS = """
+WITH newest AS (
+    SELECT 'committed' AS ledger, topic, partitions, max_by(offset, struct(ts, offset)) AS offset, max(ts) AS ts
+    FROM IDENTIFIER(:committed) WHERE ts IS NOT NULL GROUP BY topic, partitions
+    UNION ALL
+    SELECT 'target', topic, partitions, max_by(offset, struct(ts, offset)), max(ts)
+    FROM IDENTIFIER(:target) WHERE ts IS NOT NULL GROUP BY topic, partitions
+)
+SELECT t.topic, t.partitions AS partition, c.ts AS committed_at, t.ts AS target_at,
+       t.offset - coalesce(c.offset, 0) AS pending,
+       (unix_micros(t.ts) - unix_micros(c.ts)) / 3.6e9D AS hours_behind
+FROM newest t LEFT JOIN newest c ON c.ledger = 'committed' AND c.topic = t.topic AND c.partitions = t.partitions
+WHERE t.ledger = 'target' AND t.offset > coalesce(c.offset, 0)
+"""
+
+
+def stale_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions whose archive is behind its target, by how old the last commit was when the target was set.
+
+    A query in SQL over the ledgers as views, as an operator would type it.
+    """
+    committed, target = G.register_ledgers(*_ledgers(spark, tables_dir))
+    return spark.sql(STALE_COMMITS, args={"committed": committed, "target": target})

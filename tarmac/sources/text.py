@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.landing import is_delivery_path
+from tarmac.session import stored
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -67,7 +68,8 @@ def number_lines(raw: DataFrame, root_uri: str) -> DataFrame:
     w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_block", "_first",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    numbered = raw.join(offsets, ["_path", "_block"])
+    # Written first, so that Spark sees how few rows these are and leaves the text where it is.
+    numbered = raw.join(stored(offsets, "text-splits"), ["_path", "_block"])
     return numbered.select(relative_path(F.col("_path"), root_uri).alias("source"),
                            (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_number"),
                            "value")

@@ -7,6 +7,7 @@ from tarmac.operators.layouts import DETAIL
 from tarmac.plans import archive as A
 from tarmac.plans import landing_reports as LR
 from tarmac.sources import tables as T
+from tarmac.sources.text import read_lines
 
 
 def _plan(df) -> str:
@@ -49,3 +50,19 @@ def test_unused_detail_fields_leave_the_plan(spark, tables):
     plan = narrow._jdf.queryExecution().optimizedPlan().toString()
     assert "TICKET_ID" not in plan and "FLIGHT_DATE" not in plan
     assert len(DETAIL.column_names) == 80
+
+
+def test_numbering_lines_leaves_their_text_in_place(spark, scratch):
+    spark.range(20_000).select(F.lit("x" * 100)).coalesce(1).write.text(f"{scratch}/in")
+    settings = {"spark.sql.files.maxPartitionBytes": "200000", "spark.sql.autoBroadcastJoinThreshold": "100000"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        lines = read_lines(spark, f"{scratch}/in", deliveries_only=False)
+        assert sorted(r[0] for r in lines.select("line_number").collect()) == list(range(1, 20_001))
+        plan = _plan(lines)
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
