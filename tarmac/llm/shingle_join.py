@@ -10,8 +10,8 @@ The result is exact:
 * Equal sets form a class, found by their digest, and only classes are compared.
 * Under every signature the classes are compared with one of them, the centre. Those not connected
   by that get narrower keys, from the shingles in which they differ from the centre.
-* Under these keys classes are compared with a growing number of centres, until all are compared or
-  connected. Classes already connected are not compared.
+* Under these keys classes are compared with a growing number of centres, until all that have to be are
+  compared or connected. Classes already connected are not compared.
 * Shingle sets are compared whole, and components are followed to their smallest document id.
 
 A document without words has an empty set and links with nothing. Rows that share an id count as one
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import documents, hashing
@@ -38,6 +38,8 @@ THIRDS = 3
 BAND = 1.5
 #: Bits of the fixed-size filter that keeps most documents without candidates from being hashed again.
 FILTER_BITS = 2**26
+#: Classes around a centre by which its common shingles are told, an even number.
+WITNESSES = 12
 
 
 def bands(size: int, percent: int) -> list[tuple[int, int]]:
@@ -134,11 +136,12 @@ def links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataF
     centres = 1
     while True:
         named = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = named.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
+        apart = named.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b"),
+                                         F.bool_or("near").alias("open")).where("a < b and open")
         named = stored(named.join(apart.select("key"), "key", "left_semi"), "members")
         if named.isEmpty():
             return roots
-        centre = (named.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("draw"))
+        centre = (named.where("near").groupBy("key", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("draw"))
                   .agg(F.min(F.struct("node", "root")).alias("centre"))
                   .select("key", F.col("centre.node").alias("centre"), F.col("centre.root").alias("centre_root")))
         pairs = (named.join(centre, "key").where("root != centre_root")
@@ -148,7 +151,7 @@ def links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataF
         tested = tested.unionByName(pairs)
         similar = compared(pairs, sets, percent).where("similar").select("a", "b")
         roots = component_roots(roots.toDF("a", "b").unionByName(similar), "a", "b")
-        members = named.select("key", "node").join(
+        members = named.select("key", "node", "near").join(
             centre.select("key", F.col("centre").alias("node")), ["key", "node"], "left_anti")
         centres *= 4
 
@@ -160,26 +163,48 @@ def _around_centres(members: DataFrame, sets: DataFrame, percent: int) -> tuple[
     Let D(x) be the shingles in which x differs from the centre. If x and y are similar and D(x) and D(y)
     have nothing in common, then both are similar to the centre, and connected. Otherwise they share a
     shingle among the first few of D(x) and of D(y), in any order fit for both: no more shingles of
-    D(x) can come before the first shared one than x and y may differ in. With the shingles that the
-    centre lacks first, which are mostly an edited copy's own, few classes share a key.
+    D(x) can come before the first shared one than x and y may differ in. First in the order are those that
+    the centre lacks and that are not ``common`` around it, then common ones that the class lacks. They are
+    mostly an edited copy's own changes, so few classes share a key.
+
+    If x and y differ in k shingles, the smaller of D(x) and D(y) has the first shared one among its first
+    k / 2 + 1 at most. So of two classes under a key, one has it that near the start, and classes that have
+    it further on need no comparison with each other. Copies that lack the same words of the centre, but
+    are too different to link, mostly meet there.
     """
     busy = members.groupBy("node").agg(F.count("*").alias("keys"))
     centre = (members.join(busy, "node").groupBy("key").agg(F.min(F.struct(-F.col("keys"), "node")).alias("centre"))
               .select("key", F.col("centre.node").alias("a")))
     pairs = (members.join(centre, "key").where("node != a").select("a", F.col("node").alias("b")).distinct())
-    differing = F.concat(F.array_except("b_set", "a_set"), F.array_except("a_set", "b_set"))
+    centres = common(pairs, sets).join(sets.toDF("a", "a_set"), "a")
+    added, lacking = F.array_except("b_set", "a_set"), F.array_except("a_set", "b_set")
+    differing = F.concat(F.array_except(added, "common"), F.array_intersect(lacking, "common"),
+                         F.array_intersect(added, "common"), F.array_except(lacking, "common"))
     most = F.floor(F.size("b_set") * (100 - percent) / percent).cast("int")
-    found = stored(compared(pairs, sets, percent).select(
-        "a", "b", "similar", F.slice(differing, 1, most + 1).alias("differing")), "compared")
-    keys = found.select(F.col("b").alias("node"), "a", F.explode("differing").alias("shingle"))
+    found = stored(compared(pairs, sets, percent, centres).select(
+        "a", "b", "similar", F.slice(differing, 1, most + 1).alias("differing"), most.alias("most")), "compared")
+    keys = found.select(F.col("b").alias("node"), "a", F.posexplode("differing").alias("place", "shingle"),
+                        F.floor(F.col("most") / 2).alias("half"))
     tested = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return (tested, component_roots(found.where("similar"), "a", "b"),
-            keys.select(F.xxhash64("a", "shingle").alias("key"), "node"))
+            keys.select(F.xxhash64("a", "shingle").alias("key"), "node", (F.col("place") <= F.col("half")).alias("near")))
 
 
-def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Adds both sets of the pairs ``a``, ``b``, and whether they share at least ``percent`` of their union."""
-    both = (pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+def common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each centre ``a``, shingles that both of any two neighbours among its first few classes have."""
+    first = F.row_number().over(Window.partitionBy("a").orderBy("b"))
+    few = pairs.withColumn("place", first).where(F.col("place") <= WITNESSES).join(sets.toDF("b", "b_set"), "b")
+    held = few.groupBy("a").agg(*[F.max(F.when(F.col("place") == i + 1, F.col("b_set"))).alias(f"s{i}") for i in range(WITNESSES)])
+    both = [F.coalesce(F.array_intersect(f"s{i}", f"s{i + 1}"), F.array().cast("array<long>")) for i in range(0, WITNESSES, 2)]
+    return held.select("a", F.array_distinct(F.concat(*both)).alias("common"))
+
+
+def compared(pairs: DataFrame, sets: DataFrame, percent: int, centres: DataFrame | None = None) -> DataFrame:
+    """Adds both sets of the pairs ``a``, ``b``, and whether they share at least ``percent`` of their union.
+
+    ``centres`` may give the sets of all ``a``, with more columns to add.
+    """
+    both = (pairs.join(centres or sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
             .withColumn("shared", F.size(F.array_intersect("a_set", "b_set"))))
     return both.withColumn("similar", 100 * F.col("shared") >= percent * (
         F.size("a_set") + F.size("b_set") - F.col("shared")))

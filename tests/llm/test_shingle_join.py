@@ -56,6 +56,31 @@ def test_components_equal_all_pairs(corpus, size, percent):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(shingles(text, size)) for text in texts]
 
 
+def test_near_copies_that_do_not_link_are_not_all_compared(corpus, monkeypatch):
+    """Copies of one text with five other words each: any two are just too different."""
+    compared_pairs, compare = [], shingle_join.compared
+
+    def counting(pairs, *args):
+        compared_pairs.append(pairs.count())
+        return compare(pairs, *args)
+
+    monkeypatch.setattr(shingle_join, "compared", counting)
+    totals = []
+    for copies in (150, 600):
+        rng = random.Random(copies)
+        texts = []
+        for i in range(copies):
+            words = [f"w{n}" for n in range(200)]
+            for place in rng.sample(range(200), 5):
+                words[place] = f"x{i}-{place}"
+            texts.append(" ".join(words))
+        compared_pairs.clear()
+        found = shingle_join.components(corpus(texts)).collect()
+        assert all(r.component_id == r.doc_id for r in found)
+        totals.append(sum(compared_pairs))
+    assert totals[0] < 150 * 149 / 2 / 4 and totals[1] < 600 * 599 / 2 / 7
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b c", 5), (1, "a b c", 6), (None, "a b c", 7), (2, None, 8), (0, "x y z", 9)],
                                  "doc_id long, text string, node int")
