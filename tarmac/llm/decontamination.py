@@ -8,8 +8,9 @@ enough bins for a given miss rate, more of them the shorter the item and the lon
 For candidates, the item's shingles found in the document are counted exactly.
 
 Items are sent to the workers in blocks of bounded size, so a large benchmark takes more passes, not
-more memory. Items or documents of fewer than five words count as one shingle; a null or empty text
-has none and matches nothing. Repeated rows are matched each by itself. Other columns are not read.
+more memory. An item of fewer than five words is one shingle of its own length, and is looked up among all
+runs of so many words. A null or empty text has no shingles and matches nothing. Repeated rows are matched,
+and removed, each by itself, whatever their ids. ``held_items`` reads no other columns.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import documents, hashing
-from tarmac.session import stored
 
 SHINGLE = 5
 #: Share of an item's shingles that a document must hold, in percent.
@@ -39,8 +39,14 @@ class Items:
 
     def __init__(self, ids: list, texts: list[bytes], percent: int):
         sets = hashing.shingle_sets(texts, SHINGLE)
-        self.ids = [i for i, s in zip(ids, sets) if len(s)]
-        self.sets = [s for s in sets if len(s)]
+        sizes = np.diff(hashing.word_hashes(texts)[1]).tolist()
+        #: For each number of words below a shingle's, the items that have so many, by their hash.
+        self.short: dict[int, dict[int, list]] = {}
+        for i, shingles, size in zip(ids, sets, sizes):
+            if 0 < size < SHINGLE:
+                self.short.setdefault(size, {}).setdefault(int(shingles[0]), []).append(i)
+        self.ids = [i for i, size in zip(ids, sizes) if size >= SHINGLE]
+        self.sets = [s for s, size in zip(sets, sizes) if size >= SHINGLE]
         self.needed = [-(-percent * len(s) // 100) for s in self.sets]
         groups: dict[int, list[int]] = {}
         for i, needed in enumerate(self.needed):
@@ -81,33 +87,47 @@ class Items:
                 yield self.ids[i], len(self.sets[i]), shared
 
 
+    def held(self, texts: list[bytes]) -> list[list[tuple]]:
+        """For each text, (item id, its shingles, those in the text) for every item that it holds."""
+        found = [list(self.matches(shingles)) for shingles in hashing.shingle_sets(texts, SHINGLE)]
+        for size, items in self.short.items():
+            hashes = np.array(list(items), np.uint64)
+            for rows, shingles in zip(found, hashing.shingle_sets(texts, size)):
+                rows += [(i, 1, 1) for hit in hashes[np.isin(hashes, shingles)].tolist() for i in items[hit]]
+        return found
+
+
 def smallest(shingles: np.ndarray, shift: int) -> np.ndarray:
     """The smallest hash of each bin of an ascending set, where a bin is the hash without ``shift`` low bits."""
     bins = shingles >> np.uint64(min(shift, 63))
     return shingles[np.concatenate(([True], bins[1:] != bins[:-1]))]
 
 
+def blocks(items: DataFrame, percent: int) -> Iterator[Items]:
+    """The items with a text, in blocks of bounded size."""
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    count = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
+    for block in range(count):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).where("text is not null").collect()
+        yield Items([row.item_id for row in rows], [row.text.encode() for row in rows], percent)
+
+
 def held_items(docs: DataFrame, items: DataFrame, percent: int = CONTAINED) -> DataFrame:
     """Pairs of a document and an item it holds: ``doc_id``, ``item_id``, ``item_shingles``, ``shared``."""
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     found = None
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        part = _held(docs, chosen.where("text is not null").collect(), percent)
+    for block in blocks(items, percent):
+        part = _held(docs, block)
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def _held(docs: DataFrame, items: list, percent: int) -> DataFrame:
-    sent = docs.sparkSession.sparkContext.broadcast(
-        Items([row.item_id for row in items], [row.text.encode() for row in items], percent))
+def _held(docs: DataFrame, block: Items) -> DataFrame:
+    sent = docs.sparkSession.sparkContext.broadcast(block)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in documents.slices(batches):
-            sets = hashing.shingle_sets(documents.text_bytes(batch), SHINGLE)
-            rows = [(doc_id, *match) for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), sets)
-                    for match in sent.value.matches(shingles)]
+            rows = [(doc_id, *match) for doc_id, matches in zip(batch.column("doc_id").to_pylist(),
+                                                                sent.value.held(documents.text_bytes(batch))) for match in matches]
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns],
                                              ["doc_id", "item_id", "item_shingles", "shared"])
@@ -120,8 +140,22 @@ def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return held_items(documents.read(spark, tables_dir), documents.read(spark, tables_dir, "benchmark"))
 
 
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows and columns of ``docs`` that hold no item."""
-    # Once written, the few ids have a known size, and Spark need not move the texts to join them.
-    leaks = stored(held_items(docs, items).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, items: DataFrame, percent: int = CONTAINED) -> DataFrame:
+    """The rows and columns of ``docs`` that hold no item.
+
+    Each row is judged where it is read, by its own text alone; nothing is moved or joined.
+    """
+    for block in blocks(items, percent):
+        docs = _without(docs, block)
+    return docs
+
+
+def _without(docs: DataFrame, block: Items) -> DataFrame:
+    sent = docs.sparkSession.sparkContext.broadcast(block)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in documents.slices(batches):
+            texts = [text or b"" for text in documents.text_bytes(batch)]
+            yield batch.filter(pa.array([not matches for matches in sent.value.held(texts)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -8,6 +8,13 @@ def shingles(text: str | None) -> set:
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def holds(text: str | None, item: str) -> bool:
+    """Whether a text holds most shingles of an item, or all words of a short one in a row."""
+    if len(item.split()) < 5:
+        return f" {item.lower()} " in f" {' '.join((text or '').lower().split())} "
+    return len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item))
+
+
 def test_pairs_equal_a_comparison_of_all(corpus, spark, monkeypatch):
     rng = random.Random(7)
     words = [f"w{i}" for i in range(3000)]
@@ -23,7 +30,8 @@ def test_pairs_equal_a_comparison_of_all(corpus, spark, monkeypatch):
                 texts.append(" ".join(text))
                 part = part[:rng.randint(len(part) * 7 // 10, len(part))]
     expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
-                if item and len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item))}
+                if item and holds(text, item)}
+    assert {(2, 2), (3, 2)} <= expected
     table = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     for block in (decontamination.BLOCK_CHARS, 1000):
         monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
@@ -37,3 +45,12 @@ def test_empty_tables(corpus, spark):
     none = spark.createDataFrame([], "item_id int, text string")
     assert decontamination.held_items(corpus(["a b c d e f"]), none).count() == 0
     assert decontamination.held_items(corpus(["a"]).limit(0), none).count() == 0
+
+
+def test_only_rows_that_hold_an_item_go(spark):
+    item, other = "a b c d e f g", "some clean text of more than five words"
+    rows = [(1, item, 5), (1, other, 6), (None, f"x {item}", 7), (None, other, 8), (2, None, 9), (2, None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shared int")
+    table = spark.createDataFrame([(1, item)], "item_id int, text string")
+    kept = decontamination.without_leaks(docs, table)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, rows[1:2] + rows[3:])) and kept.columns == docs.columns
