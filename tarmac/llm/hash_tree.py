@@ -22,6 +22,8 @@ from tarmac.llm import documents
 
 #: Documents for which one task numbers the slots, about, over all shards.
 BLOCK_ROWS = 200_000
+#: Shards that a tree is laid out for; those added later open regions of their own.
+FIRST_SHARDS = 16
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,14 @@ def with_new_shard(tree: Node, shard: int, weight: float = 1.0) -> Node:
     return Node(tree.name, (*tree.children, Node(f"region-of-{shard}", (rack,))))
 
 
+def grown_tree(shards: int, first: int = FIRST_SHARDS) -> Node:
+    """The tree of so many shards, laid out for the ``first`` ones and grown by one shard at a time."""
+    tree = balanced_tree(min(shards, first))
+    for shard in range(first, shards):
+        tree = with_new_shard(tree, shard)
+    return tree
+
+
 def shard_of(key: Column, tree: Node) -> Column:
     """The shard number that ``key`` is placed in."""
     if not tree.children:
@@ -92,13 +102,14 @@ def with_slots(placed: DataFrame, order: list[str], block_rows: int = BLOCK_ROWS
             .drop("_block", "_rank", "_start"))
 
 
-def place(docs: DataFrame, shards: int = 16) -> DataFrame:
+def place(docs: DataFrame, shards: int = 16, first: int = FIRST_SHARDS) -> DataFrame:
     """Each document's size and checksum, its shard and slot, and its shard if one more is added.
 
     ``size`` is the text's UTF-8 bytes plus one; ``law`` says which rule holds, here that the id and
-    the number of shards alone decide.
+    the number of shards alone decide. From ``first`` shards on, ``grown_shard`` is the ``shard`` that the
+    same document gets with one shard more; to start with fewer, say so by ``first`` and keep it.
     """
-    tree = balanced_tree(shards)
+    tree = grown_tree(shards, first)
     data = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
     placed = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(data) + 1).cast("long").alias("size"),

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import hash_tree
@@ -41,3 +42,13 @@ def test_changed_weight_moves_rows_only_with_its_subtree(spark):
 
 def test_empty_table(spark):
     assert hash_tree.place(spark.createDataFrame([], "doc_id long, text string, shard int")).count() == 0
+
+
+@pytest.mark.parametrize(("shards", "first"), [(16, 16), (17, 16), (3, 2)])
+def test_one_more_shard_takes_rows_only_into_itself(spark, shards, first):
+    docs = spark.range(20_000).selectExpr("id doc_id", "'x' text")
+    before = {r.doc_id: r for r in hash_tree.place(docs, shards, first).collect()}
+    after = {r.doc_id: r.shard for r in hash_tree.place(docs, shards + 1, first).collect()}
+    assert after == {i: r.grown_shard for i, r in before.items()}
+    moved = [i for i, r in before.items() if r.shard != after[i]]
+    assert {after[i] for i in moved} == {shards} and 0.8 < len(moved) * (shards + 1) / 20_000 < 1.2
