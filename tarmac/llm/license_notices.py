@@ -79,10 +79,15 @@ GNU = [
     ("AGPL-3.0", "Affero ", "3", "19 November 2007", "2007"),
 ]
 
-NOTICES = [
+#: What may follow the identifier of a GNU licence in an SPDX line.
+GNU_ENDINGS = ("", "-only", "-or-later")
+
+WORDINGS = [
     ("MIT", MIT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
+    ("MIT", "The MIT License (MIT)"),
+    ("MIT", "MIT License Copyright (c)"),
     ("ISC", ISC),
     ("BSD-2-Clause", BSD),
     ("BSD-3-Clause", f"{BSD} {BSD_ENDORSEMENT}"),
@@ -122,3 +127,7 @@ otherwise making the Covered Code available to a third party."""),
         f"This work is licensed under a Creative Commons {long.replace('Derivatives', 'Derivs')} 3.0 Unported License.",
         f"Creative Commons Legal Code {long.replace('Derivatives', 'Derivs')} 3.0 Unported")),
 ]
+
+#: All wordings, and the line by which source files name each of these licences.
+NOTICES = WORDINGS + [(name, f"SPDX-License-Identifier: {name}{ending}") for name in dict.fromkeys(name for name, _ in WORDINGS)
+                      for ending in (GNU_ENDINGS if "GPL" in name or "GFDL" in name else ("",))]

@@ -5,6 +5,9 @@ in both are anchors; the longest run of anchors in the same order in both is kep
 them are aligned in the same way, where further words have become unique. The coverage of a notice is
 the part of its words that the alignment finds in the text.
 
+A find may lack a few words, but none that tells licences apart: the version, or a word like "Lesser" or
+"NonCommercial". Versions with and without ``.0`` or a leading ``v`` are the same word.
+
 A text is aligned in windows half as long again as the notice, so repeated notices don't hide each
 other, and only where enough of the notice's words are near. Of overlapping finds the one with most
 words found stays, then the best covered, so a notice that adds words to another is told from it. Null
@@ -29,6 +32,11 @@ from tarmac.llm.license_notices import NOTICES
 #: Least part of a notice's words that a find covers.
 COVERED = 0.85
 WORD = re.compile(r"[^\W_]+(?:[.+-][^\W_]+)*")
+VERSION = re.compile(r"v?([0-9]+(?:\.[1-9][0-9]*)?)(?:\.0)?")
+#: The end of a licence's identifier that says its version, or how many clauses it has.
+VERSION_OF = re.compile(r"-([0-9.]+)$|([0-9]-clause)$")
+#: Words by which licences of one family differ.
+TELLING = re.compile(r"lesser|library|affero|attribution.*|by(-.*)?")
 
 
 class Find(NamedTuple):
@@ -40,6 +48,13 @@ class Find(NamedTuple):
     end: int
 
 
+def plain(word: str) -> str:
+    """A word in small letters, a version in its shortest form."""
+    word = word.lower()
+    version = VERSION.fullmatch(word) if word[-1:].isdigit() else None
+    return version[1] if version else word
+
+
 def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     """Positions of equal words in both lists, rising in both."""
     found, gaps = [], [(0, len(text), 0, len(notice))]
@@ -78,22 +93,31 @@ class Notice(NamedTuple):
     words: list[str]
     distinct: frozenset[str]
     may_miss: int
+    #: Places of words that must be found.
+    needed: frozenset[int]
 
 
 @lru_cache(maxsize=8)
 def _notices(notices: tuple[tuple[str, str], ...]) -> list[Notice]:
-    split = [(name, WORD.findall(wording.lower())) for name, wording in notices]
-    return [Notice(name, words, frozenset(words), int((1 - COVERED) * len(words))) for name, words in split]
+    found = []
+    for name, wording in notices:
+        words = [plain(word) for word in WORD.findall(wording)]
+        version = VERSION_OF.search(name.lower())
+        version = plain(version[1] or version[2]) if version else None
+        needed = {i for i, word in enumerate(words) if TELLING.fullmatch(word)} | (
+            {words.index(version)} if version in words else set())
+        found.append(Notice(name, words, frozenset(words), int((1 - COVERED) * len(words)), frozenset(needed)))
+    return found
 
 
 def scan(text: str, notices: tuple[tuple[str, str], ...] = tuple(NOTICES)) -> list[Find]:
     """The notices found in a text, in order."""
-    present = set(WORD.findall(text.lower()))
+    present = {plain(word) for word in set(WORD.findall(text))}
     likely = [n for n in _notices(notices) if len(n.distinct - present) <= n.may_miss]
     if not likely:
         return []
     matches = list(WORD.finditer(text))
-    words = [match[0].lower() for match in matches]
+    words = [plain(match[0]) for match in matches]
     places: dict[str, list[int]] = {}
     for i, word in enumerate(words):
         places.setdefault(word, []).append(i)
@@ -110,7 +134,7 @@ def scan(text: str, notices: tuple[tuple[str, str], ...] = tuple(NOTICES)) -> li
             if len(notice.distinct.difference(window)) > notice.may_miss:
                 continue
             pairs = align(window, notice.words)
-            if len(pairs) >= size - notice.may_miss:
+            if len(pairs) >= size - notice.may_miss and notice.needed <= {k for _, k in pairs}:
                 first, last = matches[start + pairs[0][0]], matches[start + pairs[-1][0]]
                 find = Find(notice.license, len(pairs) / size, first.start(), last.end())
                 finds.append((find.coverage, len(pairs), find))

@@ -73,6 +73,22 @@ def test_licences_that_share_wording(name, text):
     assert [find.license for find in license_scan.scan(text)] == [name]
 
 
+@pytest.mark.parametrize("text", [
+    "Licensed under the Apache License, Version 1.1.", APACHE.replace("2.0", "1.1"), "Licensed under the BSD 4-Clause License.",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 2.5 International License.",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 2.0 Unported License.",
+    "SPDX-License-Identifier: MIT-0", GPL.format(4)])
+def test_other_versions_are_not_taken_for_known_ones(text):
+    assert license_scan.scan(text) == []
+
+
+@pytest.mark.parametrize(("name", "text"), [
+    ("MIT", "# SPDX-License-Identifier: MIT"), ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+    ("MIT", "MIT License\n\nCopyright (c) 2020 Example"), ("GPL-3.0", GPL.format("3.0")), ("Apache-2.0", "Licensed under the Apache License, version 2.")])
+def test_headings_lines_and_short_versions(name, text):
+    assert [find.license for find in license_scan.scan(text)] == [name]
+
+
 def test_table(corpus):
     found = license_scan.notices_in(corpus([None, "", "é Licensed under CC BY-NC 4.0.", "x"])).collect()
     assert [tuple(r) for r in found] == [(2, "CC-BY-NC-4.0", 1.0, 2, 29)]
