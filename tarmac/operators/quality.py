@@ -7,11 +7,12 @@ so a hash collision can never produce a wrong answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import fields as R
-from tarmac.operators.landing import detail_lines, int_as_date, is_detail_line, is_trailer_line
+from tarmac.operators.landing import detail_lines, detail_records, int_as_date, is_detail_line, is_trailer_line
+from tarmac.operators.layouts import DETAIL, Field, Layout
 from tarmac.session import checkpoint_root, stored
 
 
@@ -102,3 +103,41 @@ def completeness_by_system(headers: DataFrame, listing: DataFrame, days_allowed:
         F.col("first_arrival").isNotNull().cast("long").alias("received"),
         F.coalesce(F.col("first_arrival") >= deadline, F.lit(False)).cast("long").alias("late"),
         F.col("first_arrival").isNull().cast("long").alias("missing"), "first_arrival")
+
+
+def field_profile(lines: DataFrame) -> DataFrame:
+    """How well each delivery fills each detail field, next to all other deliveries.
+
+    A value is filled if it is neither NULL nor blank, and unreadable if a number or date field has
+    characters but no value. Numbers and dates are compared as decoded, texts trimmed. Rows are first
+    counted by delivery, field and value, which combines before the shuffle, so neither a large delivery nor a
+    common value falls to one task.
+    """
+    fields = [f for f in DETAIL.fields if f.names != ("RECORD_IDENTIFIER",)]
+    typed = {f.names[0] for f in fields if f.rule in ("int", "amount", "date")}
+    raw = tuple(Field((f"{f.names[0]} as text",), f.start, f.end) for f in fields if f.names[0] in typed)
+    decoded = detail_records(lines, Layout(DETAIL.name, (*fields, *raw), DETAIL.min_length), keep=("source",))
+    names = [name for f in fields for name in f.names]
+
+    def entry(f: Field, name: str) -> Column:
+        value = F.col(f"`{name}`")
+        if f.rule == "amount":
+            value = value + F.lit(0.0)  # -0 equals 0
+        text = F.nullif(R.trimmed(value.cast("string")), F.lit(""))
+        unreadable = value.isNull() & (R.trimmed(f"`{name} as text`") != "") if name in typed else F.lit(False)
+        return F.struct(text.alias("value"), unreadable.alias("unreadable"))
+
+    entries = F.array(*[entry(f, name) for f in fields for name in f.names])
+    values = (decoded.select("source", F.posexplode(entries).alias("place", "entry"))
+              .groupBy("source", "place", "entry.value", "entry.unreadable").agg(F.count("*").alias("rows")))
+    filled = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
+    profile = stored(values.groupBy("source", "place").agg(
+        F.sum("rows").alias("records"), F.sum(filled).alias("filled"),
+        F.sum(F.when(F.col("unreadable"), F.col("rows")).otherwise(0)).alias("unreadable"),
+        F.count("value").alias("distinct_values")), "field-profile")
+    totals = profile.groupBy("place").agg(F.sum("records").alias("all_records"), F.sum("filled").alias("all_filled"))
+    others = F.col("all_records") - F.col("records")
+    return profile.join(totals, "place").select(
+        "source", F.get(F.array(*map(F.lit, names)), "place").alias("field"), "records", "filled", "unreadable",
+        "distinct_values", (F.col("filled") / F.col("records")).alias("filled_share"),
+        F.when(others > 0, (F.col("all_filled") - F.col("filled")) / others).alias("others_share"))

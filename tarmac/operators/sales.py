@@ -260,6 +260,44 @@ def ticket_connections(coupons: DataFrame) -> DataFrame:
             .select("TICKET_ID", "COUPON_NUMBER", "airport", (F.col("next.leaves") - F.col("lands")).alias("ground_minutes")))
 
 
+#: Detail fields that ``unflown_liability`` reads.
+LIABILITY_FIELDS = ("TICKETING_CARRIER_VALIDATING_SUPP_CODE", "CURRENCY_TYPE", "TRANSACTION_CODE", "FARE_AMOUNT", "DATE_OF_ISSUE",
+                    "FLIGHT_DATE", "ORIGINAL_TICKET_ID")
+
+
+def unflown_liability(coupons: DataFrame) -> DataFrame:
+    """Fares sold but not yet flown or returned, by validating carrier, currency and month.
+
+    ``coupons`` has one row per ticket and coupon. A coupon is sold (code I or E) in the month of issue. It is
+    returned when another ticket refunds or exchanges its ticket before the flight, and otherwise flown on the
+    day of the flight; neither comes before the sale. Months without a change have no row.
+    """
+    c = coupons.select("TICKET_ID", *[code(name).alias(name) for name in ("TRANSACTION_CODE", "ORIGINAL_TICKET_ID")],
+                       code("TICKETING_CARRIER_VALIDATING_SUPP_CODE").alias("carrier"), code("CURRENCY_TYPE").alias("currency"),
+                       money("FARE_AMOUNT").alias("fare"), F.col("DATE_OF_ISSUE").alias("issued"),
+                       F.col("FLIGHT_DATE").alias("flight"))
+    back = (c.where(F.col("TRANSACTION_CODE").isin("R", "E") & (F.col("ORIGINAL_TICKET_ID") != "")
+                    & (F.col("ORIGINAL_TICKET_ID") != F.col("TICKET_ID")))
+            .groupBy(F.col("ORIGINAL_TICKET_ID").alias("TICKET_ID")).agg(F.min("issued").alias("given_back")))
+    sold = (c.where(F.col("TRANSACTION_CODE").isin("I", "E")).dropna(subset=["fare", "issued", "flight"])
+            .join(back, "TICKET_ID", "left").withColumn("returned", F.coalesce(F.col("given_back") < F.col("flight"), F.lit(False))))
+    end = F.greatest("issued", F.when(F.col("returned"), F.col("given_back")).otherwise(F.col("flight")))
+
+    def change(day: Column, kind: Column) -> Column:
+        return F.struct(F.trunc(day, "month").alias("month"), kind.alias("kind"))
+
+    changes = F.array(change(F.col("issued"), F.lit("sold")),
+                      change(end, F.when(F.col("returned"), "returned").otherwise("flown")))
+    months = (sold.select("carrier", "currency", "fare", F.explode(changes).alias("change"))
+              .groupBy("carrier", "currency", "change.month")
+              .agg(*[F.sum(F.when(F.col("change.kind") == kind, F.col("fare")).otherwise(0)).cast(MONEY).alias(kind)
+                     for kind in ("sold", "flown", "returned")]))
+    change_of_month = F.col("sold") - F.col("flown") - F.col("returned")
+    sofar = F.sum(change_of_month).over(Window.partitionBy("carrier", "currency").orderBy("month"))
+    return months.select("carrier", "currency", "month", (sofar - change_of_month).cast(MONEY).alias("opening"), "sold", "flown",
+                         "returned", sofar.cast(MONEY).alias("closing"))
+
+
 def incomplete_tickets(details: DataFrame) -> DataFrame:
     """Tickets whose distinct coupon numbers differ from 1..declared coupon total."""
     per = (details.select(code("TICKET_ID").alias("TICKET_ID"),

@@ -294,6 +294,16 @@ def ticket_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.ticket_connections(latest_coupons(spark, tables_dir, *S.CONNECTION_FIELDS))
 
 
+def unflown_ticket_liability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money taken for coupons not yet flown, rolled forward by month."""
+    return S.unflown_liability(latest_coupons(spark, tables_dir, *S.LIABILITY_FIELDS))
+
+
+def delivery_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled, unreadable and different values of every detail field in every delivery."""
+    return Q.field_profile(_lines(spark, tables_dir))
+
+
 def incomplete_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.incomplete_tickets(details(spark, tables_dir, "TICKET_ID", "TRANSACTION_COUPON_TOTAL", "COUPON_NUMBER"))
 
