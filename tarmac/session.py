@@ -89,6 +89,12 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the store it belongs to, which for a bare path is the cluster's default."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
