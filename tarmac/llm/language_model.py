@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import documents, hashing
-from tarmac.session import is_local_path, local_path, work_dir
+from tarmac.session import is_local_path, local_path, qualified, work_dir
 
 END = np.uint64(0x5851F42D4C957F2D)
 #: Characters of training text, about, for each part of the model.
@@ -37,6 +37,8 @@ COMMON = 5_000
 COMBINED_TOKENS = 3_000_000
 #: What is summed for each word, in this order.
 SUMS = ("count", "followers1", "followers2", "followers3", "predecessors")
+#: What the parts hold.
+KINDS = ("bigrams", "words")
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,7 @@ class Model:
     discounts: tuple[float, ...]
     word_discounts: tuple[float, ...]
     left_over: float
+    written: dict[str, frozenset[int]]
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,7 +136,7 @@ def common_words(texts: DataFrame) -> np.ndarray:
 def build(texts: DataFrame) -> Model:
     """Counts the ``text`` of all rows and writes the model to the shared folder."""
     spark = texts.sparkSession
-    path = work_dir(spark, "language-model")
+    path = qualified(spark, work_dir(spark, "language-model"))
     if not is_local_path(path):
         raise ValueError(f"workers can't map files at {path}; spark.checkpoint.dir must name a mounted folder")
     folder = local_path(path)
@@ -180,9 +183,10 @@ def build(texts: DataFrame) -> Model:
         words, *sums = summed(_unpacked(table, "words", "u8"), *(_unpacked(table, name, "i8") for name in SUMS))
         _write(folder, "words", int(table.column("part")[0].as_py()), words, np.stack(sums, axis=1))
         before = sums[-1]
-        sizes = np.sum([s for s in table.column("sizes").to_pylist() if s] or [[0] * 4], axis=0)
+        merged = [s for s in table.column("sizes").to_pylist() if s]
+        sizes = np.sum(merged or [[0] * 4], axis=0)
         totals = [sums[0].sum(), len(words), before.sum(), *sizes, *((before == n).sum() for n in (1, 2, 3, 4)),
-                  (before >= 3).sum()]
+                  (before >= 3).sum(), len(merged), 1]
         return pa.table({"place": pa.array(range(len(totals)), pa.int64()),
                          "total": pa.array([int(t) for t in totals], pa.int64())})
 
@@ -191,12 +195,16 @@ def build(texts: DataFrame) -> Model:
               .groupBy("part").applyInArrow(merge, f"part long, {packed}, sizes array<long>")
               .groupBy("part").applyInArrow(finish, "place long, total long")
               .groupBy("place").agg(F.sum("total").alias("total")).collect())
-    total = [0] * 12
+    total = [0] * 14
     for row in totals:
         total[row.place] = row.total
+    written = _written(folder)
+    if [len(written[kind]) for kind in KINDS] != total[12:]:
+        raise FileNotFoundError(f"parts of the language model are missing in {folder}; it must be one folder for all workers")
     off = discounts(np.array(total[7:11]))
     left_over = (off[0] * total[7] + off[1] * total[8] + off[2] * total[11]) / max(1, total[2])
-    return Model(folder, parts, common, total[0], total[1], total[2], discounts(np.array(total[3:7])), off, left_over)
+    return Model(folder, parts, common, total[0], total[1], total[2], discounts(np.array(total[3:7])), off, left_over,
+                 written)
 
 
 def _write(folder: str, kind: str, part: int, keys: np.ndarray, values: np.ndarray) -> None:
@@ -208,11 +216,16 @@ def _write(folder: str, kind: str, part: int, keys: np.ndarray, values: np.ndarr
         os.replace(draft, f"{folder}/{kind}-{name}-{part}.npy")
 
 
+def _written(folder: str) -> dict[str, frozenset[int]]:
+    """The numbers of the parts of each kind, which are those that any key fell into."""
+    names = os.listdir(folder) if os.path.isdir(folder) else []
+    return {kind: frozenset(int(name.removesuffix(".npy").rsplit("-", 1)[1]) for name in names if name.startswith(f"{kind}-values-"))
+            for kind in KINDS}
+
+
 @lru_cache(maxsize=4096)
-def _part(folder: str, kind: str, part: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """A part's arrays, mapped into memory; None if no key fell into it."""
-    if not os.path.exists(f"{folder}/{kind}-values-{part}.npy"):
-        return None
+def _part(folder: str, kind: str, part: int) -> tuple[np.ndarray, np.ndarray]:
+    """A part's arrays, mapped into memory. A missing file is an error, never taken for unknown words."""
     return tuple(np.load(f"{folder}/{kind}-{name}-{part}.npy", mmap_mode="r") for name in ("keys", "values"))
 
 
@@ -223,8 +236,9 @@ def look_up(model: Model, kind: str, parts: np.ndarray, keys: np.ndarray, width:
     bounds = np.flatnonzero(np.append(True, np.diff(parts[order]) != 0)) if len(keys) else []
     for start, end in zip(bounds, np.append(bounds[1:], len(keys))):
         rows = order[start:end]
-        arrays = _part(model.folder, kind, int(parts[rows[0]]))
-        if arrays:
+        part = int(parts[rows[0]])
+        if part in model.written[kind]:
+            arrays = _part(model.folder, kind, part)
             at = np.minimum(np.searchsorted(arrays[0], keys[rows]), len(arrays[0]) - 1)
             known = arrays[0][at] == keys[rows]
             found[rows[known]] = arrays[1][at[known]].reshape(-1, width)

@@ -147,7 +147,7 @@ def keep(docs: DataFrame) -> DataFrame:
 
 
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and verdict of every document."""
-    return judge(documents.read(spark, tables_dir).select("doc_id", "text")).select(
+    """Counts and verdict of every document, written once, so that filters on them don't repeat the work."""
+    return stored(judge(documents.read(spark, tables_dir).select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "likeness")
+        "likeness"), "verdicts")

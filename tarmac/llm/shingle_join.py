@@ -92,10 +92,10 @@ def _slot(node: Column) -> Column:
 
 
 def shingle_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``node`` and ``shingles`` of the documents whose id is in ``nodes``.
+    """``node`` and ``shingles`` of at least the documents whose id is in ``nodes``.
 
     A bit filter of fixed size, sent to all workers, drops most other documents before their text
-    is hashed or moved; the join afterwards drops the rest.
+    is hashed. It lets a few others through, which no one asks for later.
     """
     slot = _slot(F.col("node"))
     maps = (nodes.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
@@ -119,13 +119,13 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
 
     placed = documents.id_and_text(docs).where("doc_id is not null").withColumns({
         "bucket": F.bitmap_bucket_number(_slot(F.col("doc_id"))), "bit": F.bitmap_bit_position(_slot(F.col("doc_id")))})
-    return placed.mapInArrow(run, "node long, shingles array<long>").join(nodes, "node", "left_semi")
+    return placed.mapInArrow(run, "node long, shingles array<long>")
 
 
 def links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Enough links between classes to connect all that similar pairs connect: ``node`` and ``root``.
 
-    ``classes`` has ``node``, the id of a document with the class's set, and ``signatures``.
+    ``classes`` has ``node``, the id of a document with the class's set, and its ``signatures``.
     """
     spread = classes.select("node", F.explode_outer("signatures").alias("key")).repartition("key")
     shared = spread.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("key")
@@ -214,8 +214,9 @@ def components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is connected to."""
     sketched = stored(sketches(docs, size, percent), "sketches")
     classes = (sketched.where("digest is not null and doc_id is not null").groupBy("digest")
-               .agg(F.min("doc_id").alias("node"), F.first("signatures").alias("signatures")))
-    roots = links(docs, classes, size, percent)
+               .agg(F.min("doc_id").alias("node")))
+    signed = sketched.select(F.col("doc_id").alias("node"), "signatures").join(classes.select("node"), "node", "left_semi")
+    roots = links(docs, signed, size, percent)
     named = (classes.select("digest", "node").join(roots, "node", "left")
              .select("digest", F.coalesce("root", "node").alias("component_id")))
     return (sketched.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
@@ -228,9 +229,18 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows and columns of ``docs`` without near duplicates: of each component, the smallest id stays.
+    """The rows and columns of ``docs`` without near duplicates: of each component, one row stays.
 
-    Rows with that id or without any id stay.
+    That is the row with the smallest id. Rows are told apart by numbers of their own, so a repeated or null id
+    neither saves a copy nor costs another text its place. Texts without words all stay.
     """
-    copies = stored(components(docs, size, percent).where("component_id < doc_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Numbers depend on how rows are dealt to tasks, so they are written once.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", docs["doc_id"].cast("long").alias("_given"),
+                              F.struct(*[docs[f"`{name}`"] for name in docs.columns if name != "text"]).alias("_row")), "numbered")
+    found = stored(components(rows.select("doc_id", "text"), size, percent).select("doc_id", "component_id"), "components")
+    groups = found.groupBy("component_id").agg(F.count("*").alias("rows")).where("rows > 1").select("component_id")
+    grouped = stored(found.join(groups, "component_id").join(rows.select("doc_id", "_given"), "doc_id"), "grouped")
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.isnull("_given"), "_given", "doc_id")).alias("first"))
+    copies = grouped.join(first, "component_id").where("doc_id != first.doc_id").select("doc_id")
+    columns = [F.col("text") if name == "text" else F.col("_row")[name].alias(name) for name in docs.columns]
+    return rows.join(copies, "doc_id", "left_anti").select(columns)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -86,3 +87,14 @@ def test_empty_tables(corpus):
     assert model.tokens == 0
     assert language_model.score(corpus(["a b"]), model).first().n_known == 0
     assert language_model.score(corpus(["a b"]).limit(0), model).count() == 0
+
+
+def test_a_missing_part_is_an_error(corpus, monkeypatch):
+    docs = corpus(["a b a c", "b a"])
+    model = language_model.build(docs)
+    elsewhere = replace(model, folder=model.folder + "-elsewhere")
+    with pytest.raises(Exception, match="No such file"):
+        language_model.score(docs, elsewhere).collect()
+    monkeypatch.setattr(language_model, "_written", lambda folder: {"bigrams": frozenset(), "words": frozenset()})
+    with pytest.raises(FileNotFoundError, match="missing"):
+        language_model.build(docs)

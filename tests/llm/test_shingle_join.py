@@ -86,5 +86,15 @@ def test_odd_tables(spark):
                                  "doc_id long, text string, node int")
     found = [(r.doc_id, r.component_id) for r in shingle_join.components(docs).collect()]
     assert len(found) == 5 and set(found) == {(1, 1), (None, 1), (2, 2), (0, 0)}
-    assert sorted(r.node for r in shingle_join.one_of_each(docs).collect()) == [5, 6, 7, 8, 9]
+    assert sorted(r.node for r in shingle_join.one_of_each(docs.coalesce(1)).collect()) == [5, 8, 9]
     assert shingle_join.components(docs.limit(0)).count() == 0
+
+
+def test_copies_go_by_row(spark):
+    """Repeated and null ids neither save a copy nor cost another text its place."""
+    text, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(4, text, 0), (2, text + " end", 1), (2, other, 2), (None, text, 3), (None, other, 4), (None, None, 5), (2, "", 6)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, component_id int")
+    kept = shingle_join.one_of_each(docs)
+    assert kept.columns == docs.columns and sorted(r.component_id for r in kept.collect()) == [1, 2, 5, 6]
+    assert shingle_join.one_of_each(docs.limit(0)).count() == 0
