@@ -103,3 +103,20 @@ def test_curated_merge_is_idempotent_and_keeps_latest(spark, tables, scratch):
     latest = (updates.groupBy("TICKET_ID", "COUPON_NUMBER").agg(F.max("_order").alias("_order"))
               .join(updates, ["TICKET_ID", "COUPON_NUMBER", "_order"]).select(*C.CURATED_COLUMNS))
     assert sorted(map(tuple, latest.collect())) == first
+
+
+def test_merges_write_their_own_changes_only(spark, tables, scratch, monkeypatch):
+    monkeypatch.setattr(C, "MOST_CHANGES", 3)
+    path = os.path.join(scratch, "curated")
+    dl = L.delivery_lines(T.landing_lines(spark, tables), T.landing_files(spark, tables))
+    updates = C.application_order(L.detail_records(dl), L.header_ints(dl)).where("source is not null").cache()
+    sources = sorted(r.source for r in updates.select("source").distinct().collect())
+    os.makedirs(f"{path}/changes=1")  # left by a merge that was stopped
+    assert C.read_curated(spark, path) is None
+    for source in reversed(sources[:4]):
+        part = updates.where(F.col("source") == source)
+        merged = C.merge_coupons(spark, path, part)
+    assert sorted(os.listdir(path)) == ["changes=1", "changes=2", "changes=3", "changes=4", "changes=6", "version=5"]
+    assert spark.read.parquet(f"{path}/changes=6").count() == part.select(*C.KEY).distinct().count()
+    once = C.merge_coupons(spark, os.path.join(scratch, "once"), updates.where(F.col("source").isin(sources[:4])))
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, once.collect()))
