@@ -2,7 +2,8 @@
 
 Two sets with at most ``k`` differing shingles agree in one of ``k // 2 + 1`` parts of the shingle
 domain but for a single shingle; cut that part in three, and two of the thirds are equal. So each set
-gets, for every part, a signature of each pair of thirds, and similar sets share one. ``k`` follows
+gets, for every part, a signature of each pair of thirds, and similar sets share one. A few more parts
+make up for signatures that say too little. ``k`` follows
 from the similarity and from the set sizes, hence sets are handled in bands of like size.
 
 The result is exact:
@@ -20,7 +21,8 @@ node; a null id joins its class but never names a component. Other columns are n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +36,23 @@ from tarmac.session import stored
 
 #: Parts that each part of the domain is cut into; a signature leaves one of them out.
 THIRDS = 3
+#: One part in so many is added to those needed, so that signatures of few shingles can be left out.
+SPARE = 4
 #: A size band ends at this many times its first size.
 BAND = 1.5
 #: Bits of the fixed-size filter that keeps most documents without candidates from being hashed again.
 FILTER_BITS = 2**26
+#: About as many signatures are searched for shared ones at once.
+BUCKET = 2**19
+#: Bytes by which signatures of one bucket are told apart.
+KEY_BYTES = 5
 #: Classes around a centre by which its common shingles are told, an even number.
 WITNESSES = 12
 
 
-def bands(size: int, percent: int) -> list[tuple[int, int]]:
-    """For each size band that a set must be found in: the band's first size and its parts.
+@cache
+def bands(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """For each size band that a set must be found in: the band's first size, its parts, and how many are spare.
 
     A set belongs to its own band, and to the next if sets there may be similar to it.
     """
@@ -52,15 +61,21 @@ def bands(size: int, percent: int) -> list[tuple[int, int]]:
         above = max(low + 1, int(low * BAND))
         most_differing = 2 * (above - 1) * (100 - percent) // (100 + percent)
         if size < above and most_differing:
-            found.append((low, most_differing // 2 + 1))
+            needed = most_differing // 2 + 1
+            found.append((low, needed + needed // SPARE + 1, needed // SPARE + 1))
         low = above
     return found
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The signatures of one set of shingle hashes."""
+    """The signatures of one set of shingle hashes.
+
+    Similar sets agree, but for one shingle, in more parts than are spare. So a set may go without the signatures
+    of as many parts, and it leaves out those of the fewest shingles: unlike sets often agree in one or none. Equal
+    signatures stand for equally many shingles, so of two sets, the one that leaves out more still has one in common.
+    """
     found = [shingles[:0]]
-    for low, parts in bands(len(shingles), percent):
+    for low, parts, spare in bands(len(shingles), percent):
         third = ((shingles >> hashing.HALF) % np.uint64(parts * THIRDS)).astype(np.int64)
         # bincount() adds floats; halves of the hashes keep the sums exact.
         halves = [np.bincount(third, half.astype(np.float64), parts * THIRDS).astype(np.uint64)
@@ -68,40 +83,44 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         sums = (halves[0] + (halves[1] << hashing.HALF)).reshape(parts, THIRDS)
         kept = (sums.sum(axis=1, keepdims=True) - sums).ravel()
         places = np.arange(parts * THIRDS, dtype=np.uint64) + (np.uint64(low) << hashing.HALF)
-        found.append(hashing.mix(kept ^ hashing.mix(places)))
+        counts = np.bincount(third, minlength=parts * THIRDS).reshape(parts, THIRDS)
+        held = counts.sum(axis=1, keepdims=True) - counts
+        enough = held >= np.partition(held.min(axis=1), spare)[spare]
+        found.append(hashing.mix(kept ^ hashing.mix(places))[enough.ravel()])
     return np.concatenate(found)
 
 
 def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``digest`` of the whole set and ``signatures``."""
+    """Per document: ``doc_id``, ``n_shingles``, ``digest`` of the whole set and ``n_signatures`` at most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in documents.slices(batches):
             sets = hashing.shingle_sets(documents.text_bytes(batch), size)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                 documents.list_column([signatures(s, percent).tobytes() for s in sets], "<i8")],
-                ["doc_id", "n_shingles", "digest", "signatures"])
+                 pa.array([THIRDS * sum(parts for _, parts, _ in bands(len(s), percent)) for s in sets], pa.int64())],
+                ["doc_id", "n_shingles", "digest", "n_signatures"])
 
     return documents.id_and_text(docs).mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, signatures array<long>")
+        run, "doc_id long, n_shingles long, digest binary, n_signatures long")
 
 
 def _slot(node: Column) -> Column:
     return F.pmod(F.xxhash64(node), F.lit(FILTER_BITS))
 
 
-def shingle_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``node`` and ``shingles`` of at least the documents whose id is in ``nodes``.
+def _from_sets(docs: DataFrame, nodes: DataFrame, size: int, schema: str,
+               rows: Callable[[pa.Array, list[np.ndarray]], pa.RecordBatch]) -> DataFrame:
+    """What ``rows`` makes of ids and shingle sets, for at least the documents whose id is in ``nodes``.
 
     A bit filter of fixed size, sent to all workers, drops most other documents before their text
-    is hashed. It lets a few others through, which no one asks for later.
+    is hashed. It lets a few others through.
     """
     slot = _slot(F.col("node"))
     maps = (nodes.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
     if not maps:
-        return docs.sparkSession.createDataFrame([], "node long, shingles array<long>")
+        return docs.sparkSession.createDataFrame([], schema)
     bits = np.zeros((FILTER_BITS // (8 * len(maps[0].bits)) + 1, len(maps[0].bits)), np.uint8)  # buckets count from 0
     for row in maps:
         bits[row.bucket] = np.frombuffer(row.bits, np.uint8)
@@ -112,24 +131,79 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
             bucket, bit = (batch.column(c).to_numpy() for c in ("bucket", "bit"))
             chosen = sent.value[bucket, bit >> 3] >> (bit & 7) & 1
             batch = batch.filter(pa.array(chosen.astype(bool)))
-            sets = hashing.shingle_sets(documents.text_bytes(batch), size)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), documents.list_column([s.tobytes() for s in sets], "<i8")],
-                ["node", "shingles"])
+            yield rows(batch.column("doc_id"), hashing.shingle_sets(documents.text_bytes(batch), size))
 
     placed = documents.id_and_text(docs).where("doc_id is not null").withColumns({
         "bucket": F.bitmap_bucket_number(_slot(F.col("doc_id"))), "bit": F.bitmap_bit_position(_slot(F.col("doc_id")))})
-    return placed.mapInArrow(run, "node long, shingles array<long>")
+    return placed.mapInArrow(run, schema)
+
+
+def shingle_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``shingles`` of at least the documents whose id is in ``nodes``."""
+    return _from_sets(docs, nodes, size, "node long, shingles array<long>", lambda ids, sets: pa.RecordBatch.from_arrays(
+        [ids, documents.list_column([s.tobytes() for s in sets], "<i8")], ["node", "shingles"]))
+
+
+def _planes(numbers: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of 64-bit numbers: first all lowest bytes, then all second ones, and so on.
+
+    Like bytes lie side by side that way, so ids compress to little more than their lowest bytes.
+    """
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _numbers(planes: bytes, width: int) -> np.ndarray:
+    """The numbers that ``_planes`` was given, as far as their bytes were kept."""
+    parts = np.frombuffer(planes, np.uint8).reshape(width, -1)
+    whole = np.zeros((parts.shape[1], 8), np.uint8)
+    whole[:, :width] = parts.T
+    return whole.view("<u8").ravel()
+
+
+def shared_signatures(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """``key`` and ``node`` for each signature that classes share.
+
+    Almost all signatures have one class only, and there are hundreds to a text. So they travel packed, many to
+    a row, to the bucket that their value names, and only shared ones become rows of their own. Buckets grow in
+    number, not in size. Within one, ``KEY_BYTES`` of a signature do: the few that agree by chance cost a comparison.
+    """
+    total = classes.agg(F.sum("n_signatures")).first()[0] or 0
+    buckets = total // BUCKET + 1
+
+    def pack(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+        signed = [signatures(s, percent) for s in sets]
+        keys = np.concatenate([np.zeros(0, np.uint64), *signed])
+        nodes = np.repeat(ids.to_numpy(), [len(s) for s in signed])
+        bucket = keys % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        found, starts = np.unique(bucket[order], return_index=True)
+        parts = np.split(order, starts[1:]) if len(found) else []
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.astype(np.int64)), pa.array([_planes(keys[p] // np.uint64(buckets), KEY_BYTES) for p in parts], pa.binary()),
+             pa.array([_planes(nodes[p], 8) for p in parts], pa.binary())], ["bucket", "keys", "nodes"])
+
+    def unpack(bucket: pa.Table) -> pa.Table:
+        keys = np.concatenate([_numbers(k, KEY_BYTES) for k in bucket["keys"].to_pylist()])
+        nodes = np.concatenate([_numbers(n, 8) for n in bucket["nodes"].to_pylist()]).view(np.int64)
+        order = np.argsort(keys)
+        keys, nodes = keys[order], nodes[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        shared = np.repeat(np.minimum.reduceat(nodes, starts) != np.maximum.reduceat(nodes, starts),
+                           np.diff(np.r_[starts, len(keys)]))
+        place = np.uint64(bucket["bucket"][0].as_py()) << np.uint64(8 * KEY_BYTES)
+        return pa.table({"key": (keys[shared] | place).view(np.int64), "node": nodes[shared]})
+
+    packed = _from_sets(docs, classes.select("node"), size, "bucket long, keys binary, nodes binary", pack)
+    found = packed.groupBy("bucket").applyInArrow(unpack, "key long, node long")
+    return found.join(classes.select("node"), "node", "left_semi").select("key", "node")
 
 
 def links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Enough links between classes to connect all that similar pairs connect: ``node`` and ``root``.
 
-    ``classes`` has ``node``, the id of a document with the class's set, and its ``signatures``.
+    ``classes`` has ``node``, the id of a document with the class's set, and ``n_signatures``.
     """
-    spread = classes.select("node", F.explode_outer("signatures").alias("key")).repartition("key")
-    shared = spread.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("key")
-    members = stored(spread.join(shared, "key"), "members")
+    members = stored(shared_signatures(docs, classes, size, percent), "members")
     sets = stored(shingle_sets(docs, members.select("node").distinct(), size), "shingles")
     tested, roots, members = _around_centres(members, sets, percent)
 
@@ -170,19 +244,23 @@ def _around_centres(members: DataFrame, sets: DataFrame, percent: int) -> tuple[
     If x and y differ in k shingles, the smaller of D(x) and D(y) has the first shared one among its first
     k / 2 + 1 at most. So of two classes under a key, one has it that near the start, and classes that have
     it further on need no comparison with each other. Copies that lack the same words of the centre, but
-    are too different to link, mostly meet there.
+    are too different to link, mostly meet there. A class that meets the centre without ``others`` needs no keys.
     """
     busy = members.groupBy("node").agg(F.count("*").alias("keys"))
-    centre = (members.join(busy, "node").groupBy("key").agg(F.min(F.struct(-F.col("keys"), "node")).alias("centre"))
-              .select("key", F.col("centre.node").alias("a")))
-    pairs = (members.join(centre, "key").where("node != a").select("a", F.col("node").alias("b")).distinct())
-    centres = common(pairs, sets).join(sets.toDF("a", "a_set"), "a")
+    centre = (members.join(busy, "node").groupBy("key").agg(F.min(F.struct(-F.col("keys"), "node")).alias("centre"),
+                                                            (F.count("*") > 2).alias("others"))
+              .select("key", F.col("centre.node").alias("a"), "others"))
+    pairs = (members.join(centre, "key").where("node != a").groupBy("a", F.col("node").alias("b"))
+             .agg(F.bool_or("others").alias("others")))
+    pairs = stored(pairs, "pairs")
+    centres = sets.toDF("a", "a_set").join(common(pairs.where("others"), sets), "a", "left").withColumn(
+        "common", F.coalesce("common", F.array().cast("array<long>")))
     added, lacking = F.array_except("b_set", "a_set"), F.array_except("a_set", "b_set")
     differing = F.concat(F.array_except(added, "common"), F.array_intersect(lacking, "common"),
                          F.array_intersect(added, "common"), F.array_except(lacking, "common"))
     most = F.floor(F.size("b_set") * (100 - percent) / percent).cast("int")
     found = stored(compared(pairs, sets, percent, centres).select(
-        "a", "b", "similar", F.slice(differing, 1, most + 1).alias("differing"), most.alias("most")), "compared")
+        "a", "b", "similar", F.when(F.col("others"), F.slice(differing, 1, most + 1)).alias("differing"), most.alias("most")), "compared")
     keys = found.select(F.col("b").alias("node"), "a", F.posexplode("differing").alias("place", "shingle"),
                         F.floor(F.col("most") / 2).alias("half"))
     tested = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -204,7 +282,9 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int, centres: DataFrame
 
     ``centres`` may give the sets of all ``a``, with more columns to add.
     """
-    both = (pairs.join(centres or sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+    # Where pairs are few, they are sent to the sets, and only the sets they ask for are moved.
+    asked = sets.toDF("b", "b_set").join(pairs.select("b"), "b", "left_semi")
+    both = (pairs.join(centres or sets.toDF("a", "a_set"), "a").join(asked, "b")
             .withColumn("shared", F.size(F.array_intersect("a_set", "b_set"))))
     return both.withColumn("similar", 100 * F.col("shared") >= percent * (
         F.size("a_set") + F.size("b_set") - F.col("shared")))
@@ -214,9 +294,8 @@ def components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is connected to."""
     sketched = stored(sketches(docs, size, percent), "sketches")
     classes = (sketched.where("digest is not null and doc_id is not null").groupBy("digest")
-               .agg(F.min("doc_id").alias("node")))
-    signed = sketched.select(F.col("doc_id").alias("node"), "signatures").join(classes.select("node"), "node", "left_semi")
-    roots = links(docs, signed, size, percent)
+               .agg(F.min("doc_id").alias("node"), F.first("n_signatures").alias("n_signatures")))
+    roots = links(docs, classes, size, percent)
     named = (classes.select("digest", "node").join(roots, "node", "left")
              .select("digest", F.coalesce("root", "node").alias("component_id")))
     return (sketched.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")

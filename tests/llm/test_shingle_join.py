@@ -98,3 +98,13 @@ def test_copies_go_by_row(spark):
     kept = shingle_join.one_of_each(docs)
     assert kept.columns == docs.columns and sorted(r.component_id for r in kept.collect()) == [1, 2, 5, 6]
     assert shingle_join.one_of_each(docs.limit(0)).count() == 0
+
+
+def test_unlike_texts_rarely_share_a_signature(corpus):
+    rng = random.Random(12)
+    texts = [" ".join(str(rng.random()) for _ in range(rng.randint(150, 220))) for _ in range(300)]
+    texts += [edited(rng, text, 3) for text in texts[:20]]
+    docs = corpus(texts)
+    classes = shingle_join.sketches(docs, 5, 80).withColumnRenamed("doc_id", "node")
+    members = {r.node for r in shingle_join.shared_signatures(docs, classes, 5, 80).collect()}
+    assert {*range(20), *range(300, 320)} <= members and len(members) < 100
