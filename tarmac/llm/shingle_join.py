@@ -9,7 +9,9 @@ from the similarity and from the set sizes, hence sets are handled in bands of l
 The result is exact:
 
 * Equal sets form a class, found by their digest, and only classes are compared.
-* Under every signature the classes are compared with one of them, the centre. Those not connected
+* Parities of their shingles, a bit for each, rule out most pairs before whole sets are moved.
+* Where few classes share a signature, all pairs left are compared.
+* Where many do, they are compared with one of them, the centre. Those not connected
   by that get narrower keys, from the shingles in which they differ from the centre.
 * Under these keys classes are compared with a growing number of centres, until all that have to be are
   compared or connected. Classes already connected are not compared.
@@ -46,6 +48,10 @@ FILTER_BITS = 2**26
 BUCKET = 2**19
 #: Bytes by which signatures of one bucket are told apart.
 KEY_BYTES = 5
+#: Bytes of text that are hashed at once; workers need about 30 times as much memory.
+SLICE = 1_000_000
+#: Up to so many classes with one signature, all pairs of them are looked at.
+FEW = 32
 #: Classes around a centre by which its common shingles are told, an even number.
 WITNESSES = 12
 
@@ -90,19 +96,55 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """For each slot that shingles fall into, a bit that tells whether their number is odd.
+
+    Slots are a power of two and as many as shingles, at least. Two sets differ in as many shingles as bits, or more.
+    """
+    slots = max(64, 1 << (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles % np.uint64(slots)).astype(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _folded(bits: bytes, size: int) -> int:
+    """A parity as a number, with as few slots as one of ``size`` bytes has."""
+    whole, slots = int.from_bytes(bits, "little"), 8 * len(bits)
+    while slots > 8 * size:
+        slots //= 2
+        whole = (whole >> slots) ^ (whole & ((1 << slots) - 1))
+    return whole
+
+
+def possible(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` but for those that, by their parities, differ in too many shingles to be similar."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for n_a, a, n_b, b in zip(*(batch.column(c).to_pylist() for c in ("n_a", "a_parity", "n_b", "b_parity"))):
+                size = min(len(a), len(b))
+                differing = max(abs(n_a - n_b), (_folded(a, size) ^ _folded(b, size)).bit_count())
+                kept.append(differing * (100 + percent) <= (n_a + n_b) * (100 - percent))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    both = (pairs.select("a", "b").join(parities.toDF("a", "n_a", "a_parity"), "a")
+            .join(parities.toDF("b", "n_b", "b_parity"), "b"))
+    return both.mapInArrow(run, "a long, b long").distinct()
+
+
 def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``digest`` of the whole set and ``n_signatures`` at most."""
+    """Per document: ``doc_id``, ``n_shingles``, ``digest`` and ``parity`` of the whole set, and ``n_signatures`` at most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in documents.slices(batches):
+        for batch in documents.slices(batches, SLICE):
             sets = hashing.shingle_sets(documents.text_bytes(batch), size)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                 pa.array([parity(s) if len(s) else None for s in sets], pa.binary()),
                  pa.array([THIRDS * sum(parts for _, parts, _ in bands(len(s), percent)) for s in sets], pa.int64())],
-                ["doc_id", "n_shingles", "digest", "n_signatures"])
+                ["doc_id", "n_shingles", "digest", "parity", "n_signatures"])
 
     return documents.id_and_text(docs).mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, n_signatures long")
+        run, "doc_id long, n_shingles long, digest binary, parity binary, n_signatures long")
 
 
 def _slot(node: Column) -> Column:
@@ -127,7 +169,7 @@ def _from_sets(docs: DataFrame, nodes: DataFrame, size: int, schema: str,
     sent = docs.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in documents.slices(batches):
+        for batch in documents.slices(batches, SLICE):
             bucket, bit = (batch.column(c).to_numpy() for c in ("bucket", "bit"))
             chosen = sent.value[bucket, bit >> 3] >> (bit & 7) & 1
             batch = batch.filter(pa.array(chosen.astype(bool)))
@@ -161,7 +203,7 @@ def _numbers(planes: bytes, width: int) -> np.ndarray:
 
 
 def shared_signatures(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """``key`` and ``node`` for each signature that classes share.
+    """``key`` and ``node`` for each signature that classes share, and whether it is ``crowded``: more than ``FEW`` do.
 
     Almost all signatures have one class only, and there are hundreds to a text. So they travel packed, many to
     a row, to the bucket that their value names, and only shared ones become rows of their own. Buckets grow in
@@ -188,24 +230,45 @@ def shared_signatures(docs: DataFrame, classes: DataFrame, size: int, percent: i
         order = np.argsort(keys)
         keys, nodes = keys[order], nodes[order]
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        shared = np.repeat(np.minimum.reduceat(nodes, starts) != np.maximum.reduceat(nodes, starts),
-                           np.diff(np.r_[starts, len(keys)]))
+        sizes = np.diff(np.r_[starts, len(keys)])
+        shared = np.repeat(np.minimum.reduceat(nodes, starts) != np.maximum.reduceat(nodes, starts), sizes)
+        crowded = np.repeat(sizes > FEW, sizes)
         place = np.uint64(bucket["bucket"][0].as_py()) << np.uint64(8 * KEY_BYTES)
-        return pa.table({"key": (keys[shared] | place).view(np.int64), "node": nodes[shared]})
+        return pa.table({"key": (keys[shared] | place).view(np.int64), "node": nodes[shared], "crowded": crowded[shared]})
 
     packed = _from_sets(docs, classes.select("node"), size, "bucket long, keys binary, nodes binary", pack)
-    found = packed.groupBy("bucket").applyInArrow(unpack, "key long, node long")
-    return found.join(classes.select("node"), "node", "left_semi").select("key", "node")
+    found = packed.groupBy("bucket").applyInArrow(unpack, "key long, node long, crowded boolean")
+    return found.join(classes.select("node"), "node", "left_semi").select("key", "node", "crowded")
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """All pairs ``a`` < ``b`` of classes that share a key, for keys of few classes."""
+    groups = members.groupBy("key").agg(F.array_sort(F.collect_set("node")).alias("nodes")).select("nodes").distinct()
+    first = groups.select("nodes", F.posexplode("nodes").alias("place", "a"))
+    return first.select("a", F.explode(F.slice("nodes", F.col("place") + 2, FEW)).alias("b")).distinct()
 
 
-def links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+def links(docs: DataFrame, classes: DataFrame, parities: DataFrame, size: int, percent: int) -> DataFrame:
     """Enough links between classes to connect all that similar pairs connect: ``node`` and ``root``.
 
-    ``classes`` has ``node``, the id of a document with the class's set, and ``n_signatures``.
+    ``classes`` has ``node``, the id of a document with the class's set, and ``n_signatures``. ``parities`` has the
+    id, number of shingles and parity of all documents.
     """
     members = stored(shared_signatures(docs, classes, size, percent), "members")
-    sets = stored(shingle_sets(docs, members.select("node").distinct(), size), "shingles")
-    tested, roots, members = _around_centres(members, sets, percent)
+    crowded = members.where("crowded").select("key", "node")
+    few = stored(possible(_all_pairs(members.where("not crowded")), parities, percent), "pairs")
+    asked = crowded.select("node").union(few.select("a")).union(few.select("b")).distinct()
+    sets = stored(shingle_sets(docs, asked, size), "shingles")
+    tested, roots, members = _around_centres(crowded, sets, percent)
+
+    named = few
+    for end in ("a", "b"):
+        named = named.join(roots.toDF(end, f"{end}_root"), end, "left")
+    few = stored(named.where("coalesce(a_root, a) != coalesce(b_root, b)").select("a", "b")
+                 .join(tested, ["a", "b"], "left_anti"), "pairs")
+    tested = tested.unionByName(few)
+    similar = compared(few, sets, percent).where("similar").select("a", "b")
+    roots = component_roots(roots.toDF("a", "b").unionByName(similar), "a", "b")
 
     centres = 1
     while True:
@@ -221,7 +284,7 @@ def links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataF
         pairs = (named.join(centre, "key").where("root != centre_root")
                  .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
                  .join(tested, ["a", "b"], "left_anti"))
-        pairs = stored(pairs, "pairs")
+        pairs = stored(possible(pairs, parities, percent), "pairs")
         tested = tested.unionByName(pairs)
         similar = compared(pairs, sets, percent).where("similar").select("a", "b")
         roots = component_roots(roots.toDF("a", "b").unionByName(similar), "a", "b")
@@ -284,7 +347,8 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int, centres: DataFrame
     """
     # Where pairs are few, they are sent to the sets, and only the sets they ask for are moved.
     asked = sets.toDF("b", "b_set").join(pairs.select("b"), "b", "left_semi")
-    both = (pairs.join(centres or sets.toDF("a", "a_set"), "a").join(asked, "b")
+    centres = (centres or sets.toDF("a", "a_set")).join(pairs.select("a"), "a", "left_semi")
+    both = (pairs.join(centres, "a").join(asked, "b")
             .withColumn("shared", F.size(F.array_intersect("a_set", "b_set"))))
     return both.withColumn("similar", 100 * F.col("shared") >= percent * (
         F.size("a_set") + F.size("b_set") - F.col("shared")))
@@ -295,7 +359,8 @@ def components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     sketched = stored(sketches(docs, size, percent), "sketches")
     classes = (sketched.where("digest is not null and doc_id is not null").groupBy("digest")
                .agg(F.min("doc_id").alias("node"), F.first("n_signatures").alias("n_signatures")))
-    roots = links(docs, classes, size, percent)
+    parities = sketched.where("parity is not null and doc_id is not null").select("doc_id", "n_shingles", "parity").distinct()
+    roots = links(docs, classes, parities, size, percent)
     named = (classes.select("digest", "node").join(roots, "node", "left")
              .select("digest", F.coalesce("root", "node").alias("component_id")))
     return (sketched.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")

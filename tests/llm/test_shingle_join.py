@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tarmac.llm import shingle_join
@@ -108,3 +109,34 @@ def test_unlike_texts_rarely_share_a_signature(corpus):
     classes = shingle_join.sketches(docs, 5, 80).withColumnRenamed("doc_id", "node")
     members = {r.node for r in shingle_join.shared_signatures(docs, classes, 5, 80).collect()}
     assert {*range(20), *range(300, 320)} <= members and len(members) < 100
+
+
+def test_parities_never_differ_more_than_the_sets(spark):
+    rng = np.random.default_rng(3)
+    rows, pairs = [], []
+    for i, size in enumerate((1, 5, 60, 64, 65, 130, 900, 1000) * 5):
+        whole = rng.integers(0, 2**64, size, np.uint64)
+        extra = rng.integers(0, 2**64, size // 4, np.uint64)  # just similar enough: size of size + size / 4
+        for node, shingles in ((2 * i, whole), (2 * i + 1, np.concatenate([whole, extra]))):
+            rows.append((node, len(shingles), bytearray(shingle_join.parity(shingles))))
+        pairs += [(2 * i, 2 * i + 1), (0, 2 * i + 1)] if i else [(0, 1)]
+    found = shingle_join.possible(spark.createDataFrame(pairs, "a long, b long"), spark.createDataFrame(
+        rows, "node long, n_shingles long, parity binary"), 80).collect()
+    found = {tuple(pair) for pair in found}
+    assert {pair for pair in pairs if pair[1] == pair[0] + 1} <= found and not any((0, b) in found for b in range(5, 16, 2))
+
+
+def test_unlike_texts_with_a_common_opening_are_not_compared(corpus, monkeypatch):
+    compared_pairs, compare = [], shingle_join.compared
+
+    def counting(pairs, *args):
+        compared_pairs.append(pairs.count())
+        return compare(pairs, *args)
+
+    monkeypatch.setattr(shingle_join, "compared", counting)
+    rng = random.Random(8)
+    opening = " ".join(f"w{i}" for i in range(14))
+    texts = [f"{opening} {' '.join(str(rng.random()) for _ in range(rng.randint(20, 26)))}" for _ in range(60)]
+    texts += [f"{text} end" for text in texts[:5]]
+    found = {r.doc_id: r.component_id for r in shingle_join.components(corpus(texts), 5, 80).collect()}
+    assert found == {i: i % 60 for i in range(65)} and sum(compared_pairs) == 5
