@@ -11,10 +11,9 @@ The result is exact:
 * Equal sets form a class, found by their digest, and only classes are compared.
 * Parities of their shingles, a bit for each, rule out most pairs before whole sets are moved.
 * Where few classes share a signature, all pairs left are compared.
-* Where many do, they are compared with one of them, the centre. Those not connected
-  by that get narrower keys, from the shingles in which they differ from the centre.
-* Under these keys classes are compared with a growing number of centres, until all that have to be are
-  compared or connected. Classes already connected are not compared.
+* Where many do, they form a group with the others that share signatures with the same class, the centre. Blocks of
+  a group meet in tasks of their own. There parities are held against each other once more, and whole sets are compared
+  only if they seem similar and are not connected yet. So a group gives no more links than it has classes.
 * Shingle sets are compared whole, and components are followed to their smallest document id.
 
 A document without words has an empty set and links with nothing. Rows that share an id count as one
@@ -29,7 +28,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import documents, hashing
@@ -52,8 +51,8 @@ KEY_BYTES = 5
 SLICE = 1_000_000
 #: Up to so many classes with one signature, all pairs of them are looked at.
 FEW = 32
-#: Classes around a centre by which its common shingles are told, an even number.
-WITNESSES = 12
+#: Shingles in a block of a group.
+BLOCK = 2**20
 
 
 @cache
@@ -96,12 +95,13 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def parity(shingles: np.ndarray) -> bytes:
+def parity(shingles: np.ndarray, slots: int = 0) -> bytes:
     """For each slot that shingles fall into, a bit that tells whether their number is odd.
 
-    Slots are a power of two and as many as shingles, at least. Two sets differ in as many shingles as bits, or more.
+    Slots are a power of two and, unless given, as many as shingles, at least. Two sets differ in as many shingles as
+    bits, or more.
     """
-    slots = max(64, 1 << (len(shingles) - 1).bit_length())
+    slots = slots or max(64, 1 << (len(shingles) - 1).bit_length())
     counts = np.bincount((shingles % np.uint64(slots)).astype(np.int64), minlength=slots)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -241,13 +241,113 @@ def shared_signatures(docs: DataFrame, classes: DataFrame, size: int, percent: i
     return found.join(classes.select("node"), "node", "left_semi").select("key", "node", "crowded")
 
 
-def _all_pairs(members: DataFrame) -> DataFrame:
-    """All pairs ``a`` < ``b`` of classes that share a key, for keys of few classes."""
-    groups = members.groupBy("key").agg(F.array_sort(F.collect_set("node")).alias("nodes")).select("nodes").distinct()
+def _all_pairs(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """All pairs ``a`` < ``b`` of classes that share a key, for keys of few classes.
+
+    Keys whose classes all meet in one group of ``grouped`` anyway are left out.
+    """
+    home = grouped.groupBy("node").agg(F.min("centre").alias("home"))
+    apart = (F.count("home") < F.count("*")) | (F.min("home") < F.max("home"))
+    groups = (members.join(home, "node", "left").groupBy("key")
+              .agg(F.array_sort(F.collect_set("node")).alias("nodes"), apart.alias("apart"))
+              .where("apart").select("nodes").distinct())
     first = groups.select("nodes", F.posexplode("nodes").alias("place", "a"))
     return first.select("a", F.explode(F.slice("nodes", F.col("place") + 2, FEW)).alias("b")).distinct()
 
 
+def groups(members: DataFrame) -> DataFrame:
+    """``centre`` and ``node``, so that any two classes that share a key share a centre.
+
+    A key's centre is the one of its classes that shares most keys. Like texts mostly agree on it, so few
+    classes belong to more than one.
+    """
+    keys = F.count("*").over(Window.partitionBy("node"))
+    centres = (members.withColumn("keys", keys).groupBy("key").agg(F.min(F.struct(-F.col("keys"), "node")).alias("centre"))
+               .select("key", F.col("centre.node").alias("centre")))
+    return members.join(centres, "key").select("centre", "node").distinct()
+
+
+def forest(nodes: np.ndarray, sets: list[np.ndarray], first: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets, enough to connect all that similar pairs connect.
+
+    Only pairs are looked at whose first set is marked in ``first`` and whose second is not, or all if every set is marked.
+    Parities with many slots tell almost exactly in how many shingles two sets differ. So those whole sets are
+    compared that seem similar and are not connected yet, the most similar first.
+    """
+    sizes = np.array([len(s) for s in sets])
+    slots = max(64, 4 << int(sizes.max() - 1).bit_length())
+    bits = np.frombuffer(b"".join(parity(s, slots) for s in sets), np.uint64).reshape(len(sets), -1)
+    second, root, found = np.flatnonzero(~first), np.arange(len(sets)), []
+    for i in np.flatnonzero(first):
+        others = second if len(second) else np.arange(i + 1, len(sets))
+        others = others[root[others] != root[i]]
+        differing = np.maximum(np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64), abs(sizes[others] - sizes[i]))
+        possible = differing * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)
+        others = others[possible][np.argsort(differing[possible], kind="stable")]
+        while len(others):
+            j, others = others[0], others[1:]
+            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                found.append((int(nodes[i]), int(nodes[j])))
+                root[root == root[j]] = root[i]
+                others = others[root[others] != root[i]]
+    return found
+
+
+def partnered(sizes: np.ndarray, parities: list[bytes], first: np.ndarray, percent: int) -> np.ndarray:
+    """Marks the sets that, by their parities, may be similar to another; ``first`` is as for ``forest``."""
+    lengths, found, across = np.array([len(p) for p in parities]), np.zeros(len(sizes), bool), not first.all()
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        longer = np.flatnonzero((lengths > length) & (sizes * percent <= sizes[own].max() * 100))
+        order = np.concatenate([own, longer])
+        folded = np.array([np.bitwise_xor.reduce(np.frombuffer(parities[i], np.uint64).reshape(-1, length // 8)) for i in order])
+        for place, i in enumerate(own):
+            rest = order[place + 1:]
+            differing = np.maximum(np.bitwise_count(folded[place + 1:] ^ folded[place]).sum(axis=1, dtype=np.int64),
+                                   abs(sizes[rest] - sizes[i]))
+            possible = differing * (100 + percent) <= (sizes[rest] + sizes[i]) * (100 - percent)
+            if across:
+                possible &= first[rest] != first[i]
+            found[rest[possible]] = True
+            found[i] |= possible.any()
+    return found
+
+
+def _tiles(grouped: DataFrame, values: DataFrame) -> GroupedData:
+    """The classes of each group with their ``values``, dealt so that any two of them meet in a task.
+
+    A group has blocks of about ``BLOCK`` shingles, and each two blocks meet in a tile of their own.
+    """
+    blocks = (grouped.join(values.select("node", "n_shingles"), "node").groupBy("centre")
+              .agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks")))
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    placed = grouped.join(blocks, "centre").select(
+        "centre", "node", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    placed = placed.select("centre", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                           (F.col("block") <= F.col("other")).alias("first"))
+    return placed.join(values, "node").groupBy("centre", "low", "high")
+
+
+def with_partners(grouped: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``grouped`` but for classes that, by parities, are similar to none of their group."""
+    def run(tile: pa.Table) -> pa.Table:
+        return tile.select(["centre", "node"]).filter(pa.array(partnered(
+            tile["n_shingles"].to_numpy(), tile["parity"].to_pylist(), tile["first"].to_numpy(), percent)))
+
+    return _tiles(grouped, parities.withColumnRenamed("doc_id", "node")).applyInArrow(run, "centre long, node long").distinct()
+
+
+def linked(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect, within each group of ``grouped``, what its similar pairs connect."""
+    def run(tile: pa.Table) -> pa.Table:
+        sets = [s.values.to_numpy().view(np.uint64) for s in tile["shingles"]]
+        found = forest(tile["node"].to_numpy(), sets, tile["first"].to_numpy(), percent)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return _tiles(grouped, sets.withColumn("n_shingles", F.size("shingles"))).applyInArrow(run, "a long, b long")
+
+
 def links(docs: DataFrame, classes: DataFrame, parities: DataFrame, size: int, percent: int) -> DataFrame:
     """Enough links between classes to connect all that similar pairs connect: ``node`` and ``root``.
 
@@ -255,89 +355,13 @@ def links(docs: DataFrame, classes: DataFrame, parities: DataFrame, size: int, p
     id, number of shingles and parity of all documents.
     """
     members = stored(shared_signatures(docs, classes, size, percent), "members")
-    crowded = members.where("crowded").select("key", "node")
-    few = stored(possible(_all_pairs(members.where("not crowded")), parities, percent), "pairs")
-    asked = crowded.select("node").union(few.select("a")).union(few.select("b")).distinct()
+    grouped = stored(groups(members.where("crowded")), "groups")
+    few = stored(possible(_all_pairs(members.where("not crowded"), grouped), parities, percent), "pairs")
+    grouped = stored(with_partners(grouped, parities, percent), "groups")
+    asked = grouped.select("node").union(few.select("a")).union(few.select("b")).distinct()
     sets = stored(shingle_sets(docs, asked, size), "shingles")
-    tested, roots, members = _around_centres(crowded, sets, percent)
-
-    named = few
-    for end in ("a", "b"):
-        named = named.join(roots.toDF(end, f"{end}_root"), end, "left")
-    few = stored(named.where("coalesce(a_root, a) != coalesce(b_root, b)").select("a", "b")
-                 .join(tested, ["a", "b"], "left_anti"), "pairs")
-    tested = tested.unionByName(few)
     similar = compared(few, sets, percent).where("similar").select("a", "b")
-    roots = component_roots(roots.toDF("a", "b").unionByName(similar), "a", "b")
-
-    centres = 1
-    while True:
-        named = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = named.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b"),
-                                         F.bool_or("near").alias("open")).where("a < b and open")
-        named = stored(named.join(apart.select("key"), "key", "left_semi"), "members")
-        if named.isEmpty():
-            return roots
-        centre = (named.where("near").groupBy("key", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("draw"))
-                  .agg(F.min(F.struct("node", "root")).alias("centre"))
-                  .select("key", F.col("centre.node").alias("centre"), F.col("centre.root").alias("centre_root")))
-        pairs = (named.join(centre, "key").where("root != centre_root")
-                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-                 .join(tested, ["a", "b"], "left_anti"))
-        pairs = stored(possible(pairs, parities, percent), "pairs")
-        tested = tested.unionByName(pairs)
-        similar = compared(pairs, sets, percent).where("similar").select("a", "b")
-        roots = component_roots(roots.toDF("a", "b").unionByName(similar), "a", "b")
-        members = named.select("key", "node", "near").join(
-            centre.select("key", F.col("centre").alias("node")), ["key", "node"], "left_anti")
-        centres *= 4
-
-
-def _around_centres(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Compares each signature's classes with the one among them that shares most signatures.
-
-    Returns the tested pairs, the roots that follow from similar ones, and the classes under new keys.
-    Let D(x) be the shingles in which x differs from the centre. If x and y are similar and D(x) and D(y)
-    have nothing in common, then both are similar to the centre, and connected. Otherwise they share a
-    shingle among the first few of D(x) and of D(y), in any order fit for both: no more shingles of
-    D(x) can come before the first shared one than x and y may differ in. First in the order are those that
-    the centre lacks and that are not ``common`` around it, then common ones that the class lacks. They are
-    mostly an edited copy's own changes, so few classes share a key.
-
-    If x and y differ in k shingles, the smaller of D(x) and D(y) has the first shared one among its first
-    k / 2 + 1 at most. So of two classes under a key, one has it that near the start, and classes that have
-    it further on need no comparison with each other. Copies that lack the same words of the centre, but
-    are too different to link, mostly meet there. A class that meets the centre without ``others`` needs no keys.
-    """
-    busy = members.groupBy("node").agg(F.count("*").alias("keys"))
-    centre = (members.join(busy, "node").groupBy("key").agg(F.min(F.struct(-F.col("keys"), "node")).alias("centre"),
-                                                            (F.count("*") > 2).alias("others"))
-              .select("key", F.col("centre.node").alias("a"), "others"))
-    pairs = (members.join(centre, "key").where("node != a").groupBy("a", F.col("node").alias("b"))
-             .agg(F.bool_or("others").alias("others")))
-    pairs = stored(pairs, "pairs")
-    centres = sets.toDF("a", "a_set").join(common(pairs.where("others"), sets), "a", "left").withColumn(
-        "common", F.coalesce("common", F.array().cast("array<long>")))
-    added, lacking = F.array_except("b_set", "a_set"), F.array_except("a_set", "b_set")
-    differing = F.concat(F.array_except(added, "common"), F.array_intersect(lacking, "common"),
-                         F.array_intersect(added, "common"), F.array_except(lacking, "common"))
-    most = F.floor(F.size("b_set") * (100 - percent) / percent).cast("int")
-    found = stored(compared(pairs, sets, percent, centres).select(
-        "a", "b", "similar", F.when(F.col("others"), F.slice(differing, 1, most + 1)).alias("differing"), most.alias("most")), "compared")
-    keys = found.select(F.col("b").alias("node"), "a", F.posexplode("differing").alias("place", "shingle"),
-                        F.floor(F.col("most") / 2).alias("half"))
-    tested = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return (tested, component_roots(found.where("similar"), "a", "b"),
-            keys.select(F.xxhash64("a", "shingle").alias("key"), "node", (F.col("place") <= F.col("half")).alias("near")))
-
-
-def common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each centre ``a``, shingles that both of any two neighbours among its first few classes have."""
-    first = F.row_number().over(Window.partitionBy("a").orderBy("b"))
-    few = pairs.withColumn("place", first).where(F.col("place") <= WITNESSES).join(sets.toDF("b", "b_set"), "b")
-    held = few.groupBy("a").agg(*[F.max(F.when(F.col("place") == i + 1, F.col("b_set"))).alias(f"s{i}") for i in range(WITNESSES)])
-    both = [F.coalesce(F.array_intersect(f"s{i}", f"s{i + 1}"), F.array().cast("array<long>")) for i in range(0, WITNESSES, 2)]
-    return held.select("a", F.array_distinct(F.concat(*both)).alias("common"))
+    return component_roots(similar.unionByName(linked(grouped, sets, percent)), "a", "b")
 
 
 def compared(pairs: DataFrame, sets: DataFrame, percent: int, centres: DataFrame | None = None) -> DataFrame:

@@ -140,3 +140,39 @@ def test_unlike_texts_with_a_common_opening_are_not_compared(corpus, monkeypatch
     texts += [f"{text} end" for text in texts[:5]]
     found = {r.doc_id: r.component_id for r in shingle_join.components(corpus(texts), 5, 80).collect()}
     assert found == {i: i % 60 for i in range(65)} and sum(compared_pairs) == 5
+
+
+def test_near_copies_take_no_further_passes(corpus, monkeypatch):
+    """However many near copies are too different to link, as many tables are written as for unlike texts."""
+    written, store = [], shingle_join.stored
+
+    def counting(table, name):
+        written.append(name)
+        return store(table, name)
+
+    monkeypatch.setattr(shingle_join, "stored", counting)
+    rng, passes = random.Random(4), []
+    for changes in (100, 6):
+        texts = []
+        for i in range(80):
+            words = [f"w{n}" for n in range(100)]
+            for place in rng.sample(range(100), changes):
+                words[place] = f"x{i}-{place}"
+            texts.append(" ".join(words))
+        written.clear()
+        found = shingle_join.components(corpus([*texts, f"{texts[0]} end"])).collect()
+        assert {r.doc_id: r.component_id for r in found} == {i: i % 80 for i in range(81)}
+        passes.append(len(written))
+    assert passes[0] == passes[1]
+
+
+@pytest.mark.parametrize("block", [150, 2000, 10**6])
+def test_groups_of_any_number_of_blocks(corpus, monkeypatch, block):
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
+    rng = random.Random(block)
+    first = " ".join(f"w{n}" for n in range(60))
+    texts = [first]
+    for _ in range(70):
+        texts.append(edited(rng, rng.choice([first, texts[-1]]), rng.randint(1, 5)))
+    found = {r.doc_id: r.component_id for r in shingle_join.components(corpus(texts), 3, 80).collect()}
+    assert [found[i] for i in range(len(texts))] == compared(texts, 3, 80)
