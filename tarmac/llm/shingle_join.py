@@ -411,4 +411,17 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     first = grouped.groupBy("component_id").agg(F.min(F.struct(F.isnull("_given"), "_given", "doc_id")).alias("first"))
     copies = grouped.join(first, "component_id").where("doc_id != first.doc_id").select("doc_id")
     columns = [F.col("text") if name == "text" else F.col("_row")[name].alias(name) for name in docs.columns]
-    return rows.join(copies, "doc_id", "left_anti").select(columns)
+    return _without(rows, copies).select(columns)
+
+
+def _without(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in ``numbers``.
+
+    All workers get a bit for each row, so that text never moves, however many rows go. Row numbers follow each other within
+    a task, hence few bits are unused.
+    """
+    bucket, bit = F.bitmap_bucket_number(F.col("doc_id")), F.bitmap_bit_position(F.col("doc_id"))
+    maps = numbers.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    octet = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    gone = F.getbit(octet, (bit % 8).cast("int")) == 1
+    return rows.join(F.broadcast(maps), bucket == F.col("_bucket"), "left").where(~F.coalesce(gone, F.lit(False))).select(rows.columns)

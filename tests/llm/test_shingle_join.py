@@ -176,3 +176,16 @@ def test_groups_of_any_number_of_blocks(corpus, monkeypatch, block):
         texts.append(edited(rng, rng.choice([first, texts[-1]]), rng.randint(1, 5)))
     found = {r.doc_id: r.component_id for r in shingle_join.components(corpus(texts), 3, 80).collect()}
     assert [found[i] for i in range(len(texts))] == compared(texts, 3, 80)
+
+
+def test_text_stays_in_place_when_many_copies_go(spark):
+    texts = [f"{i % 50} {'word ' * (i % 50)}end" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = shingle_join.one_of_each(docs, 5, 100)
+        assert "SortMergeJoin [doc_id" not in kept._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(50))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
