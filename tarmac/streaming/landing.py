@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators.landing import is_delivery_path
 from tarmac.plans import landing_load as LL
+from tarmac.session import stored
 from tarmac.sources.text import number_lines, qualified
 from tarmac.streaming.batches import BATCH_COLUMN, run_available
 
@@ -33,7 +34,8 @@ def landing_stream(spark: SparkSession, root: str, raw_root: str, checkpoint: st
         lines = number_lines(scanned, root_uri).where(is_delivery_path("source"))
         files = lines.select(F.col("source").alias("path")).distinct().select(
             "path", F.lit(None).cast("long").alias("bytes"), F.lit(None).cast("timestamp").alias("modified_at"))
-        LL.load_landing(spark, lines, files, raw_root, load_id=load_id, mode="overwrite",
+        # Written first, so that Spark sees how few rows these are and leaves the text where it is.
+        LL.load_landing(spark, lines, stored(files, "batch-files"), raw_root, load_id=load_id, mode="overwrite",
                         part=f"{BATCH_COLUMN}={batch_id}", **load_options)
         scanned.unpersist()
 

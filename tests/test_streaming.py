@@ -133,3 +133,23 @@ def test_landing_stream_restart_equals_a_batch_load(spark, scratch):
     expected = LL.rows_per_source(spark, os.path.join(scratch, "batch"))
     assert sorted(LL.rows_per_source(spark, raw).collect()) == sorted(expected.collect())
     assert sorted(r.DETAIL_ROWS for r in expected.collect()) == [0, 1, 2]
+
+
+def test_landing_stream_sends_its_listing_to_the_text(spark, scratch, monkeypatch):
+    root, joins = os.path.join(scratch, "in"), []
+    os.makedirs(os.path.join(root, "A"))
+    with open(os.path.join(root, "A", "A"), "w") as file:
+        file.writelines(f"2 line {n} made up for the test\n" for n in range(20_000))
+
+    def load(session, lines, files, *args, **options):
+        listing = files.select(files["path"].alias("source")).checkpoint()
+        joins.append(lines.join(listing, "source", "left_semi")._jdf.queryExecution().sparkPlan().toString())
+
+    monkeypatch.setattr(LL, "load_landing", load)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        landing_stream(spark, root, os.path.join(scratch, "raw"), os.path.join(scratch, "ck"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(joins) == 1 and "SortMergeJoin" not in joins[0] and "BroadcastHashJoin" in joins[0]
