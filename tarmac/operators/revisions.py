Group coupons once when comparing restated deliveries

Symptom: revision_field_changes shuffled 222 MB for 0.03 GB of landing lines; whole detail records moved twice.
Evidence: One grouping found each coupon's last line (129 MB), and a second one paired neighbouring deliveries (93 MB).
Fix: Details go straight to the comparisons they belong to, so one grouping does both. Deliveries without a neighbour are not moved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 688 -> 534 s, shuffle 3.55 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 409 -> 344 MB; at 6 GB of input CPU 2922 -> 2461 s, shuffle 23.12 -> 8.48 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 84 -> 85 s, peak JVM execution memory of a task 688 -> 806 MB; with hot keys, at 1 GB of input CPU 641 -> 570 s, shuffle 3.55 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 409 -> 344 MB.

@@ -27,8 +27,8 @@ def field_changes(details: DataFrame, files: DataFrame) -> DataFrame:
     modified_at. Deliveries follow each other by that time, then source. Where a delivery repeats a coupon,
     its last line counts; details without a document or coupon number are left out.
 
-    Each coupon goes to its own delivery's comparison and to the next one's, so all comparisons are one
-    grouping by coupon, without a join of the details with themselves.
+    Each detail goes to its own delivery's comparison and to the next one's, so finding the last lines and
+    comparing them is one grouping. Details of a delivery without a neighbour are not moved at all.
     """
     kinds = dict(details.dtypes)
     names = sorted(DETAIL.column_names)
@@ -41,15 +41,14 @@ def field_changes(details: DataFrame, files: DataFrame) -> DataFrame:
     versions = stored(rows.select(*VERSION).distinct().join(files.select("source", "modified_at"), "source").select(
         F.col("source").alias("_source"), F.col("system").alias("_system"), F.col("period").alias("_period"),
         F.lag("source").over(order).isNotNull().alias("follows"), F.lead("source").over(order).alias("next")), "versions")
-    coupons = (rows.where((F.col("document") != "") & F.col("COUPON_NUMBER").isNotNull())
-               .groupBy(*VERSION, *COUPON).agg(F.max_by("record", "line_number").alias("record")))
     sides = F.array(F.struct(F.when(F.col("follows"), F.col("source")).alias("source"), F.lit(True).alias("new")),
                     F.struct(F.col("next").alias("source"), F.lit(False).alias("new")))
     same = (F.col("source") == F.col("_source")) & (F.col("system") == F.col("_system")) & F.col("period").eqNullSafe(F.col("_period"))
-    sent = coupons.join(versions, same).select("system", "period", *COUPON, "record", F.explode(sides).alias("to"))
-    pairs = sent.where(F.col("to.source").isNotNull()).groupBy(F.col("to.source").alias("source"), "system", "period", *COUPON).agg(
-        F.any_value(F.when(F.col("to.new"), F.col("record")), True).alias("new"),
-        F.any_value(F.when(~F.col("to.new"), F.col("record")), True).alias("old"))
+    sent = (rows.where((F.col("document") != "") & F.col("COUPON_NUMBER").isNotNull()).join(versions, same)
+            .select("system", "period", *COUPON, "line_number", "record", F.explode(sides).alias("to")).where(F.col("to.source").isNotNull()))
+    pairs = sent.groupBy(F.col("to.source").alias("source"), "system", "period", *COUPON).agg(
+        F.max_by("record", F.when(F.col("to.new"), F.col("line_number"))).alias("new"),
+        F.max_by("record", F.when(~F.col("to.new"), F.col("line_number"))).alias("old"))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "dropped").when(
         F.col("old.values") != F.col("new.values"), "changed")
     each = F.arrays_zip(F.array(*map(F.lit, names)).alias("name"), F.col("old.values").alias("was"), F.col("new.values").alias("now"))

@@ -4,7 +4,9 @@ from collections import defaultdict
 
 import pytest
 
+from tarmac.operators import landing as L
 from tarmac.operators.layouts import DETAIL
+from tarmac.operators.revisions import field_changes
 from tarmac.plans import landing_jobs as J
 from tarmac.plans import landing_reports as LR
 from tarmac.plans import period_estimates as P
@@ -70,3 +72,34 @@ def test_spans_of_many_months(spark, scratch):
     for r in got:
         n = r.last_month - r.first_month + 1
         assert r.coupons == 300 * n and r.agencies == 0 and r.tickets == pytest.approx(150 * (n + 1), rel=0.05)
+
+
+def changes(spark, lines, files):
+    """``field_changes`` of made-up details: source, line_number, document, coupon, fare, system, period."""
+    def text(document, coupon, fare, system, period):
+        line = f"2{period:8}".ljust(39) + document.ljust(37) + system.ljust(4)
+        return (line.ljust(150) + fare.ljust(11)).ljust(343) + coupon.ljust(295)
+    rows = spark.createDataFrame([(source, number, text(*fields)) for source, number, *fields in lines], "source string, line_number long, value string")
+    return field_changes(L.detail_records(rows), spark.createDataFrame(files, "source string, modified_at long"))
+
+
+def test_changes_of_odd_details(spark):
+    """Repeated coupons, details without a number, a period or a neighbour, and more than two deliveries in a row."""
+    first, second, third = "a", "b", "c"
+    lines = [(first, 1, "D1", "1", "10.00", "S", "20260131"), (first, 2, "D1", "1", "20.00", "S", "20260131"),
+             (first, 3, "D2", "1", "30.00", "S", "20260131"), (first, 4, "", "1", "40.00", "S", "20260131"),
+             (second, 9, "D1", "1", "20.00", "S", "20260131"), (second, 9, "D1", "1", "20.00", "S", "20260131"),
+             (second, None, "D3", "1", "50.00", "S", "20260131"), (second, 2, "D4", "", "60.00", "S", "20260131"),
+             (third, 1, "D1", "1", "25.00", "S", "20260131"), (third, 2, "D2", "1", "30.00", "S", "20260131"),
+             (first, 5, "D5", "1", "70.00", "S", ""), (third, 5, "D5", "1", "75.00", "S", ""),
+             (second, 6, "D6", "1", "80.00", "T", "20260131")]
+    got = {(r.source, r.document, r.period is None): (r.change, r.fields, r.old_fare, r.new_fare)
+           for r in changes(spark, lines, [(first, 1), (second, 2), (third, 3)]).collect()}
+    assert got == {(second, "D2", False): ("dropped", [], 30.0, None), (second, "D3", False): ("added", [], None, None),
+                   (third, "D1", False): ("changed", ["FARE_AMOUNT"], 20.0, 25.0), (third, "D2", False): ("added", [], None, 30.0),
+                   (third, "D3", False): ("added", [], None, None), (third, "D5", True): ("changed", ["FARE_AMOUNT"], 70.0, 75.0)}
+
+
+def test_details_move_once(spark, tables):
+    plan = LR.revision_field_changes(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
