@@ -57,22 +57,27 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         "modified_at", F.timestamp_millis("modified_at"))
 
 
-def number_lines(raw: DataFrame, root_uri: str) -> DataFrame:
-    """Turn a text scan with file metadata into (source, line_number, value).
+def text_splits(raw: DataFrame, root_uri: str) -> DataFrame:
+    """The splits of a text scan: ``_path``, ``_block``, the file's ``source`` and what turns a row id into a line number.
 
-    ``raw`` must be a text scan with columns ``value``, ``_path`` (``_metadata.file_path``),
-    ``_block`` (``_metadata.file_block_start``) and ``_id`` (``monotonically_increasing_id()``
-    taken right after the scan, before any shuffle).
+    ``raw`` must be a text scan with columns ``_path`` (``_metadata.file_path``), ``_block``
+    (``_metadata.file_block_start``) and ``_id`` (``monotonically_increasing_id()`` taken right after the
+    scan, before any shuffle).
     """
     splits = raw.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_path", "_block", "_first",
-                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
     # Written first, so that Spark sees how few rows these are and leaves the text where it is.
-    numbered = raw.join(stored(offsets, "text-splits"), ["_path", "_block"])
-    return numbered.select(relative_path(F.col("_path"), root_uri).alias("source"),
-                           (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_number"),
-                           "value")
+    return stored(splits.select("_path", "_block", relative_path(F.col("_path"), root_uri).alias("source"),
+                                (F.coalesce(F.sum("_n").over(w), F.lit(0)) - F.col("_first") + 1).alias("_shift")), "text-splits")
+
+
+def number_lines(raw: DataFrame, splits: DataFrame) -> DataFrame:
+    """Turn a text scan with its ``text_splits`` into (source, line_number, value).
+
+    The source comes with the split, so conditions on it are settled once per split instead of for every line.
+    """
+    return raw.join(splits, ["_path", "_block"]).select(
+        "source", (F.col("_id") + F.col("_shift")).cast("long").alias("line_number"), "value")
 
 
 def scan_text(text: DataFrame) -> DataFrame:
@@ -88,8 +93,9 @@ def read_lines(spark: SparkSession, root: str, deliveries_only: bool = True) ->
     Lines end at ``\\n`` only; empty lines are kept; nothing is trimmed. With
     ``deliveries_only`` only files ``X/X`` are read.
     """
-    root_uri = qualified(spark, root)
     text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
     if deliveries_only:  # before rows get their ids, so that Spark can leave out whole files
-        text = text.where(is_delivery_path(relative_path(F.col("_metadata.file_path"), root_uri)))
-    return number_lines(scan_text(text), root_uri)
+        text = text.where(is_delivery_path("_metadata.file_path"))
+    raw = scan_text(text)
+    lines = number_lines(raw, text_splits(raw, qualified(spark, root)))
+    return lines.where(is_delivery_path("source")) if deliveries_only else lines

@@ -1,10 +1,13 @@
 """Physical plans: decoding stays in generated code, filters reach the scan, no needless shuffles."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from tarmac.operators import landing as L
 from tarmac.operators.layouts import DETAIL
 from tarmac.plans import archive as A
+from tarmac.plans import landing_load as LL
 from tarmac.plans import landing_reports as LR
 from tarmac.sources import tables as T
 from tarmac.sources.text import read_lines
@@ -66,3 +69,24 @@ def test_numbering_lines_leaves_their_text_in_place(spark, scratch):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_loading_a_folder_leaves_its_text_in_place(spark, scratch, monkeypatch):
+    """Choosing the listed deliveries moves no lines, and paths are worked out for each split, not for each line."""
+    os.makedirs(f"{scratch}/in/X")
+    with open(f"{scratch}/in/X/X", "w") as file:
+        file.writelines("Z\n" for _ in range(1000))
+    plans, classify = [], LL.classify_lines
+    monkeypatch.setattr(LL, "classify_lines", lambda lines: plans.append(lines._jdf.queryExecution().sparkPlan().toString()) or classify(lines))
+    assert [r.TRAILER_ROWS for r in LL.load_folder(spark, f"{scratch}/in", f"{scratch}/raw").collect()] == [1000]
+    assert "SortMergeJoin" not in plans[0] and "BroadcastHashJoin" in plans[0]
+    assert "UrlCodec" not in plans[0]
+
+
+def test_only_deliveries_are_read_from_a_folder_named_like_its_file(spark, scratch):
+    names = ["in/in", "in/a b+c%20/a b+c%20", "in/é (2)/é (2)", "in/é (2)/other"]
+    for path in names:
+        os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+        with open(f"{scratch}/{path}", "w") as file:
+            file.write("1\n")
+    assert sorted(r.source for r in read_lines(spark, f"{scratch}/in").collect()) == ["a b+c%20/a b+c%20", "é (2)/é (2)"]
