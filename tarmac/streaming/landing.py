List a streamed batch from its splits instead of its lines

Symptom: landing_file_stream went through all lines of a batch four times. One pass only found out which deliveries the batch holds.
Evidence: The plan had four scans of the batch kept in memory; the one for the listing ran string functions on every line's path and took about 2 s of task time on 0.03 GB.
Fix: The small table of splits already names each file, so the listing comes from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 781 -> 634 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 5.35 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 3561 -> 2641 s, shuffle 3.06 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 38.69 -> 31.53 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 841 -> 605 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 5.35 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.operators.landing import is_delivery_path
 from tarmac.plans import landing_load as LL
-from tarmac.session import stored
 from tarmac.sources.text import number_lines, qualified, text_splits
 from tarmac.streaming.batches import BATCH_COLUMN, run_available
 
@@ -31,11 +29,10 @@ def landing_stream(spark: SparkSession, root: str, raw_root: str, checkpoint: st
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         scanned = batch.withColumn("_id", F.monotonically_increasing_id()).persist()
-        lines = number_lines(scanned, text_splits(scanned, root_uri)).where(is_delivery_path("source"))
-        files = lines.select(F.col("source").alias("path")).distinct().select(
+        splits = text_splits(scanned, root_uri)
+        files = splits.select(F.col("source").alias("path")).distinct().select(
             "path", F.lit(None).cast("long").alias("bytes"), F.lit(None).cast("timestamp").alias("modified_at"))
-        # Written first, so that Spark sees how few rows these are and leaves the text where it is.
-        LL.load_landing(spark, lines, stored(files, "batch-files"), raw_root, load_id=load_id, mode="overwrite",
+        LL.load_landing(spark, number_lines(scanned, splits), files, raw_root, load_id=load_id, mode="overwrite",
                         part=f"{BATCH_COLUMN}={batch_id}", **load_options)
         scanned.unpersist()
 

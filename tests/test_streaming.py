@@ -6,6 +6,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tarmac.operators import landing as L
 from tarmac.operators import messages as M
 from tarmac.plans import landing_load as LL
 from tarmac.streaming import messages as SM
@@ -153,3 +154,16 @@ def test_landing_stream_sends_its_listing_to_the_text(spark, scratch, monkeypatc
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(joins) == 1 and "SortMergeJoin" not in joins[0] and "BroadcastHashJoin" in joins[0]
+
+
+def test_landing_stream_lists_a_batch_without_reading_its_lines_again(spark, scratch, monkeypatch):
+    root, listings = os.path.join(scratch, "in"), []
+    for path in ("A/A", "A/A.ctl", "B/B"):
+        os.makedirs(os.path.join(root, path[0]), exist_ok=True)
+        with open(os.path.join(root, path), "w") as file:
+            file.write("Z\n" * (path != "B/B"))
+    monkeypatch.setattr(LL, "load_landing", lambda session, lines, files, *args, **options: listings.append(
+        ([r.source for r in L.deliveries(files).collect()], files.inputFiles())))
+    landing_stream(spark, root, os.path.join(scratch, "raw"), os.path.join(scratch, "ck"))
+    [(sources, read)] = listings
+    assert sources == ["A/A"] and read and all("text-splits" in path for path in read)
