Move details as JSON when comparing restated deliveries

Symptom: revision_field_changes still shuffled 94 MB for 0.03 GB of landing lines, and a task that sends details used 85 MB of memory.
Evidence: Each record moved as an array of 80 mostly short texts, which takes more room for offsets and padding than for text. On the same details, JSON took 6.9 MB in the shuffle where the array took 13.2 MB.
Fix: A detail's fields move as one JSON text, and are taken apart only where two versions differ.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 688 -> 534 s, shuffle 3.55 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 409 -> 344 MB; at 6 GB of input CPU 2922 -> 2461 s, shuffle 23.12 -> 8.48 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 84 -> 85 s, peak JVM execution memory of a task 688 -> 806 MB; with hot keys, at 1 GB of input CPU 641 -> 570 s, shuffle 3.55 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 409 -> 344 MB.

@@ -28,14 +28,15 @@ def field_changes(details: DataFrame, files: DataFrame) -> DataFrame:
     its last line counts; details without a document or coupon number are left out.
 
     Each detail goes to its own delivery's comparison and to the next one's, so finding the last lines and
-    comparing them is one grouping. Details of a delivery without a neighbour are not moved at all.
+    comparing them is one grouping. Details of a delivery without a neighbour are not moved at all. The others
+    move as JSON, since an array of so many short texts takes about twice the space.
     """
     kinds = dict(details.dtypes)
     names = sorted(DETAIL.column_names)
     rows = details.select(
         "source", "line_number", trimmed_code("SYSTEM_PROVIDER_IDENTIFIER").alias("system"),
         F.col("PROCESSING_PERIOD_ENDING_DATE").alias("period"), trimmed_code("PRIMARY_TKT_DOCUMENT_NUMBER").alias("document"),
-        "COUPON_NUMBER", F.struct(F.array(*[comparable(c, kinds[c]) for c in names]).alias("values"),
+        "COUPON_NUMBER", F.struct(F.to_json(F.array(*[comparable(c, kinds[c]) for c in names])).alias("values"),
                                   F.col("FARE_AMOUNT").alias("fare")).alias("record"))
     order = Window.partitionBy("system", "period").orderBy("modified_at", "source")
     versions = stored(rows.select(*VERSION).distinct().join(files.select("source", "modified_at"), "source").select(
@@ -51,7 +52,8 @@ def field_changes(details: DataFrame, files: DataFrame) -> DataFrame:
         F.max_by("record", F.when(~F.col("to.new"), F.col("line_number"))).alias("old"))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "dropped").when(
         F.col("old.values") != F.col("new.values"), "changed")
-    each = F.arrays_zip(F.array(*map(F.lit, names)).alias("name"), F.col("old.values").alias("was"), F.col("new.values").alias("now"))
+    was, now = (F.from_json(f"{side}.values", "array<string>") for side in ("old", "new"))
+    each = F.arrays_zip(F.array(*map(F.lit, names)).alias("name"), was.alias("was"), now.alias("now"))
     differing = F.transform(F.filter(each, lambda f: ~f["was"].eqNullSafe(f["now"])), lambda f: f["name"])
     return pairs.withColumn("change", change).where(F.col("change").isNotNull()).select(
         *VERSION, *COUPON, "change", F.when(F.col("change") == "changed", differing).otherwise(F.array().cast("array<string>")).alias("fields"),

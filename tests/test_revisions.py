@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.operators import landing as L
 from tarmac.operators.layouts import DETAIL
@@ -103,3 +104,15 @@ def test_changes_of_odd_details(spark):
 def test_details_move_once(spark, tables):
     plan = LR.revision_field_changes(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+    assert "json" in plan.split("Exchange hashpartitioning")[1].lower()
+
+
+def test_changes_of_texts_with_quotes(spark):
+    """The texts are made up to hold what JSON writes in another way."""
+    blank = spark.createDataFrame([(source, 1, "2".ljust(638)) for source in "ab"], "source string, line_number long, value string")
+    first = F.col("source") == "a"
+    details = L.detail_records(blank).withColumns({
+        "PRIMARY_TKT_DOCUMENT_NUMBER": F.lit("D"), "COUPON_NUMBER": F.lit(1), "FARE_BASIS_TICKET_DESIGNATOR": F.lit('é"\u0001\\,[null]'),
+        "TOUR_CODE": F.when(first, 'a"\\').otherwise('a\\"'), "STOPOVER_CODE": F.when(~first, "null")})
+    [row] = field_changes(details, spark.createDataFrame([("a", 1), ("b", 2)], "source string, modified_at long")).collect()
+    assert (row.source, row.change, row.fields) == ("b", "changed", ["STOPOVER_CODE", "TOUR_CODE"])
